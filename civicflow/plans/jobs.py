@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from civicflow.operators import metrics, views
+from civicflow.functions.timefns import DEFAULT_AS_OF
+from civicflow.operators import dashboards, metrics, search, views
 from civicflow.sources.tables import Tables, load_tables, table_row_counts
 
 SUMMARY_TABLES = ("reports", "service_areas", "categories", "severities")
@@ -33,3 +34,194 @@ def load_table_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def hotspots(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.hotspots(tables(spark, tables_dir, "reports", "service_areas", "categories"))
+
+
+# ---- views -----------------------------------------------------------------
+
+OVERVIEW_TABLES = ("reports", "categories", "severities", "service_areas", "departments",
+                   "app_users")
+
+
+def report_summaries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return summaries(spark, tables_dir)
+
+
+def report_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return views.report_overview(tables(spark, tables_dir, *OVERVIEW_TABLES))
+
+
+def active_assignments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return views.active_assignments(tables(spark, tables_dir, "assignments"))
+
+
+def sla_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = tables(spark, tables_dir, "reports", "categories", "severities", "sla_clocks")
+    return views.sla_status(t, DEFAULT_AS_OF)
+
+
+def dept_workload(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = tables(spark, tables_dir, "departments", "service_areas", "reports", "assignments",
+               "sla_clocks")
+    return views.dept_workload(t)
+
+
+def report_engagement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return views.report_engagement(tables(spark, tables_dir, "reports", "subscriptions", "upvotes"))
+
+
+def report_details(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = tables(spark, tables_dir, "reports", "service_areas", "categories", "severities",
+               "status_updates")
+    return views.report_details(t)
+
+
+def reference_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return search.reference_lists(tables(spark, tables_dir, "service_areas", "categories",
+                                         "severities"))
+
+
+def search_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = tables(spark, tables_dir, *SUMMARY_TABLES)
+    return search.search_reports(t, search="lamp", area_id=1, category_id=0, status="")
+
+
+def search_reports_extended(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = tables(spark, tables_dir, *OVERVIEW_TABLES)
+    return search.search_reports_extended(
+        t, search="leak", severity="Critical", dept_id=4, start="2025-06-01 00:00:00",
+        end="2025-10-01 00:00:00", sort_by="created_at",
+    )
+
+
+# ---- metrics ---------------------------------------------------------------
+
+def avg_resolution_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return metrics.avg_resolution_days(tables(spark, tables_dir, "assignments", "status_updates"))
+
+
+def sla_breach_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return metrics.sla_breach_ratio(tables(spark, tables_dir, "sla_clocks"))
+
+
+def status_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return metrics.status_breakdown(summaries(spark, tables_dir))
+
+
+def resolution_hours_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = tables(spark, tables_dir, "reports", "categories", "status_updates")
+    return metrics.resolution_hours_by_category(t)
+
+
+def department_sla_compliance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = tables(spark, tables_dir, "sla_clocks", "reports", "service_areas", "departments")
+    return metrics.department_sla_compliance(t)
+
+
+def assignee_workload(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return metrics.assignee_workload(tables(spark, tables_dir, "assignments", "reports", "app_users"))
+
+
+def monthly_volume_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return metrics.monthly_volume_by_category(tables(spark, tables_dir, "reports", "categories"))
+
+
+def engagement_by_area(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = tables(spark, tables_dir, "reports", "service_areas", "subscriptions", "upvotes")
+    return metrics.engagement_by_area(t)
+
+
+def first_response_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return metrics.first_response_time(tables(spark, tables_dir, "reports", "status_updates"))
+
+
+def on_time_completion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return metrics.on_time_completion(tables(spark, tables_dir, "reports", "status_updates"), 48)
+
+
+def approx_distinct_reporters_by_area(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return metrics.approx_distinct_reporters_by_area(tables(spark, tables_dir, "reports"))
+
+
+def approx_resolution_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return metrics.approx_resolution_quantiles(tables(spark, tables_dir, "reports", "status_updates"))
+
+
+# ---- dashboards ------------------------------------------------------------
+
+def flag_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dashboards.flag_backlog(summaries(spark, tables_dir), DEFAULT_AS_OF, 48)
+
+
+def classify_severity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dashboards.classify_severity(summaries(spark, tables_dir))
+
+
+def infer_department(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dashboards.infer_department(summaries(spark, tables_dir))
+
+
+def report_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dashboards.report_kpis(summaries(spark, tables_dir), DEFAULT_AS_OF)
+
+
+def severity_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dashboards.severity_mix(summaries(spark, tables_dir))
+
+
+def daily_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dashboards.daily_volume(summaries(spark, tables_dir), DEFAULT_AS_OF, 30)
+
+
+def live_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dashboards.live_status(summaries(spark, tables_dir), DEFAULT_AS_OF)
+
+
+def dept_load_top(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dashboards.dept_load_top(summaries(spark, tables_dir), k=10)
+
+
+def area_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dashboards.area_load(summaries(spark, tables_dir), k=12)
+
+
+def department_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dashboards.department_scorecard(summaries(spark, tables_dir), DEFAULT_AS_OF)
+
+
+def department_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    card = dashboards.department_scorecard(summaries(spark, tables_dir), DEFAULT_AS_OF)
+    return dashboards.department_totals(card)
+
+
+def rank_departments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    card = dashboards.department_scorecard(summaries(spark, tables_dir), DEFAULT_AS_OF)
+    return dashboards.rank_departments(card, sort_by="load", hide_zero_open=False).select(
+        "position", "department", "load_index", "open"
+    )
+
+
+def latest_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dashboards.latest_reports(summaries(spark, tables_dir), DEFAULT_AS_OF, k=3)
+
+
+def paginate_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dashboards.paginate_reports(summaries(spark, tables_dir), page=3, per_page=25)
+
+
+def activity_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dashboards.activity_feed(summaries(spark, tables_dir), DEFAULT_AS_OF, k=9)
+
+
+def triage_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dashboards.triage_filter(
+        summaries(spark, tables_dir), DEFAULT_AS_OF, query=" Lamp ", last24h=False,
+        high_only=True, open_only=True, breaching_only=False,
+    )
+
+
+def activity_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dashboards.activity_trend(summaries(spark, tables_dir), DEFAULT_AS_OF, hours=24)
+
+
+def backlog_by_area_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dashboards.backlog_by_area_category(summaries(spark, tables_dir), DEFAULT_AS_OF)

@@ -8,11 +8,16 @@ from __future__ import annotations
 
 import os
 import tempfile
+import time
 
 import pytest
 
 from civicflow.session import build_session
 
+# Spark hands timestamps to Python in the process time zone; pin it to UTC.
+os.environ["TZ"] = "UTC"
+time.tzset()
+
 
 def data_dir(name: str) -> str:
     root = os.environ["TEST_DATA_DIR"]

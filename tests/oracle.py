@@ -21,8 +21,12 @@ def duckdb_frame(tables_dir: str, sql: str) -> pd.DataFrame:
 
 
 def _norm(value):
-    if value is None:
+    import datetime as dt
+
+    if value is None or value is pd.NA or value is pd.NaT:
         return None
+    if isinstance(value, dt.date) and not isinstance(value, dt.datetime):
+        return value.isoformat()
     if isinstance(value, float):
         if math.isnan(value):
             return None
@@ -66,8 +70,16 @@ def spark_rows(sdf) -> tuple[list[str], list[tuple]]:
 
 
 def assert_same(sdf, tables_dir: str, sql: str) -> None:
+    from pyspark.sql.types import DateType
+
     cols, got = spark_rows(sdf)
     expected_df = duckdb_frame(tables_dir, sql)
+    for f in sdf.schema.fields:
+        if isinstance(f.dataType, DateType) and f.name in expected_df.columns:
+            expected_df[f.name] = [
+                None if v is None or v is pd.NaT else pd.Timestamp(v).date().isoformat()
+                for v in expected_df[f.name].astype(object)
+            ]
     assert list(expected_df.columns) == cols, (list(expected_df.columns), cols)
     expected = rows_of(expected_df, cols)
     assert len(got) == len(expected), (len(got), len(expected))
