@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from civicflow.functions.timefns import DEFAULT_AS_OF
-from civicflow.operators import dashboards, metrics, search, views
+from civicflow.operators import dashboards, metrics, quality, search, views
 from civicflow.sources.tables import Tables, load_tables, table_row_counts
 
 SUMMARY_TABLES = ("reports", "service_areas", "categories", "severities")
@@ -225,3 +225,48 @@ def activity_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def backlog_by_area_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dashboards.backlog_by_area_category(summaries(spark, tables_dir), DEFAULT_AS_OF)
+
+
+# ---- data quality ----------------------------------------------------------
+
+def _quality_tables(spark: SparkSession, tables_dir: str) -> Tables:
+    return tables(spark, tables_dir, *quality.QUALITY_TABLES)
+
+
+def duplicate_engagement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.duplicate_engagement(tables(spark, tables_dir, "subscriptions", "upvotes"))
+
+
+def multi_active_assignments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.multi_active_assignments(tables(spark, tables_dir, "assignments"))
+
+
+def check_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.check_rows(_quality_tables(spark, tables_dir))
+
+
+def check_unique(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.check_unique(_quality_tables(spark, tables_dir))
+
+
+def check_foreign_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.check_foreign_keys(_quality_tables(spark, tables_dir))
+
+
+def status_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.status_drift(tables(spark, tables_dir, "reports", "status_updates"))
+
+
+def history_time_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.history_time_anomalies(tables(spark, tables_dir, "reports", "status_updates"))
+
+
+def sla_deadline_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = tables(spark, tables_dir, "sla_clocks", "reports", "categories", "severities")
+    return quality.sla_deadline_audit(t)
+
+
+def verification_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = tables(spark, tables_dir, "reports", "sla_clocks", "subscriptions", "upvotes",
+               "assignments")
+    return quality.verification_run(t)
