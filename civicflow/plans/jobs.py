@@ -270,3 +270,25 @@ def verification_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = tables(spark, tables_dir, "reports", "sla_clocks", "subscriptions", "upvotes",
                "assignments")
     return quality.verification_run(t)
+
+
+# ---- views for SQL users, export ---------------------------------------------
+
+def register_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Register the five views for ad-hoc SQL; returns each view's name and row count via SQL."""
+    t = tables(spark, tables_dir, *OVERVIEW_TABLES, "assignments", "sla_clocks", "subscriptions",
+               "upvotes")
+    names = list(views.register_views(spark, t, DEFAULT_AS_OF))
+    sql = " UNION ALL ".join(
+        f"SELECT '{name}' AS view_name, COUNT(*) AS row_count FROM {name}" for name in names
+    )
+    return spark.sql(sql)
+
+
+def export_reports_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write every report summary as the dashboard's CSV export; returns the record values."""
+    from civicflow.session import new_run_dir
+    from civicflow.sources import csv
+
+    path = f"{new_run_dir(spark, 'export_reports_csv')}/reports_csv"
+    return csv.export_reports_csv(summaries(spark, tables_dir), path)
