@@ -116,7 +116,7 @@ def normalize_311(staging: DataFrame) -> DataFrame:
         .otherwise("Normal")
     )
     return staging.select(
-        *FEED_COLUMNS,
+        *staging.columns,
         borough.alias("borough_norm"),
         _lookup(BOROUGH_AREAS, F.upper(borough), BOROUGH_FALLBACK).alias("area_name"),
         category.alias("category_norm"),
@@ -170,11 +170,12 @@ def resolve_311_keys(rows: DataFrame, t: Tables) -> tuple[DataFrame, DataFrame]:
     return ok, unresolved
 
 
-def shape_imported_reports(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+def shape_imported_reports(rows: DataFrame, keep: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
     """(report-shaped rows, rejected rows with reason 'no title').
 
     description = descriptor (empty text counts), else complaint_type;
-    title = its first 80 characters; empty address becomes null.
+    title = its first 80 characters; empty address becomes null. Columns
+    named in ``keep`` are carried through unchanged.
     """
     description = F.coalesce(F.col("descriptor"), F.col("complaint_type"))
     shaped = rows.select(
@@ -186,6 +187,7 @@ def shape_imported_reports(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.col("created_date").alias("created_at"),
         "category_id", "severity_id", "area_id",
         F.col("status_norm").alias("current_status"),
+        *keep,
     )
     accepted = shaped.where(F.col("description").isNotNull())
     rejected = rows.where(description.isNull()).select(*rows.columns,
