@@ -292,3 +292,10 @@ def export_reports_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     path = f"{new_run_dir(spark, 'export_reports_csv')}/reports_csv"
     return csv.export_reports_csv(summaries(spark, tables_dir), path)
+
+
+def suggest_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reports grouped by same category, nearby point and close time, chained transitively."""
+    from civicflow.operators import duplicates
+
+    return duplicates.suggest_duplicate_groups(tables(spark, tables_dir, "reports").reports)
