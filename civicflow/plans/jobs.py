@@ -299,3 +299,19 @@ def suggest_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     from civicflow.operators import duplicates
 
     return duplicates.suggest_duplicate_groups(tables(spark, tables_dir, "reports").reports)
+
+
+def suggest_category_from_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Categories learned from title and description, predicted for held-out reports."""
+    from civicflow.operators import learning
+
+    return learning.suggest_category_from_text(tables(spark, tables_dir, "reports", "categories"))
+
+
+def breach_risk_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Learned risk of missing the SLA deadline for every open report with a clock."""
+    from civicflow.operators import learning
+
+    t = tables(spark, tables_dir, "reports", "sla_clocks", "status_updates", "categories",
+               "severities")
+    return learning.breach_risk_scores(t, DEFAULT_AS_OF)
