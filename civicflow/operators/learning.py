@@ -74,16 +74,16 @@ def suggest_category_from_text(t: Tables) -> DataFrame:
 # ---- SLA breach risk -----------------------------------------------------------
 
 def breach_features(t: Tables) -> DataFrame:
-    """One row per report with a clock: features known at creation and the stored outcome.
+    """One row per report with a clock: features known while it is worked, and its outcome.
 
-    Features: category, severity label, area, allowed hours (category hours x
+    Features: category, severity, area, allowed hours (category hours x
     weight), hour of day and day of week of creation, number of history rows.
-    The label is 1 when any of the report's clocks is flagged as breached.
+    The label, known only for reports that reached RESOLVED or CLOSED, is 1
+    when the first such history row came after the earliest deadline.
     """
-    clocks = t.sla_clocks.groupBy("report_id").agg(
-        F.max(F.col("breached").cast("int")).alias("breached"),
-        F.min("target_due_at").alias("target_due_at"),
-    )
+    clocks = t.sla_clocks.groupBy("report_id").agg(F.min("target_due_at").alias("target_due_at"))
+    finished = t.status_updates.where(st.is_done("status")).groupBy("report_id").agg(
+        F.min("changed_at").alias("finished_at"))
     history = t.status_updates.groupBy("report_id").agg(F.count(F.lit(1)).alias("history_rows"))
     allowed = F.col("default_sla_hours").cast("double") * F.col("weight").cast("double")
     return (
@@ -93,6 +93,7 @@ def breach_features(t: Tables) -> DataFrame:
         .join(t.severities.select("severity_id", "weight"), "severity_id")
         .join(clocks, "report_id")
         .join(history, "report_id", "left")
+        .join(finished, "report_id", "left")
         .select(
             "report_id", "current_status", "created_at", "target_due_at",
             F.col("category_id").cast("string").alias("category"),
@@ -102,7 +103,8 @@ def breach_features(t: Tables) -> DataFrame:
             F.hour(F.col("created_at")).cast("double").alias("hour_of_day"),
             F.dayofweek(F.col("created_at")).cast("double").alias("day_of_week"),
             F.coalesce(F.col("history_rows"), F.lit(0)).cast("double").alias("history_rows"),
-            F.col("breached").cast("double").alias("label"),
+            F.when(F.col("finished_at").isNotNull(),
+                   (F.col("finished_at") > F.col("target_due_at")).cast("double")).alias("label"),
         )
     )
 
@@ -124,13 +126,13 @@ def fit_breach_model(train: DataFrame) -> PipelineModel:
 def breach_risk_scores(t: Tables, as_of: str | dt.datetime = tf.DEFAULT_AS_OF) -> DataFrame:
     """Risk that each open report with a clock misses its deadline.
 
-    The model learns from finished reports (RESOLVED or CLOSED), whose stored
-    breach flag is final, and scores reports still being worked. Output:
+    The model learns from reports with a resolution (whether it came after
+    the deadline) and scores reports still being worked. Output:
     report_id, risk_score (probability), risk_band and hours to the deadline
     at ``as_of`` (negative once past due).
     """
     feats = breach_features(t)
-    train = feats.where(st.is_done("current_status"))
+    train = feats.where(F.col("label").isNotNull())
     model = fit_breach_model(train)
     scored = model.transform(feats.where(st.is_active("current_status")))
     risk = vector_to_array("probability")[1]

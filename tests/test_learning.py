@@ -37,3 +37,15 @@ def test_breach_scores_are_probabilities(spark, small_dir):
     active = t.reports.where(F.col("current_status").isin("SUBMITTED", "TRIAGED", "IN_PROGRESS",
                                                           "ON_HOLD"))
     assert scores.join(active, "report_id", "left_anti").count() == 0
+
+
+def test_breach_model_ranks_held_out_outcomes(spark, any_dir):
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+
+    t = jobs.tables(spark, any_dir, "reports", "sla_clocks", "status_updates", "categories",
+                    "severities")
+    feats = learning.breach_features(t).where(F.col("label").isNotNull())
+    held = F.pmod("report_id", F.lit(5)) == 0
+    model = learning.fit_breach_model(feats.where(~held))
+    auc = BinaryClassificationEvaluator().evaluate(model.transform(feats.where(held)))
+    assert auc > 0.7
