@@ -21,6 +21,16 @@ from civicflow.sources import schemas
 # Largest dimension we are willing to copy to every executor.
 BROADCAST_ROW_LIMIT = 200_000
 
+# Schema checks and dimension row counts already done, per (application, path).
+# Input table files are immutable while a session reads them, so each file is
+# checked and counted once per session rather than once per job.
+_CHECKED: set[tuple[str, str]] = set()
+_ROW_COUNTS: dict[tuple[str, str], int] = {}
+
+
+def _session_key(spark: SparkSession, path: str) -> tuple[str, str]:
+    return (spark.sparkContext.applicationId, path)
+
 
 class SchemaMismatch(ValueError):
     """A table file does not carry its declared columns and types."""
@@ -60,8 +70,10 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, enforce: bool =
     """
     declared = schemas.TABLE_SCHEMAS[name]
     path = table_path(tables_dir, name)
-    if enforce:
+    key = _session_key(spark, path)
+    if enforce and key not in _CHECKED:
         check_schema(name, spark.read.parquet(path).schema, declared)
+        _CHECKED.add(key)
     return spark.read.schema(declared).parquet(path)
 
 
@@ -70,16 +82,26 @@ def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFr
     return F.broadcast(df) if df.count() <= limit else df
 
 
-def _broadcast_small(frames: dict[str, DataFrame], limit: int = BROADCAST_ROW_LIMIT) -> dict[str, DataFrame]:
-    """Hint the frames whose row counts are within ``limit``; all counted in one job."""
-    if not frames:
-        return {}
-    counts = None
-    for name, df in frames.items():
-        part = df.groupBy().agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("t"), "n")
-        counts = part if counts is None else counts.unionByName(part)
-    sizes = {row["t"]: row["n"] for row in counts.collect()}
-    return {name: (F.broadcast(df) if sizes[name] <= limit else df) for name, df in frames.items()}
+def _broadcast_small(spark: SparkSession, frames: dict[str, tuple[str, DataFrame]],
+                     limit: int = BROADCAST_ROW_LIMIT) -> dict[str, DataFrame]:
+    """Hint the frames whose row counts are within ``limit``.
+
+    ``frames`` maps a name to (path, frame). Counts not yet known for this
+    session are taken in one job (a union of one-row counts).
+    """
+    todo = {name: df for name, (path, df) in frames.items()
+            if _session_key(spark, path) not in _ROW_COUNTS}
+    if todo:
+        counts = None
+        for name, df in todo.items():
+            part = df.groupBy().agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("t"), "n")
+            counts = part if counts is None else counts.unionByName(part)
+        for row in counts.collect():
+            _ROW_COUNTS[_session_key(spark, frames[row["t"]][0])] = row["n"]
+    out = {}
+    for name, (path, df) in frames.items():
+        out[name] = F.broadcast(df) if _ROW_COUNTS[_session_key(spark, path)] <= limit else df
+    return out
 
 
 @dataclass
@@ -124,8 +146,9 @@ def load_tables(spark: SparkSession, tables_dir: str, enforce: bool = True,
         name: read_table(spark, tables_dir, name, enforce=enforce and name in wanted)
         for name in schemas.TABLE_SCHEMAS
     }
-    dims = {name: frames[name] for name in schemas.DIMENSIONS if name in wanted}
-    frames.update(_broadcast_small(dims))
+    dims = {name: (table_path(tables_dir, name), frames[name])
+            for name in schemas.DIMENSIONS if name in wanted}
+    frames.update(_broadcast_small(spark, dims))
     return Tables(**frames)
 
 
