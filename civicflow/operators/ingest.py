@@ -14,7 +14,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from civicflow.functions import status as st
@@ -222,13 +222,16 @@ def numbered_pool(users: DataFrame, roles: tuple[str, ...]) -> DataFrame:
 
 
 def assign_from_pool(rows: DataFrame, users: DataFrame, roles: tuple[str, ...] = st.STAFF_ROLES,
-                     key: str = "report_id", user_col: str = "user_id") -> DataFrame:
+                     key: str = "report_id", user_col: str = "user_id",
+                     pool: DataFrame | None = None) -> DataFrame:
     """Each row plus ``user_col`` = pool member number pmod(key, n) + 1; an empty pool gives no rows.
 
     Round-robin by key spreads rows evenly over the pool, so the equi-join
-    on the slot number is not skewed by the pool itself.
+    on the slot number is not skewed by the pool itself. ``pool`` may be a
+    numbered pool from ``numbered_pool`` to reuse across steps.
     """
-    pool = numbered_pool(users, roles)
+    if pool is None:
+        pool = numbered_pool(users, roles)
     n = pool.groupBy().agg(F.count(F.lit(1)).alias("n")).select("n").scalar()
     slotted = rows.select("*", (F.pmod(F.col(key), n) + F.lit(1)).alias("_cf_slot"))
     return (
@@ -271,8 +274,18 @@ def _candidates(spark, rows: list[tuple], schema: str) -> DataFrame:
 
 def _missing_members(dim: DataFrame, candidates: DataFrame, name_col: str, id_col: str,
                      order_col: str) -> DataFrame:
+    """Candidates absent from ``dim`` by exact name, numbered after its largest id.
+
+    The candidate lists are fixed constants of a few rows, so one ordered
+    window over them is the simplest numbering.
+    """
     missing = candidates.join(dim.select(F.col(name_col).alias(name_col)), name_col, "left_anti")
-    return keys.assign_ids(missing, dim, id_col, [order_col]).drop(order_col)
+    start = keys.next_key(dim, id_col)
+    numbered = missing.select(
+        (start + F.row_number().over(Window.orderBy(order_col)) - 1).cast("long").alias(id_col),
+        *missing.columns,
+    )
+    return numbered.drop(order_col)
 
 
 def ensure_dimensions(t: Tables) -> DimensionAdditions:
@@ -315,11 +328,11 @@ def provision_service_areas(t: Tables) -> DataFrame:
     )
     rows = missing.select("ord", "name", F.lit(BOROUGH_POLYGON).alias("geojson"),
                           owner.alias("dept_id")).where(F.col("dept_id").isNotNull())
-    return keys.assign_ids(rows, t.service_areas, "area_id", ["ord"]).select(
+    return _missing_members(t.service_areas, rows, "name", "area_id", "ord").select(
         "area_id", "name", "geojson", "dept_id")
 
 
-def backfill_status_history(scope: DataFrame, t: Tables) -> DataFrame:
+def backfill_status_history(scope: DataFrame, t: Tables, staff: DataFrame | None = None) -> DataFrame:
     """Synthetic history for scoped reports with no history at all.
 
     SUBMITTED at creation; TRIAGED at +2 h; IN_PROGRESS at +1 day; the final
@@ -343,7 +356,8 @@ def backfill_status_history(scope: DataFrame, t: Tables) -> DataFrame:
         step(started, F.lit("IN_PROGRESS"), "Auto-start", START_AFTER_HOURS),
         step(closed, s, "Auto-close", CLOSE_AFTER_HOURS),
     )
-    staffed = assign_from_pool(fresh, t.app_users, st.STAFF_ROLES, "report_id", "changed_by")
+    staffed = assign_from_pool(fresh, t.app_users, st.STAFF_ROLES, "report_id", "changed_by",
+                               pool=staff)
     return staffed.select(
         "report_id", "changed_by", F.inline(F.filter(steps, lambda x: x["keep"]))
     ).select("report_id", "status", "note", "changed_by", "changed_at")
@@ -376,7 +390,8 @@ def build_sla_clocks(scope: DataFrame, t: Tables,
     )
 
 
-def auto_assign(scope: DataFrame, t: Tables, skip_existing_auto: bool = False) -> DataFrame:
+def auto_assign(scope: DataFrame, t: Tables, skip_existing_auto: bool = False,
+                staff: DataFrame | None = None) -> DataFrame:
     """Route scoped reports without an active assignment to their area's department and staff.
 
     With ``skip_existing_auto`` a report that already holds the assignment
@@ -396,7 +411,7 @@ def auto_assign(scope: DataFrame, t: Tables, skip_existing_auto: bool = False) -
         candidates = candidates.join(t.assignments.select("report_id", "assigned_at"),
                                      ["report_id", "assigned_at"], "left_anti")
     staffed = assign_from_pool(candidates, t.app_users, st.STAFF_ROLES, "report_id",
-                               "assignee_user_id")
+                               "assignee_user_id", pool=staff)
     return staffed.select(
         "report_id", "dept_id", "assignee_user_id", "assigned_at",
         tf.add_hours("created_at", ACCEPT_AFTER_HOURS).alias("accepted_at"),
@@ -497,14 +512,15 @@ def import_311(t: Tables, feed: DataFrame, as_of: str | dt.datetime = tf.DEFAULT
     all_reports = dims.reports.unionByName(reports)
     after = dims.replace(reports=all_reports)
     scope = batch_scope(all_reports, feed)
+    staff = numbered_pool(after.app_users, st.STAFF_ROLES)
     return ImportResult(
         departments=added.departments,
         categories=added.categories,
         severities=added.severities,
         service_areas=areas,
         reports=reports,
-        status_updates=backfill_status_history(scope, after),
+        status_updates=backfill_status_history(scope, after, staff),
         sla_clocks=build_sla_clocks(scope, after, as_of),
-        assignments=auto_assign(scope, after, skip_existing_auto=True),
+        assignments=auto_assign(scope, after, skip_existing_auto=True, staff=staff),
         quarantine=feed_quarantine(feed, dims),
     )

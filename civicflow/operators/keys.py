@@ -69,3 +69,18 @@ def assign_ids(new_rows: DataFrame, existing: DataFrame, id_col: str,
     order = [F.asc_nulls_first(c) for c in order_by]
     numbered = dense_index(new_rows, order, id_col, start=next_key(existing, id_col))
     return numbered.select(id_col, *[c for c in new_rows.columns if c != id_col])
+
+
+def unique_ids(new_rows: DataFrame, existing: DataFrame, id_col: str) -> DataFrame:
+    """Give appended rows unused, unique ids above ``existing``'s maximum, without a sort.
+
+    For tables whose new ids only need to be distinct and unused: the id is
+    max + 1 + ``monotonically_increasing_id`` (not dense). Written once, the
+    ids are fixed; a retried write task rebuilds the same id set for its
+    partition, so committed output stays unique.
+    """
+    start = next_key(existing, id_col)
+    return new_rows.select(
+        (start + F.monotonically_increasing_id()).cast("long").alias(id_col),
+        *[c for c in new_rows.columns if c != id_col],
+    )

@@ -31,10 +31,17 @@ def write_rows(df: DataFrame, run_dir: str, name: str) -> DataFrame:
 
 
 def append_with_ids(new_rows: DataFrame, existing: DataFrame, table: str,
-                    order_by: list[str]) -> DataFrame:
-    """New rows with identity keys after ``existing``'s maximum, in the table's column order."""
+                    order_by: list[str] | None = None) -> DataFrame:
+    """New rows with unused identity keys above ``existing``'s maximum, in the table's column order.
+
+    With ``order_by`` the keys are dense and follow that order; without it
+    they are only unique and unused, which avoids a sort.
+    """
     id_col = TABLE_SCHEMAS[table].fieldNames()[0]
-    numbered = keys.assign_ids(new_rows, existing, id_col, order_by)
+    if order_by:
+        numbered = keys.assign_ids(new_rows, existing, id_col, order_by)
+    else:
+        numbered = keys.unique_ids(new_rows, existing, id_col)
     return numbered.select(*TABLE_SCHEMAS[table].fieldNames())
 
 
@@ -119,8 +126,8 @@ def backfill_status_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = tables(spark, tables_dir, "reports", "feed_311", "status_updates", "app_users")
     rows = ingest.backfill_status_history(_scope(t), t)
     run = new_run_dir(spark, "backfill_status_history")
-    written = write_rows(append_with_ids(rows, t.status_updates, "status_updates",
-                                         ["report_id", "changed_at"]), run, "status_updates")
+    written = write_rows(append_with_ids(rows, t.status_updates, "status_updates"), run,
+                         "status_updates")
     return written.select("report_id", "status", "note", "changed_by", "changed_at")
 
 
@@ -128,8 +135,7 @@ def build_sla_clocks(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = tables(spark, tables_dir, "reports", "feed_311", "categories", "severities", "sla_clocks")
     rows = ingest.build_sla_clocks(_scope(t), t, DEFAULT_AS_OF)
     run = new_run_dir(spark, "build_sla_clocks")
-    written = write_rows(append_with_ids(rows, t.sla_clocks, "sla_clocks", ["report_id"]), run,
-                         "sla_clocks")
+    written = write_rows(append_with_ids(rows, t.sla_clocks, "sla_clocks"), run, "sla_clocks")
     return written.select("report_id", "target_due_at", "breached", "breached_at")
 
 
@@ -137,8 +143,7 @@ def auto_assign(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = tables(spark, tables_dir, "reports", "feed_311", "service_areas", "assignments", "app_users")
     rows = ingest.auto_assign(_scope(t), t)
     run = new_run_dir(spark, "auto_assign")
-    written = write_rows(append_with_ids(rows, t.assignments, "assignments", ["report_id"]), run,
-                         "assignments")
+    written = write_rows(append_with_ids(rows, t.assignments, "assignments"), run, "assignments")
     return written.select("report_id", "dept_id", "assignee_user_id", "assigned_at", "accepted_at",
                           "is_active")
 
@@ -162,14 +167,12 @@ def run_import(t: Tables, feed: DataFrame, run_dir: str, as_of=DEFAULT_AS_OF) ->
     for name in ("departments", "categories", "severities", "service_areas"):
         written[name] = write_rows(getattr(result, name), run_dir, name)
     written["status_updates"] = write_rows(
-        append_with_ids(result.status_updates, t.status_updates, "status_updates",
-                        ["report_id", "changed_at"]), run_dir, "status_updates")
+        append_with_ids(result.status_updates, t.status_updates, "status_updates"),
+        run_dir, "status_updates")
     written["sla_clocks"] = write_rows(
-        append_with_ids(result.sla_clocks, t.sla_clocks, "sla_clocks", ["report_id"]),
-        run_dir, "sla_clocks")
+        append_with_ids(result.sla_clocks, t.sla_clocks, "sla_clocks"), run_dir, "sla_clocks")
     written["assignments"] = write_rows(
-        append_with_ids(result.assignments, t.assignments, "assignments", ["report_id"]),
-        run_dir, "assignments")
+        append_with_ids(result.assignments, t.assignments, "assignments"), run_dir, "assignments")
     written["quarantine"] = write_rows(result.quarantine, run_dir, "quarantine")
     return ingest.ImportResult(reports=result.reports, **written)
 

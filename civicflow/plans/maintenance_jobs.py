@@ -33,8 +33,8 @@ def create_reports(t: Tables, requests: DataFrame, run_dir: str, as_of=DEFAULT_A
     """Create reports from requests; writes reports, their first history rows and rejects."""
     created = mt.create_reports(t, requests, as_of)
     reports = write_rows(created.reports, run_dir, "reports")
-    write_rows(append_with_ids(created.status_updates, t.status_updates, "status_updates",
-                               ["report_id"]), run_dir, "status_updates")
+    write_rows(append_with_ids(created.status_updates, t.status_updates, "status_updates"),
+               run_dir, "status_updates")
     write_rows(created.rejected, run_dir, "rejected")
     return reports
 
@@ -43,8 +43,8 @@ def apply_status_changes(t: Tables, changes: DataFrame, run_dir: str) -> DataFra
     """Apply changes; writes the appended history and the rejects, returns the new snapshot."""
     applied = mt.apply_status_changes(t, changes)
     history = applied.status_updates.drop("seq")
-    write_rows(append_with_ids(history, t.status_updates, "status_updates",
-                               ["report_id", "changed_at"]), run_dir, "status_updates")
+    write_rows(append_with_ids(history, t.status_updates, "status_updates"), run_dir,
+               "status_updates")
     write_rows(applied.rejected, run_dir, "rejected")
     return applied.snapshot
 
@@ -52,8 +52,8 @@ def apply_status_changes(t: Tables, changes: DataFrame, run_dir: str) -> DataFra
 def append_engagement(t: Tables, incoming: DataFrame, run_dir: str) -> DataFrame:
     """Append new follow requests to subscriptions; returns the added pairs."""
     added = mt.append_engagement(t.subscriptions, incoming)
-    written = write_rows(append_with_ids(added, t.subscriptions, "subscriptions",
-                                         ["report_id", "user_id"]), run_dir, "subscriptions")
+    written = write_rows(append_with_ids(added, t.subscriptions, "subscriptions"), run_dir,
+                         "subscriptions")
     return written.select("report_id", "user_id", "created_at")
 
 

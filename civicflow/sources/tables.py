@@ -58,6 +58,10 @@ def check_schema(name: str, found: T.StructType, declared: T.StructType) -> None
         )
 
 
+# Derived partition column of the written reports table (UTC creation month, yyyy-MM).
+REPORT_PARTITION = "created_month"
+
+
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
@@ -72,9 +76,13 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, enforce: bool =
     path = table_path(tables_dir, name)
     key = _session_key(spark, path)
     if enforce and key not in _CHECKED:
-        check_schema(name, spark.read.parquet(path).schema, declared)
+        found = spark.read.parquet(path).schema
+        if name == "reports" and REPORT_PARTITION in found.fieldNames():
+            found = T.StructType([f for f in found.fields if f.name != REPORT_PARTITION])
+        check_schema(name, found, declared)
         _CHECKED.add(key)
-    return spark.read.schema(declared).parquet(path)
+    df = spark.read.schema(declared).parquet(path)
+    return df.select(*declared.fieldNames())
 
 
 def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
@@ -169,3 +177,28 @@ def table_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
+
+
+def write_tables(t: Tables, tables_dir: str, mode: str = "errorifexists",
+                 names: Iterable[str] | None = None) -> None:
+    """Write the bundle as one Parquet folder per table, readable by ``load_tables``.
+
+    ``mode`` is "append" to add rows to existing tables or "overwrite" to
+    replace them (never point it at the folder the bundle was read from).
+    Reports are partitioned by UTC creation month and sorted by creation
+    time within each file, so time filters skip whole folders and row groups.
+    """
+    for name in names or schemas.TABLE_SCHEMAS:
+        df = t.get(name).select(*schemas.TABLE_SCHEMAS[name].fieldNames())
+        writer_df = df
+        path = table_path(tables_dir, name)
+        if name == "reports":
+            month = F.date_format(
+                F.date_from_unix_date(F.floor(F.unix_micros("created_at") / F.lit(86_400_000_000))
+                                      .cast("int")), "yyyy-MM")
+            writer_df = (df.withColumn(REPORT_PARTITION, F.coalesce(month, F.lit("unknown")))
+                         .repartition(REPORT_PARTITION)
+                         .sortWithinPartitions("created_at"))
+            writer_df.write.mode(mode).partitionBy(REPORT_PARTITION).parquet(path)
+        else:
+            writer_df.write.mode(mode).parquet(path)

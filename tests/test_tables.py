@@ -47,3 +47,17 @@ def test_missing_column_fails(spark, small_dir):
     pq.write_table(pq.read_table(path).drop(["created_at"]), path)
     with pytest.raises(SchemaMismatch):
         table_row_counts(spark, folder).collect()
+
+
+def test_write_then_load_round_trip(spark, odd_dir):
+    t = load_tables(spark, odd_dir)
+    out = tempfile.mkdtemp(prefix="civicflow-written-") + "/tables"
+    from civicflow.sources.tables import write_tables
+
+    write_tables(t, out)
+    back = load_tables(spark, out)
+    for name in schemas.TABLE_SCHEMAS:
+        a, b = t.get(name), back.get(name)
+        assert a.columns == b.columns, name
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, name
+    assert os.path.isdir(os.path.join(out, "reports.parquet", "created_month=2025-01"))
