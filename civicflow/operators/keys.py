@@ -27,8 +27,13 @@ def dense_index(df: DataFrame, order: list[Column], name: str, start: int | Colu
     maximum key + 1). The result does not depend on how ``df`` is partitioned.
     """
     ensure_checkpoint_dir(df.sparkSession)
+    # A per-row tiebreak as the last sort key lets the range partitioner split
+    # runs of rows that are equal in ``order`` (their relative order is free).
+    tie = F.monotonically_increasing_id().alias("_cf_tie")
     tagged = (
-        df.orderBy(*order)
+        df.select("*", tie)
+        .orderBy(*order, "_cf_tie")
+        .drop("_cf_tie")
         .select("*", F.monotonically_increasing_id().alias("_cf_mid"))
         .checkpoint(eager=True)
     )

@@ -20,7 +20,7 @@ from civicflow.functions import status as st
 from civicflow.functions import timefns as tf
 from civicflow.sources.tables import Tables
 
-TEXT_FEATURES = 1 << 16
+TEXT_FEATURES = 1 << 14
 
 
 def _tokens(col: str, prefix: str) -> Column:
@@ -34,7 +34,7 @@ def text_tokens(df: DataFrame) -> DataFrame:
     return df.withColumn("tokens", F.concat(_tokens("title", "t:"), _tokens("description", "d:")))
 
 
-def fit_category_model(train: DataFrame, max_iter: int = 15, reg: float = 0.01) -> PipelineModel:
+def fit_category_model(train: DataFrame, max_iter: int = 10, reg: float = 0.01) -> PipelineModel:
     """Fit text -> category_id on rows with title, description and a known category_id."""
     pipeline = Pipeline(stages=[
         StringIndexer(inputCol="category_id", outputCol="label", stringOrderType="alphabetAsc"),
