@@ -202,3 +202,28 @@ def write_tables(t: Tables, tables_dir: str, mode: str = "errorifexists",
             writer_df.write.mode(mode).partitionBy(REPORT_PARTITION).parquet(path)
         else:
             writer_df.write.mode(mode).parquet(path)
+
+
+def read_table_jdbc(spark: SparkSession, url: str, name: str, properties: dict[str, str],
+                    partition_column: str | None = None, lower_bound: int | None = None,
+                    upper_bound: int | None = None, num_partitions: int = 1) -> DataFrame:
+    """Read one table from a relational database with its declared schema.
+
+    With ``partition_column`` (normally the identity key) and its bounds the
+    read is split into ``num_partitions`` range queries run in parallel. The
+    result is cast to the declared types, and a missing column fails the read
+    like a mismatched file does.
+    """
+    declared = schemas.TABLE_SCHEMAS[name]
+    reader = spark.read.format("jdbc").option("url", url).option("dbtable", name)
+    for key, value in properties.items():
+        reader = reader.option(key, value)
+    if partition_column is not None:
+        reader = (reader.option("partitionColumn", partition_column)
+                  .option("lowerBound", lower_bound).option("upperBound", upper_bound)
+                  .option("numPartitions", num_partitions))
+    df = reader.load()
+    missing = [f.name for f in declared.fields if f.name not in df.columns]
+    if missing:
+        raise SchemaMismatch(f"{name}: missing columns {missing}")
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in declared.fields])
