@@ -134,15 +134,17 @@ def _lowest_id(dim: DataFrame, name_col: str, id_col: str, alias_name: str,
 def with_311_keys(rows: DataFrame, t: Tables) -> DataFrame:
     """Normalized rows with category_id, severity_id and area_id (null when unresolved).
 
-    Each dimension is first reduced to its lowest id per exact name.
+    Each dimension is first reduced to its lowest id per exact name. The
+    reduced dimensions are a few rows each; the planner broadcasts them from
+    its own size estimate (no unconditional hint).
     """
     cats = _lowest_id(t.categories, "name", "category_id", "category_norm", "category_id")
     sevs = _lowest_id(t.severities, "label", "severity_id", "severity_norm", "severity_id")
     areas = _lowest_id(t.service_areas, "name", "area_id", "area_name", "area_id")
     return (
-        rows.join(F.broadcast(cats), "category_norm", "left")
-        .join(F.broadcast(sevs), "severity_norm", "left")
-        .join(F.broadcast(areas), "area_name", "left")
+        rows.join(cats, "category_norm", "left")
+        .join(sevs, "severity_norm", "left")
+        .join(areas, "area_name", "left")
     )
 
 
@@ -472,12 +474,15 @@ class ImportResult:
 
 
 def with_dimensions(t: Tables, added: DimensionAdditions, areas: DataFrame) -> Tables:
-    """The bundle with the added dimension members appended (still broadcast-sized)."""
+    """The bundle with the added dimension members appended.
+
+    No broadcast hint is forced on the unions; the planner sizes them.
+    """
     return t.replace(
-        departments=F.broadcast(t.departments.unionByName(added.departments)),
-        categories=F.broadcast(t.categories.unionByName(added.categories)),
-        severities=F.broadcast(t.severities.unionByName(added.severities)),
-        service_areas=F.broadcast(t.service_areas.unionByName(areas)),
+        departments=t.departments.unionByName(added.departments),
+        categories=t.categories.unionByName(added.categories),
+        severities=t.severities.unionByName(added.severities),
+        service_areas=t.service_areas.unionByName(areas),
     )
 
 

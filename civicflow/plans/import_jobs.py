@@ -9,7 +9,6 @@ read. New identity keys continue after the table's current maximum.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from civicflow.functions.timefns import DEFAULT_AS_OF
 from civicflow.operators import ingest, keys
@@ -191,6 +190,4 @@ def with_import(t: Tables, result: ingest.ImportResult) -> Tables:
         for name in ("departments", "categories", "severities", "service_areas", "reports",
                      "status_updates", "sla_clocks", "assignments")
     }
-    for name in ("departments", "categories", "severities", "service_areas"):
-        grown[name] = F.broadcast(grown[name])
     return t.replace(**grown)
