@@ -104,6 +104,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
     both = edges.select("src", "dst").unionByName(
         edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct() \
         .checkpoint(eager=True)
+    if both.isEmpty():
+        return nodes.select("node", F.col("node").alias("label"))
     labels = nodes.select(F.col("node"), F.col("node").alias("label")).checkpoint(eager=True)
     for _ in range(max_rounds):
         incoming = both.join(labels.withColumnRenamed("node", "src"), "src") \
@@ -124,11 +126,18 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
 def suggest_duplicate_groups(reports: DataFrame, coord_tol: int = COORD_TOLERANCE_MICRODEG,
                              time_tol: int = TIME_TOLERANCE_MICROS) -> DataFrame:
     """(report_id, group_id, group_size) for every report in a group of two or more."""
+    ensure_checkpoint_dir(reports.sparkSession)
     points = grid_points(reports, coord_tol, time_tol)
     member, edges = cell_edges(points, coord_tol, time_tol)
-    nodes = member.select(F.col("rep").alias("node")).distinct()
+    # The edge list feeds both the node list and every propagation round.
+    edges = edges.checkpoint(eager=True)
+    # Only cells with a cross-cell edge can take another cell's label; every
+    # other cell is its own component, labelled by its representative.
+    nodes = edges.select(F.col("src").alias("node")).unionByName(
+        edges.select(F.col("dst").alias("node"))).distinct()
     labels = connected_components(nodes, edges)
-    grouped = member.join(labels.withColumnRenamed("node", "rep"), "rep")
+    grouped = member.join(labels.withColumnRenamed("node", "rep"), "rep", "left").select(
+        "report_id", F.coalesce("label", "rep").alias("label"))
     sizes = grouped.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
     return (
         grouped.join(sizes.where(F.col("group_size") >= 2), "label")

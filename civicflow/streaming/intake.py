@@ -3,8 +3,8 @@
 Late records must still count in their own hour and re-deliveries only
 once, so a watermark (which drops late rows) does not fit. Instead each
 micro-batch appends the (hour, agency, key) triples it has not seen before
-to a sink partitioned by day; dynamic partition pruning limits the check to
-the days present in the batch. Counts are an aggregation over the sink.
+to a sink partitioned by month; dynamic partition pruning limits the check
+to the months present in the batch. Counts are an aggregation over the sink.
 """
 
 from __future__ import annotations
@@ -21,12 +21,12 @@ SEEN = T.StructType([
     T.StructField("hour_start", T.TimestampType()),
     T.StructField("agency", T.StringType()),
     T.StructField("unique_key", T.StringType()),
-    T.StructField("day", T.DateType()),
+    T.StructField("month", T.DateType()),
 ])
 
 
 def intake_keys(feed: DataFrame) -> DataFrame:
-    """Distinct (hour_start, agency, unique_key, day) of records with a key and a time."""
+    """Distinct (hour_start, agency, unique_key, month) of records with a key and a time."""
     return (
         feed.where(F.col("unique_key").isNotNull() & F.col("created_date").isNotNull())
         .select(
@@ -35,7 +35,7 @@ def intake_keys(feed: DataFrame) -> DataFrame:
             "unique_key",
         )
         .distinct()
-        .withColumn("day", tf.utc_date("hour_start"))
+        .withColumn("month", tf.utc_month("hour_start"))
     )
 
 
@@ -49,8 +49,10 @@ class IntakeCounter:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         rows = intake_keys(batch)
-        new = rows.join(self.seen(), ["day", "hour_start", "agency", "unique_key"], "left_anti")
-        append(new.select(*SEEN.fieldNames()), self.path, partition_by=["day"])
+        new = rows.join(self.seen(), ["month", "hour_start", "agency", "unique_key"], "left_anti")
+        # Cluster by month so each month folder gets one file per micro-batch.
+        append(new.select(*SEEN.fieldNames()).repartition("month"), self.path,
+               partition_by=["month"])
 
     def counts(self) -> DataFrame:
         return self.seen().groupBy("hour_start", "agency").agg(
