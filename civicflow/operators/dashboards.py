@@ -231,7 +231,8 @@ def rank_departments(scorecard: DataFrame, sort_by: str = "load",
     keys = {
         "load": [F.desc("load_index"), F.desc("open"), F.asc("department")],
         "open": [F.desc("open"), F.desc("load_index"), F.asc("department")],
-        "name": [F.asc("department")],
+        # Names sort by the Unicode collation, as a locale-aware list does.
+        "name": [F.asc(F.collate(F.col("department"), "UNICODE"))],
     }
     if sort_by not in keys:
         raise ValueError(f"sort_by must be one of {sorted(keys)}, got {sort_by!r}")

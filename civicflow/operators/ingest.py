@@ -101,6 +101,12 @@ def clean_311_staging(feed: DataFrame) -> DataFrame:
                       & F.col("longitude").isNotNull())
 
 
+def normalize_borough(borough_norm: Column, fallback: str = BOROUGH_FALLBACK) -> Column:
+    """Service-area name of a borough: matched upper-cased (untrimmed); anything else, null
+    included, becomes ``fallback``."""
+    return _lookup(BOROUGH_AREAS, F.upper(borough_norm), fallback)
+
+
 def normalize_311(staging: DataFrame) -> DataFrame:
     """Add borough_norm, area_name, category_norm, dept_norm, status_norm, severity_norm.
 
@@ -118,7 +124,7 @@ def normalize_311(staging: DataFrame) -> DataFrame:
     return staging.select(
         *staging.columns,
         borough.alias("borough_norm"),
-        _lookup(BOROUGH_AREAS, F.upper(borough), BOROUGH_FALLBACK).alias("area_name"),
+        normalize_borough(borough).alias("area_name"),
         category.alias("category_norm"),
         _lookup(AGENCY_DEPARTMENTS, F.col("agency"), AGENCY_FALLBACK).alias("dept_norm"),
         _lookup(FEED_STATUSES, F.col("status"), FEED_STATUS_FALLBACK).alias("status_norm"),
@@ -197,12 +203,18 @@ def shape_imported_reports(rows: DataFrame, keep: tuple[str, ...] = ()) -> tuple
     return accepted, rejected
 
 
-def drop_already_imported(rows: DataFrame, reports: DataFrame) -> DataFrame:
-    """Keep rows whose (created_at, title) matches no report exactly; in-batch repeats stay."""
-    existing = reports.select("created_at", "title").where(
-        F.col("created_at").isNotNull() & F.col("title").isNotNull()
-    ).distinct()
-    return rows.join(existing, ["created_at", "title"], "left_anti").select(*rows.columns)
+def drop_already_imported(rows: DataFrame, reports: DataFrame,
+                          match_on: tuple[str, ...] = ("created_at", "title")) -> DataFrame:
+    """Keep rows whose ``match_on`` columns (default creation time and title) match no report.
+
+    Nulls never match; repeats inside ``rows`` are all kept.
+    """
+    cond = None
+    for k in match_on:
+        c = F.col(k).isNotNull()
+        cond = c if cond is None else cond & c
+    existing = reports.select(*match_on).where(cond).distinct()
+    return rows.join(existing, list(match_on), "left_anti").select(*rows.columns)
 
 
 def batch_scope(reports: DataFrame, staging: DataFrame) -> DataFrame:
@@ -334,14 +346,16 @@ def provision_service_areas(t: Tables) -> DataFrame:
         "area_id", "name", "geojson", "dept_id")
 
 
-def backfill_status_history(scope: DataFrame, t: Tables, staff: DataFrame | None = None) -> DataFrame:
-    """Synthetic history for scoped reports with no history at all.
+def backfill_status_history(scope: DataFrame, t: Tables, staff: DataFrame | None = None,
+                            only_missing: bool = True) -> DataFrame:
+    """Synthetic history for scoped reports (by default only those with no history at all).
 
     SUBMITTED at creation; TRIAGED at +2 h; IN_PROGRESS at +1 day; the final
     status at +3 days, each only for statuses that passed through that step.
     One scan: the steps are an array of structs filtered and inlined.
     """
-    fresh = scope.join(t.status_updates.select("report_id"), "report_id", "left_anti")
+    fresh = scope.join(t.status_updates.select("report_id"), "report_id", "left_anti") \
+        if only_missing else scope
     s = F.col("current_status")
     triaged = s.isin("TRIAGED", "IN_PROGRESS", "ON_HOLD", "RESOLVED", "CLOSED")
     started = s.isin("IN_PROGRESS", "ON_HOLD", "RESOLVED", "CLOSED")
@@ -393,14 +407,15 @@ def build_sla_clocks(scope: DataFrame, t: Tables,
 
 
 def auto_assign(scope: DataFrame, t: Tables, skip_existing_auto: bool = False,
-                staff: DataFrame | None = None) -> DataFrame:
+                staff: DataFrame | None = None, routing: DataFrame | None = None) -> DataFrame:
     """Route scoped reports without an active assignment to their area's department and staff.
 
+    ``routing`` (area_id, dept_id) overrides the departments owning the areas.
     With ``skip_existing_auto`` a report that already holds the assignment
     this routing would create (same report, assigned at +2 h) is skipped too,
     which makes repeated imports idempotent.
     """
-    areas = t.service_areas.select("area_id", "dept_id")
+    areas = (routing if routing is not None else t.service_areas).select("area_id", "dept_id")
     candidates = (
         scope.join(t.assignments.where(F.col("is_active")).select("report_id"), "report_id",
                    "left_anti")
