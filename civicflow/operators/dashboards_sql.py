@@ -235,3 +235,11 @@ SELECT area_name, category_name, COUNT(*)::BIGINT AS open_count,
 FROM s WHERE {_OPEN}
 GROUP BY area_name, category_name
 """
+
+# The departments page: scorecard rows numbered by load index, open count, then name.
+DEPARTMENTS_DASHBOARD_REFRESH = f"""{_SCORECARD_CTE}
+SELECT (ROW_NUMBER() OVER (ORDER BY load_index DESC, open DESC, department))::INTEGER AS position,
+       department, total, open, high_open, breaching, load_score, avg_open_age_hours, load_index,
+       status, load_label
+FROM card
+"""
