@@ -501,9 +501,20 @@ def with_dimensions(t: Tables, added: DimensionAdditions, areas: DataFrame) -> T
     )
 
 
+def reports_in_range(reports: DataFrame, rows: DataFrame) -> DataFrame:
+    """Reports created within [min, max] of ``rows``' created_at: the only ones a match can be.
+
+    The bounds are scalar subqueries, so the filter reaches the scan and
+    Parquet statistics skip row groups outside the batch's time range.
+    """
+    bounds = rows.groupBy().agg(F.min("created_at").alias("lo"), F.max("created_at").alias("hi"))
+    return reports.where(F.col("created_at").between(bounds.select("lo").scalar(),
+                                                     bounds.select("hi").scalar()))
+
+
 def new_reports(candidates: DataFrame, t: Tables) -> DataFrame:
     """Candidates not yet imported, with new ids and a resident creator, in report column order."""
-    fresh = drop_already_imported(candidates, t.reports)
+    fresh = drop_already_imported(candidates, reports_in_range(t.reports, candidates))
     numbered = _new_report_ids(fresh, t.reports)
     created = assign_from_pool(numbered, t.app_users, ("RESIDENT",), "report_id", "created_by")
     return created.select(*REPORTS.fieldNames())
