@@ -21,17 +21,29 @@ from pyspark.sql import SparkSession
 OUTPUT_DIR_CONF = "civicflow.output.dir"
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "civicflow",
-                  extra: dict[str, str] | None = None) -> SparkSession:
-    """A session tuned for the library: UTC, AQE with skew handling, no UI."""
+def build_session(master: str | None = "local[*]", shuffle_partitions: int = 8,
+                  app: str = "civicflow", extra: dict[str, str] | None = None,
+                  partition_bytes: str = "128m") -> SparkSession:
+    """A session tuned for the library: UTC, AQE with skew handling, no UI.
+
+    ``master=None`` keeps the cluster's own master. On a large cluster set
+    ``shuffle_partitions`` high (for example a few times the total cores, or
+    enough that each shuffle partition holds about ``partition_bytes``): AQE
+    coalesces small partitions at run time and splits skewed ones, while
+    file scans are split into ``partition_bytes`` pieces.
+    """
+    builder = SparkSession.builder.appName(app)
+    if master:
+        builder = builder.master(master)
     builder = (
-        SparkSession.builder.master(master)
-        .appName(app)
+        builder
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
+        .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", partition_bytes)
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        .config("spark.sql.files.maxPartitionBytes", partition_bytes)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
     )
