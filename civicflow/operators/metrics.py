@@ -272,3 +272,35 @@ def approx_resolution_quantiles(t: Tables, accuracy: int = 10_000) -> DataFrame:
         .select("category_id", "resolved",
                 F.col("q")[0].alias("p50_hours"), F.col("q")[1].alias("p90_hours"))
     )
+
+
+def reopen_rate(t: Tables) -> DataFrame:
+    """Per category name: reports ever resolved, reports reopened after a resolution, and the share.
+
+    A reopening is a history row with an active status whose previous row of
+    the same report (by changed_at, then status_id; repeated rows once) is
+    RESOLVED or CLOSED. The previous row comes from the range-partitioned
+    lookup, so a report with a very long history is split across tasks.
+    """
+    from civicflow.operators.sequence import previous_in_sequence
+
+    history = t.status_updates.dropDuplicates(["status_id"]).select(
+        "report_id", "status", "changed_at", "status_id")
+    ordered = previous_in_sequence(history, "report_id", ["changed_at", "status_id"], "status",
+                                   "previous_status")
+    per_report = ordered.groupBy("report_id").agg(
+        F.max(st.is_done("status").cast("int")).alias("resolved"),
+        F.max((st.is_active("status") & st.is_done("previous_status")).cast("int")).alias("reopened"),
+    ).where(F.col("resolved") == 1)
+    cats = t.categories.select("category_id", F.col("name").alias("category_name"))
+    return (
+        t.reports.select("report_id", "category_id")
+        .join(per_report, "report_id")
+        .join(cats, "category_id")
+        .groupBy("category_name")
+        .agg(F.count(F.lit(1)).alias("resolved_reports"),
+             F.sum("reopened").cast("long").alias("reopened_reports"))
+        .select("category_name", "resolved_reports", "reopened_reports",
+                (F.lit(100.0) * F.col("reopened_reports") / F.col("resolved_reports"))
+                .alias("reopen_pct"))
+    )

@@ -128,3 +128,22 @@ SELECT COUNT(*)::BIGINT AS resolved_reports,
        100.0 * (COUNT(*) FILTER (WHERE us <= 48 * 3600e6)) / NULLIF(COUNT(*), 0) AS on_time_pct
 FROM spans
 """
+
+# Per category: reports with a RESOLVED/CLOSED history row, and those whose history later
+# steps from RESOLVED/CLOSED straight to an active status.
+REOPEN_RATE = """
+WITH h AS (SELECT DISTINCT status_id, report_id, status, changed_at FROM status_updates),
+o AS (SELECT *, LAG(status) OVER (PARTITION BY report_id ORDER BY changed_at, status_id) AS prev FROM h),
+r AS (
+  SELECT report_id,
+         MAX(CASE WHEN status IN ('RESOLVED','CLOSED') THEN 1 ELSE 0 END) AS resolved,
+         MAX(CASE WHEN status IN ('SUBMITTED','TRIAGED','IN_PROGRESS','ON_HOLD')
+                   AND prev IN ('RESOLVED','CLOSED') THEN 1 ELSE 0 END) AS reopened
+  FROM o GROUP BY report_id)
+SELECT c.name AS category_name, COUNT(*)::BIGINT AS resolved_reports,
+       SUM(r.reopened)::BIGINT AS reopened_reports,
+       100.0 * SUM(r.reopened) / COUNT(*) AS reopen_pct
+FROM r JOIN reports p ON p.report_id = r.report_id JOIN categories c ON c.category_id = p.category_id
+WHERE r.resolved = 1
+GROUP BY c.name
+"""

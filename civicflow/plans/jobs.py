@@ -315,3 +315,8 @@ def breach_risk_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = tables(spark, tables_dir, "reports", "sla_clocks", "status_updates", "categories",
                "severities")
     return learning.breach_risk_scores(t, DEFAULT_AS_OF)
+
+
+def reopen_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of resolved reports per category whose history returns to an active status."""
+    return metrics.reopen_rate(tables(spark, tables_dir, "reports", "status_updates", "categories"))
