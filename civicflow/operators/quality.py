@@ -54,6 +54,12 @@ def _email_bad(c: Column) -> Column:
     return c.isNotNull() & (F.instr(c, "@") <= 1)
 
 
+def _is_json_object(c: Column) -> Column:
+    """Strictly parsed JSON whose top-level value is an object (no trailing text after it)."""
+    kind = F.schema_of_variant(F.try_parse_json(c))
+    return F.coalesce(kind.startswith("OBJECT") & F.rtrim(c).endswith("}"), F.lit(False))
+
+
 def _violations(df: DataFrame, table: str, rules: list[tuple[str, Column]]) -> DataFrame:
     """One row per (row, violated rule); a rule whose test is null passes."""
     flagged = F.array_compact(F.array(*[
@@ -73,7 +79,7 @@ def check_rows(t: Tables) -> DataFrame:
     parts = [
         _violations(t.departments, "departments", [("email", _email_bad(c("email")))]),
         _violations(t.service_areas, "service_areas", [
-            ("geojson", c("geojson").isNotNull() & F.json_object_keys("geojson").isNull()),
+            ("geojson", c("geojson").isNotNull() & ~_is_json_object(c("geojson"))),
         ]),
         _violations(t.categories, "categories",
                     [("positive:default_sla_hours", c("default_sla_hours") <= 0)]),
