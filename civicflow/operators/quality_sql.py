@@ -26,7 +26,7 @@ SELECT 'departments' AS table_name, dept_id AS row_id, 'email' AS rule FROM depa
   WHERE email IS NOT NULL AND strpos(email, '@') <= 1
 UNION ALL SELECT 'service_areas', area_id, 'geojson' FROM service_areas
   WHERE geojson IS NOT NULL
-    AND NOT (json_valid(geojson) AND json_type(geojson) = 'OBJECT' AND rtrim(geojson) LIKE '%}')
+    AND NOT (json_valid(geojson) AND json_type(geojson) = 'OBJECT' AND rtrim(geojson) LIKE '%}}')
 UNION ALL SELECT 'categories', category_id, 'positive:default_sla_hours' FROM categories
   WHERE default_sla_hours <= 0
 UNION ALL SELECT 'severities', severity_id, 'positive:weight' FROM severities WHERE weight <= 0
