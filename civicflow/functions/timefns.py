@@ -125,3 +125,12 @@ def ratio_round_half_up(num: Column, den: Column, scale: int, digits: int) -> Co
     if digits == 0:
         return whole.cast("long")
     return whole / F.lit(float(10**digits))
+
+
+def allowance_micros(hours: Column, weight: Column) -> Column:
+    """``hours`` x ``weight`` hours in microseconds, exact (the weight has two decimals).
+
+    5 hours at weight 0.75 is 3 h 45 min: the product is taken in decimals,
+    never truncated to whole hours.
+    """
+    return (hours.cast("decimal(20,2)") * weight * F.lit(MICROS_PER_HOUR)).cast("long")

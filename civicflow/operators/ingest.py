@@ -393,9 +393,7 @@ def build_sla_clocks(scope: DataFrame, t: Tables,
         .join(t.categories.select("category_id", "default_sla_hours"), "category_id")
         .join(t.severities.select("severity_id", "weight"), "severity_id")
     )
-    from civicflow.operators.quality import expected_due_micros
-
-    due = tf.add_micros("created_at", expected_due_micros(F.col("default_sla_hours"),
+    due = tf.add_micros("created_at", tf.allowance_micros(F.col("default_sla_hours"),
                                                           F.col("weight")))
     now = tf.instant(as_of)
     with_due = rules.select("report_id", "current_status", due.alias("target_due_at"))

@@ -220,11 +220,6 @@ def history_time_anomalies(t: Tables) -> DataFrame:
     )
 
 
-def expected_due_micros(hours: Column, weight: Column) -> Column:
-    """hours x weight hours in microseconds, exact (weight has two decimals)."""
-    return (hours.cast("decimal(20,2)") * weight * F.lit(tf.MICROS_PER_HOUR)).cast("long")
-
-
 def sla_deadline_audit(t: Tables) -> DataFrame:
     """Clocks whose stored deadline differs from created_at + category hours x severity weight."""
     reports = (
@@ -233,7 +228,7 @@ def sla_deadline_audit(t: Tables) -> DataFrame:
         .join(t.categories.select("category_id", "default_sla_hours"), "category_id")
         .join(t.severities.select("severity_id", "weight"), "severity_id")
     )
-    expected = tf.add_micros("created_at", expected_due_micros(F.col("default_sla_hours"),
+    expected = tf.add_micros("created_at", tf.allowance_micros(F.col("default_sla_hours"),
                                                                F.col("weight")))
     return (
         t.sla_clocks.select("sla_id", "report_id", "target_due_at")

@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from civicflow.functions.timefns import DEFAULT_AS_OF
-from civicflow.operators import dashboards, metrics, quality, search, views
+from civicflow.operators import dashboards, duplicates, learning, metrics, quality, search, views
+from civicflow.session import new_run_dir
+from civicflow.sources import csv
 from civicflow.sources.tables import Tables, load_tables, table_row_counts
 
 SUMMARY_TABLES = ("reports", "service_areas", "categories", "severities")
@@ -287,31 +289,22 @@ def register_views(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def export_reports_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write every report summary as the dashboard's CSV export; returns the record values."""
-    from civicflow.session import new_run_dir
-    from civicflow.sources import csv
-
     path = f"{new_run_dir(spark, 'export_reports_csv')}/reports_csv"
     return csv.export_reports_csv(summaries(spark, tables_dir), path)
 
 
 def suggest_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reports grouped by same category, nearby point and close time, chained transitively."""
-    from civicflow.operators import duplicates
-
     return duplicates.suggest_duplicate_groups(tables(spark, tables_dir, "reports").reports)
 
 
 def suggest_category_from_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Categories learned from title and description, predicted for held-out reports."""
-    from civicflow.operators import learning
-
     return learning.suggest_category_from_text(tables(spark, tables_dir, "reports", "categories"))
 
 
 def breach_risk_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Learned risk of missing the SLA deadline for every open report with a clock."""
-    from civicflow.operators import learning
-
     t = tables(spark, tables_dir, "reports", "sla_clocks", "status_updates", "categories",
                "severities")
     return learning.breach_risk_scores(t, DEFAULT_AS_OF)

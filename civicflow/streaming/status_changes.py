@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from civicflow.operators.maintenance import validate_changes
 from civicflow.operators.sequence import previous_in_sequence
@@ -21,8 +22,18 @@ from civicflow.sources import schemas
 from civicflow.sources.tables import Tables
 from civicflow.streaming.common import append, file_stream, run_available, sink_table
 
-APPLIED = "report_id bigint, new_status string, note string, changed_by bigint, changed_at timestamp, seq bigint, batch_id bigint"
-REJECTED = "report_id bigint, new_status string, note string, changed_by bigint, changed_at timestamp, seq bigint, reason string, batch_id bigint"
+_CHANGE_FIELDS = [
+    T.StructField("report_id", T.LongType()),
+    T.StructField("new_status", T.StringType()),
+    T.StructField("note", T.StringType()),
+    T.StructField("changed_by", T.LongType()),
+    T.StructField("changed_at", T.TimestampType()),
+    T.StructField("seq", T.LongType()),
+]
+# Sink of accepted changes, and of rejected ones with their reason.
+APPLIED = T.StructType(_CHANGE_FIELDS + [T.StructField("batch_id", T.LongType())])
+REJECTED = T.StructType(_CHANGE_FIELDS + [T.StructField("reason", T.StringType()),
+                                          T.StructField("batch_id", T.LongType())])
 
 
 def changes_from_history(rows: DataFrame) -> DataFrame:
@@ -40,10 +51,10 @@ class StatusChangeApplier:
         self.spark = base.reports.sparkSession
 
     def applied(self) -> DataFrame:
-        return sink_table(self.spark, f"{self.out_dir}/applied", _schema(APPLIED))
+        return sink_table(self.spark, f"{self.out_dir}/applied", APPLIED)
 
     def rejected(self) -> DataFrame:
-        return sink_table(self.spark, f"{self.out_dir}/rejected", _schema(REJECTED))
+        return sink_table(self.spark, f"{self.out_dir}/rejected", REJECTED)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         ensure_checkpoint_dir(self.spark)
@@ -52,7 +63,8 @@ class StatusChangeApplier:
         fresh = (changes.join(applied.select("seq"), "seq", "left_anti")
                  .join(rejected.select("seq"), "seq", "left_anti"))
         ok, bad = validate_changes(self.base, fresh)
-        append(bad.withColumn("batch_id", F.lit(batch_id)), f"{self.out_dir}/rejected")
+        append(bad.withColumn("batch_id", F.lit(batch_id).cast("long")).select(*REJECTED.fieldNames()),
+               f"{self.out_dir}/rejected")
         # Context: earlier applied changes of the same reports, to find each change's predecessor.
         context = applied.join(ok.select("report_id").distinct(), "report_id", "left_semi") \
             .drop("batch_id").withColumn("_new", F.lit(False))
@@ -88,12 +100,6 @@ class StatusChangeApplier:
         )
 
 
-def _schema(ddl: str):
-    from pyspark.sql.types import _parse_datatype_string
-
-    return _parse_datatype_string(ddl)
-
-
 def stream_status_changes(base: Tables, source_glob: str, base_path: str | None, out_dir: str,
                           checkpoint: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Apply every change available under ``source_glob``; returns the status snapshot."""
