@@ -124,7 +124,13 @@ def unique_keys(t: Tables) -> list[tuple[str, tuple[str, ...]]]:
 
 
 def check_unique(t: Tables) -> DataFrame:
-    """Every key value held by two or more rows; rows with a null in the key are ignored."""
+    """Every key value held by two or more rows; rows with a null in the key are ignored.
+
+    Each key is counted in its native types (a columnar scan of just the key
+    columns plus a partial aggregation); values become text only for the few
+    repeated keys. This measured faster than unpivoting every row's keys into
+    text and counting them all in one aggregation.
+    """
     parts = []
     for table, cols in unique_keys(t):
         df = t.get(table)
@@ -168,7 +174,8 @@ def check_foreign_keys(t: Tables) -> DataFrame:
 
     Distinct referenced values are anti-joined with the parent keys first;
     only the (rare) missing values are then matched back to child rows, so
-    heavily referenced parents cost one comparison each.
+    heavily referenced parents cost one comparison each, and the final match
+    joins child rows against a small set that AQE can broadcast at run time.
     """
     parts = []
     for child, col, parent, key in FOREIGN_KEYS:
