@@ -134,3 +134,16 @@ def allowance_micros(hours: Column, weight: Column) -> Column:
     never truncated to whole hours.
     """
     return (hours.cast("decimal(20,2)") * weight * F.lit(MICROS_PER_HOUR)).cast("long")
+
+
+def mean_age_caption(hours: str | Column) -> Column:
+    """Caption of a mean age in hours: '—' when not positive, 'x.x h' under 48 hours, else 'x.x d'.
+
+    One decimal, rounded half up.
+    """
+    h = _col(hours)
+    return (
+        F.when(h.isNull() | (h <= 0), F.lit("—"))
+        .when(h < 48, F.format_string("%.1f h", round_half_up(h, 1)))
+        .otherwise(F.format_string("%.1f d", round_half_up(h / 24, 1)))
+    )

@@ -181,3 +181,12 @@ def test_empty_inputs(spark, name):
     else:
         rows = db.department_scorecard(s, T0).collect()
         assert len(rows) == 4 and all(r["total"] == 0 and r["load_index"] == 0 for r in rows)
+
+
+def test_mean_age_caption(spark):
+    from civicflow.functions.timefns import mean_age_caption
+
+    df = spark.createDataFrame([(0.0,), (-1.0,), (None,), (5.25,), (47.94,), (48.0,), (60.0,)],
+                               "h double")
+    got = [r[0] for r in df.select(mean_age_caption("h")).collect()]
+    assert got == ["—", "—", "—", "5.3 h", "47.9 h", "2.0 d", "2.5 d"]
