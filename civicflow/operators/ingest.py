@@ -540,7 +540,8 @@ def import_311(t: Tables, feed: DataFrame, as_of: str | dt.datetime = tf.DEFAULT
         reports = materialize("reports", reports)
     all_reports = dims.reports.unionByName(reports)
     after = dims.replace(reports=all_reports)
-    scope = batch_scope(all_reports, feed)
+    # History, clocks and assignments all read the same scope: materialise it once.
+    scope = batch_scope(all_reports, feed).checkpoint(eager=True)
     staff = numbered_pool(after.app_users, st.STAFF_ROLES)
     return ImportResult(
         departments=added.departments,
