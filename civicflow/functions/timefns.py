@@ -51,10 +51,6 @@ def seconds_between(later: str | Column, earlier: str | Column) -> Column:
     return micros_between(later, earlier) / F.lit(float(MICROS_PER_SECOND))
 
 
-def minutes_between(later: str | Column, earlier: str | Column) -> Column:
-    return micros_between(later, earlier) / F.lit(float(MICROS_PER_MINUTE))
-
-
 def hours_between(later: str | Column, earlier: str | Column) -> Column:
     return micros_between(later, earlier) / F.lit(float(MICROS_PER_HOUR))
 

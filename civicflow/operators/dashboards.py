@@ -316,11 +316,6 @@ def activity_feed(s: DataFrame, as_of: AsOf = tf.DEFAULT_AS_OF, k: int = 9) -> D
     )
 
 
-def _strip_ws(c: Column) -> Column:
-    """Trim spaces, tabs and line breaks at both ends."""
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
-
-
 def triage_filter(s: DataFrame, as_of: AsOf = tf.DEFAULT_AS_OF, query: str = "",
                   last24h: bool = False, high_only: bool = False, open_only: bool = False,
                   breaching_only: bool = False) -> DataFrame:

@@ -21,6 +21,7 @@ from civicflow.functions import status as st
 from civicflow.functions import timefns as tf
 from civicflow.operators import keys
 from civicflow.sources.schemas import FEED_311, REPORTS
+from civicflow.session import ensure_checkpoint_dir
 from civicflow.sources.tables import Tables
 
 # Agency code -> department name; unmapped agencies go to Operations.
@@ -79,8 +80,6 @@ ASSIGN_AFTER_HOURS = 2
 ACCEPT_AFTER_HOURS = 10
 
 FEED_COLUMNS = FEED_311.fieldNames()
-SHAPED_COLUMNS = ("title", "description", "latitude", "longitude", "geohash", "address",
-                  "created_at", "category_id", "severity_id", "area_id", "current_status")
 
 
 def _lookup(mapping: dict[str, str], key: Column, fallback: str | None) -> Column:
@@ -534,7 +533,7 @@ def import_311(t: Tables, feed: DataFrame, as_of: str | dt.datetime = tf.DEFAULT
     shaped, _ = shape_imported_reports(resolved)
     reports = new_reports(shaped, dims)
     if materialize is None:
-        keys.ensure_checkpoint_dir(t.reports.sparkSession)
+        ensure_checkpoint_dir(t.reports.sparkSession)
         reports = reports.checkpoint(eager=True)
     else:
         reports = materialize("reports", reports)

@@ -19,6 +19,7 @@ from civicflow.functions import timefns as tf
 from civicflow.operators import ingest, keys
 from civicflow.operators.sequence import previous_in_sequence
 from civicflow.sources import schemas
+from civicflow.session import ensure_checkpoint_dir
 from civicflow.sources.tables import Tables
 
 AsOf = str | dt.datetime
@@ -91,7 +92,7 @@ def create_reports(t: Tables, requests: DataFrame, as_of: AsOf = tf.DEFAULT_AS_O
     not exist; with ``form_rules`` title, address and description are trimmed
     and must be non-empty. No SLA clock or assignment is made.
     """
-    rows = requests
+    rows = requests.select(*REQUEST_COLUMNS)
     if form_rules:
         rows = rows.select(*[
             F.trim(F.col(c)).alias(c) if c in ("title", "address", "description") else F.col(c)
@@ -125,7 +126,7 @@ def create_reports(t: Tables, requests: DataFrame, as_of: AsOf = tf.DEFAULT_AS_O
     order = ["created_by", "title", "description", "address", "category_id", "severity_id",
              "area_id", "latitude", "longitude"]
     new = keys.assign_ids(shaped, t.reports, "report_id", order).select(*schemas.REPORTS.fieldNames())
-    keys.ensure_checkpoint_dir(new.sparkSession)
+    ensure_checkpoint_dir(new.sparkSession)
     new = new.checkpoint(eager=True)
     history = new.select(
         "report_id", F.lit("SUBMITTED").alias("status"), F.lit("Report submitted").alias("note"),

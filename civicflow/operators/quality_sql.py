@@ -1,6 +1,5 @@
 """DuckDB SQL stating what the data-quality audits return."""
 
-_ACTIVE = "('SUBMITTED','TRIAGED','IN_PROGRESS','ON_HOLD')"
 _STATUSES = "('SUBMITTED','TRIAGED','IN_PROGRESS','ON_HOLD','RESOLVED','CLOSED','MERGED')"
 
 # Repeated (report, user) pairs per engagement table.

@@ -16,6 +16,7 @@ from civicflow.operators import maintenance as mt
 from civicflow.plans.import_jobs import append_with_ids, write_rows
 from civicflow.plans.jobs import tables
 from civicflow.session import new_run_dir
+from civicflow.sources import schemas
 from civicflow.sources.tables import Tables
 
 
@@ -83,7 +84,7 @@ def build_notifications(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = new_run_dir(spark, "build_notifications")
     numbered = keys.assign_ids(outbox, _no_rows(outbox, "notif_id"), "notif_id",
                                ["report_id", "recipient_user_id"])
-    written = write_rows(numbered, run, "notifications")
+    written = write_rows(numbered.select(*schemas.NOTIFICATIONS.fieldNames()), run, "notifications")
     return written.select("report_id", "recipient_user_id", "channel", "payload", "sent_at", "status")
 
 
@@ -108,7 +109,8 @@ def open_work_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = tables(spark, tables_dir, "reports", "service_areas")
     orders = _seed_work_orders(t)
     numbered = keys.assign_ids(orders, _no_rows(orders, "wo_id"), "wo_id", ["report_id"])
-    return write_rows(numbered, new_run_dir(spark, "open_work_orders"), "work_orders")
+    return write_rows(numbered.select(*schemas.WORK_ORDERS.fieldNames()),
+                      new_run_dir(spark, "open_work_orders"), "work_orders")
 
 
 def attach_default_parts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -116,4 +118,5 @@ def attach_default_parts(spark: SparkSession, tables_dir: str) -> DataFrame:
     orders = open_work_orders(spark, tables_dir)
     parts = mt.attach_default_parts(orders, DEFAULT_AS_OF, days=3)
     numbered = keys.assign_ids(parts, _no_rows(parts, "part_id"), "part_id", ["wo_id"])
-    return write_rows(numbered, new_run_dir(spark, "attach_default_parts"), "work_parts")
+    return write_rows(numbered.select(*schemas.WORK_PARTS.fieldNames()),
+                      new_run_dir(spark, "attach_default_parts"), "work_parts")

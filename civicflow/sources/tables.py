@@ -85,11 +85,6 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, enforce: bool =
     return df.select(*declared.fieldNames())
 
 
-def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast-hint ``df`` only when its row count is within ``limit``."""
-    return F.broadcast(df) if df.count() <= limit else df
-
-
 def _broadcast_small(spark: SparkSession, frames: dict[str, tuple[str, DataFrame]],
                      limit: int = BROADCAST_ROW_LIMIT) -> dict[str, DataFrame]:
     """Hint the frames whose row counts are within ``limit``.
