@@ -77,14 +77,14 @@ def breach_features(t: Tables) -> DataFrame:
     """One row per report with a clock: features known while it is worked, and its outcome.
 
     Features: category, severity, area, allowed hours (category hours x
-    weight), hour of day and day of week of creation, number of history rows.
-    The label, known only for reports that reached RESOLVED or CLOSED, is 1
-    when the first such history row came after the earliest deadline.
+    weight), hour of day and day of week of creation; all are known when a
+    report is filed, so finished and open reports are described alike. The
+    label, known only for reports that reached RESOLVED or CLOSED, is 1 when
+    the first such history row came after the earliest deadline.
     """
     clocks = t.sla_clocks.groupBy("report_id").agg(F.min("target_due_at").alias("target_due_at"))
     finished = t.status_updates.where(st.is_done("status")).groupBy("report_id").agg(
         F.min("changed_at").alias("finished_at"))
-    history = t.status_updates.groupBy("report_id").agg(F.count(F.lit(1)).alias("history_rows"))
     allowed = F.col("default_sla_hours").cast("double") * F.col("weight").cast("double")
     return (
         t.reports.where(F.col("created_at").isNotNull())
@@ -92,7 +92,6 @@ def breach_features(t: Tables) -> DataFrame:
         .join(t.categories.select("category_id", "default_sla_hours"), "category_id")
         .join(t.severities.select("severity_id", "weight"), "severity_id")
         .join(clocks, "report_id")
-        .join(history, "report_id", "left")
         .join(finished, "report_id", "left")
         .select(
             "report_id", "current_status", "created_at", "target_due_at",
@@ -102,7 +101,6 @@ def breach_features(t: Tables) -> DataFrame:
             allowed.alias("allowed_hours"),
             F.hour(F.col("created_at")).cast("double").alias("hour_of_day"),
             F.dayofweek(F.col("created_at")).cast("double").alias("day_of_week"),
-            F.coalesce(F.col("history_rows"), F.lit(0)).cast("double").alias("history_rows"),
             F.when(F.col("finished_at").isNotNull(),
                    (F.col("finished_at") > F.col("target_due_at")).cast("double")).alias("label"),
         )
@@ -116,7 +114,7 @@ def fit_breach_model(train: DataFrame) -> PipelineModel:
         OneHotEncoder(inputCols=[f"{c}_ix" for c in cats], outputCols=[f"{c}_oh" for c in cats],
                       handleInvalid="keep"),
         VectorAssembler(inputCols=[f"{c}_oh" for c in cats]
-                        + ["allowed_hours", "hour_of_day", "day_of_week", "history_rows"],
+                        + ["allowed_hours", "hour_of_day", "day_of_week"],
                         outputCol="features"),
         LogisticRegression(maxIter=50, regParam=0.01, family="binomial"),
     ])
