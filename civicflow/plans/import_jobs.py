@@ -49,10 +49,12 @@ def _feed_tables(spark: SparkSession, tables_dir: str) -> Tables:
 
 
 def clean_311_staging(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Drop rows lacking a creation time or coordinates; repeats stay."""
     return ingest.clean_311_staging(_feed_tables(spark, tables_dir).feed_311)
 
 
 def normalize_311(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Add borough_norm, area_name, category_norm, dept_norm, status_norm, severity_norm."""
     return ingest.normalize_311(ingest.clean_311_staging(_feed_tables(spark, tables_dir).feed_311))
 
 
@@ -75,22 +77,26 @@ def shape_imported_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def drop_already_imported(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keep rows whose ``match_on`` columns (default creation time and title) match no report."""
     t = tables(spark, tables_dir, *FEED_TABLES, "reports")
     return ingest.drop_already_imported(ingest.candidate_reports(t.feed_311, t), t.reports)
 
 
 def batch_scope(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reports created within [min, max] of the cleaned batch's created_date; none if empty."""
     t = tables(spark, tables_dir, "reports", "feed_311")
     return ingest.batch_scope(t.reports, t.feed_311)
 
 
 def assign_from_pool(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each row plus ``user_col`` = pool member number pmod(key, n) + 1; an empty pool gives no rows."""
     t = tables(spark, tables_dir, "reports", "app_users")
     rows = t.reports.select("report_id")
     return ingest.assign_from_pool(rows, t.app_users, ("STAFF", "MODERATOR", "ADMIN"), "report_id")
 
 
 def assign_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feed candidates not yet imported, with dense new report ids after the current maximum."""
     t = tables(spark, tables_dir, *FEED_TABLES, "reports")
     fresh = ingest.drop_already_imported(ingest.candidate_reports(t.feed_311, t), t.reports)
     return ingest.assign_report_ids(fresh, t.reports)
@@ -112,6 +118,7 @@ def ensure_dimensions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def provision_service_areas(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Missing borough areas, all owned by the lowest-id department that owns no area."""
     t = tables(spark, tables_dir, "service_areas", "departments")
     return write_rows(ingest.provision_service_areas(t), new_run_dir(spark, "provision_service_areas"),
                       "service_areas")
@@ -122,6 +129,7 @@ def _scope(t: Tables) -> DataFrame:
 
 
 def backfill_status_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Synthetic history for scoped reports (by default only those with no history at all)."""
     t = tables(spark, tables_dir, "reports", "feed_311", "status_updates", "app_users")
     rows = ingest.backfill_status_history(_scope(t), t)
     run = new_run_dir(spark, "backfill_status_history")
@@ -131,6 +139,7 @@ def backfill_status_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def build_sla_clocks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clocks for scoped reports that have none and whose category and severity exist."""
     t = tables(spark, tables_dir, "reports", "feed_311", "categories", "severities", "sla_clocks")
     rows = ingest.build_sla_clocks(_scope(t), t, DEFAULT_AS_OF)
     run = new_run_dir(spark, "build_sla_clocks")
@@ -139,6 +148,7 @@ def build_sla_clocks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def auto_assign(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Route scoped reports without an active assignment to their area's department and staff."""
     t = tables(spark, tables_dir, "reports", "feed_311", "service_areas", "assignments", "app_users")
     rows = ingest.auto_assign(_scope(t), t)
     run = new_run_dir(spark, "auto_assign")
@@ -148,6 +158,7 @@ def auto_assign(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def feed_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feed rows that yield no candidate report, each with the first reason it fails."""
     t = _feed_tables(spark, tables_dir)
     return ingest.feed_quarantine(t.feed_311, t)
 
