@@ -217,11 +217,13 @@ def status_drift(t: Tables) -> DataFrame:
 def history_time_anomalies(t: Tables) -> DataFrame:
     """History rows stamped strictly before their report's creation, once per status_id."""
     reports = t.reports.where(F.col("created_at").isNotNull()).select("report_id", "created_at")
+    # Join first and de-duplicate only the (few) anomalies: repeated history
+    # rows are exact copies, so this equals de-duplicating the whole table.
     return (
         t.status_updates.select("status_id", "report_id", "changed_at")
-        .dropDuplicates(["status_id"])
         .join(reports, "report_id")
         .where(F.col("changed_at") < F.col("created_at"))
+        .dropDuplicates(["status_id"])
         .select("status_id", "report_id", "changed_at", "created_at",
                 tf.seconds_between("created_at", "changed_at").alias("lead_seconds"))
     )

@@ -175,8 +175,10 @@ def report_engagement(t: Tables) -> DataFrame:
 def report_details(t: Tables, ids: DataFrame | None = None) -> DataFrame:
     """Nested detail record per report with its full status history, oldest first.
 
-    History is de-duplicated by status_id and collected per report before the
-    join, so reports without history get an empty array, never null.
+    History is collected per report before the join, so reports without
+    history get an empty array, never null. Repeated history rows are exact
+    copies, so collecting a set of whole rows drops them inside the
+    aggregation itself, without a separate de-duplication shuffle.
     ``ids`` (a frame with a report_id column) restricts the reports.
     """
     reports = t.reports
@@ -195,11 +197,11 @@ def report_details(t: Tables, ids: DataFrame | None = None) -> DataFrame:
         .alias("severity"),
     )
     history = (
-        t.status_updates.dropDuplicates(["status_id"])
+        t.status_updates
         .groupBy("report_id")
         .agg(
             F.array_sort(
-                F.collect_list(F.struct("changed_at", "status_id", "status", "note"))
+                F.collect_set(F.struct("changed_at", "status_id", "status", "note"))
             ).alias("h")
         )
         .select(
