@@ -303,3 +303,23 @@ def reopen_rate(t: Tables) -> DataFrame:
                 (F.lit(100.0) * F.col("reopened_reports") / F.col("resolved_reports"))
                 .alias("reopen_pct"))
     )
+
+
+def assignment_handoffs(t: Tables) -> DataFrame:
+    """Per report with assignments: routing episodes, hand-offs and the mean gap between episodes.
+
+    The mean gap between consecutive episodes (ordered by assigned_at)
+    telescopes to (last - first) / (episodes - 1), so it is a plain
+    aggregation with no window; null when there was a single episode.
+    """
+    per_report = t.assignments.groupBy("report_id").agg(
+        F.count(F.lit(1)).alias("episodes"),
+        F.min("assigned_at").alias("first_assigned_at"),
+        F.max("assigned_at").alias("last_assigned_at"),
+    )
+    span = tf.micros_between("last_assigned_at", "first_assigned_at") / F.lit(float(tf.MICROS_PER_HOUR))
+    return per_report.select(
+        "report_id", "episodes", (F.col("episodes") - 1).alias("handoffs"),
+        "first_assigned_at", "last_assigned_at",
+        F.when(F.col("episodes") > 1, span / (F.col("episodes") - 1)).alias("mean_gap_hours"),
+    )

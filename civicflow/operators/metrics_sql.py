@@ -147,3 +147,14 @@ FROM r JOIN reports p ON p.report_id = r.report_id JOIN categories c ON c.catego
 WHERE r.resolved = 1
 GROUP BY c.name
 """
+
+# Per report with assignments: episodes, hand-offs, first and last assignment, mean gap in hours.
+ASSIGNMENT_HANDOFFS = """
+SELECT report_id, COUNT(*)::BIGINT AS episodes, (COUNT(*) - 1)::BIGINT AS handoffs,
+       MIN(assigned_at) AS first_assigned_at, MAX(assigned_at) AS last_assigned_at,
+       CASE WHEN COUNT(*) > 1
+            THEN (epoch_us(MAX(assigned_at)) - epoch_us(MIN(assigned_at))) / 3600e6 / (COUNT(*) - 1)
+       END AS mean_gap_hours
+FROM assignments
+GROUP BY report_id
+"""

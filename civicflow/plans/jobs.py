@@ -364,3 +364,8 @@ def breach_risk_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def reopen_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of resolved reports per category whose history returns to an active status."""
     return metrics.reopen_rate(tables(spark, tables_dir, "reports", "status_updates", "categories"))
+
+
+def assignment_handoffs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per report: routing episodes, hand-offs and the mean gap between consecutive episodes."""
+    return metrics.assignment_handoffs(tables(spark, tables_dir, "assignments"))
