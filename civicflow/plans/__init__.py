@@ -1,0 +1 @@
+"""Runnable jobs taking (spark, tables_dir): load the tables a job needs, run it, write side tables."""
