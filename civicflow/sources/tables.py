@@ -9,8 +9,7 @@ an ordinary shuffle join.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from dataclasses import dataclass, field
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -107,52 +106,56 @@ def _broadcast_small(spark: SparkSession, frames: dict[str, tuple[str, DataFrame
     return out
 
 
-@dataclass
 class Tables:
-    """The bundle of service-request tables one job works on."""
-
-    departments: DataFrame
-    service_areas: DataFrame
-    categories: DataFrame
-    severities: DataFrame
-    app_users: DataFrame
-    reports: DataFrame
-    status_updates: DataFrame
-    assignments: DataFrame
-    sla_clocks: DataFrame
-    subscriptions: DataFrame
-    upvotes: DataFrame
-    feed_311: DataFrame
-    extra: dict[str, DataFrame] = field(default_factory=dict)
+    """The bundle of service-request tables one job works on.
+
+    Tables are attributes (``t.reports``). A bundle made by ``load_tables``
+    declares a table's scan only when a job first touches it, so a job that
+    reads two tables never lists the files of the other ten.
+    """
+
+    def __init__(self, loader: Callable[[str], DataFrame] | None = None, **frames: DataFrame):
+        unknown = set(frames) - set(schemas.TABLE_SCHEMAS)
+        if unknown:
+            raise TypeError(f"unknown tables: {sorted(unknown)}")
+        self._frames: dict[str, DataFrame] = dict(frames)
+        self._loader = loader
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name.startswith("_") or name not in schemas.TABLE_SCHEMAS:
+            raise AttributeError(name)
+        if name not in self._frames:
+            if self._loader is None:
+                raise AttributeError(f"table {name!r} is not in this bundle")
+            self._frames[name] = self._loader(name)
+        return self._frames[name]
 
     def get(self, name: str) -> DataFrame:
-        if name in schemas.TABLE_SCHEMAS:
-            return getattr(self, name)
-        return self.extra[name]
+        return getattr(self, name)
 
     def replace(self, **frames: DataFrame) -> Tables:
-        values = {name: getattr(self, name) for name in schemas.TABLE_SCHEMAS}
-        values.update(frames)
-        return Tables(**values, extra=dict(self.extra))
+        """A new bundle with some tables replaced; the others are shared."""
+        return Tables(self._loader, **{**self._frames, **frames})
 
 
 def load_tables(spark: SparkSession, tables_dir: str, enforce: bool = True,
                 names: Iterable[str] | None = None) -> Tables:
     """Typed scan of all twelve tables; dimensions broadcast behind a size check.
 
-    Scans are lazy: a job only reads the columns and tables it uses.
-    ``names`` limits schema enforcement to the listed tables (the rest are
-    still declared lazily with their schemas).
+    Scans are lazy: a job only reads the columns and tables it uses. The
+    tables in ``names`` (default all) are declared and checked now; any other
+    table is declared, with its schema checked, when a job first uses it.
     """
     wanted = set(names) if names is not None else set(schemas.TABLE_SCHEMAS)
-    frames = {
-        name: read_table(spark, tables_dir, name, enforce=enforce and name in wanted)
-        for name in schemas.TABLE_SCHEMAS
-    }
+    frames = {name: read_table(spark, tables_dir, name, enforce=enforce) for name in wanted}
     dims = {name: (table_path(tables_dir, name), frames[name])
             for name in schemas.DIMENSIONS if name in wanted}
     frames.update(_broadcast_small(spark, dims))
-    return Tables(**frames)
+
+    def later(name: str) -> DataFrame:
+        return read_table(spark, tables_dir, name, enforce=enforce)
+
+    return Tables(later, **frames)
 
 
 def table_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
