@@ -140,3 +140,29 @@ def breach_risk_scores(t: Tables, as_of: str | dt.datetime = tf.DEFAULT_AS_OF) -
         F.when(risk >= 0.66, "high").when(risk >= 0.33, "medium").otherwise("low").alias("risk_band"),
         tf.hours_between("target_due_at", tf.instant(as_of)).alias("hours_to_deadline"),
     )
+
+
+def sla_breach_forecast(t: Tables, as_of: str | dt.datetime = tf.DEFAULT_AS_OF,
+                        horizon_hours: int = 48) -> DataFrame:
+    """Per department owning the report's area: active reports due within the horizon, the
+    expected number of breaches among them (sum of learned risks), and those already overdue.
+
+    Departments with no scored report are absent.
+    """
+    scores = breach_risk_scores(t, as_of)
+    owners = (
+        t.reports.select("report_id", "area_id")
+        .join(t.service_areas.select("area_id", "dept_id"), "area_id")
+        .join(t.departments.select("dept_id", F.col("name").alias("dept")), "dept_id")
+    )
+    due_soon = (F.col("hours_to_deadline") > 0) & (F.col("hours_to_deadline") <= horizon_hours)
+    return (
+        scores.join(owners, "report_id")
+        .groupBy("dept_id", "dept")
+        .agg(
+            F.count_if(due_soon).alias("due_soon"),
+            F.coalesce(F.sum(F.when(due_soon, F.col("risk_score"))), F.lit(0.0))
+            .alias("expected_breaches"),
+            F.count_if(F.col("hours_to_deadline") <= 0).alias("overdue"),
+        )
+    )

@@ -369,3 +369,10 @@ def reopen_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
 def assignment_handoffs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per report: routing episodes, hand-offs and the mean gap between consecutive episodes."""
     return metrics.assignment_handoffs(tables(spark, tables_dir, "assignments"))
+
+
+def sla_breach_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per department: active reports due in the next 48 hours, expected breaches, and overdue ones."""
+    t = tables(spark, tables_dir, "reports", "sla_clocks", "status_updates", "categories",
+               "severities", "service_areas", "departments")
+    return learning.sla_breach_forecast(t, DEFAULT_AS_OF, horizon_hours=48)

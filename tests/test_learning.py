@@ -49,3 +49,16 @@ def test_breach_model_ranks_held_out_outcomes(spark, any_dir):
     model = learning.fit_breach_model(feats.where(~held))
     auc = BinaryClassificationEvaluator().evaluate(model.transform(feats.where(held)))
     assert auc > 0.7
+
+
+def test_breach_forecast_is_consistent(spark, small_dir):
+    t = jobs.tables(spark, small_dir, "reports", "sla_clocks", "status_updates", "categories",
+                    "severities", "service_areas", "departments")
+    rows = learning.sla_breach_forecast(t).collect()
+    scores = learning.breach_risk_scores(t)
+    assert rows
+    assert all(0.0 <= r["expected_breaches"] <= r["due_soon"] for r in rows)
+    overdue = scores.where(F.col("hours_to_deadline") <= 0).join(
+        t.reports.join(t.service_areas.select("area_id", "dept_id"), "area_id")
+        .join(t.departments.select("dept_id"), "dept_id").select("report_id"), "report_id").count()
+    assert sum(r["overdue"] for r in rows) == overdue

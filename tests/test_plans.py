@@ -27,7 +27,7 @@ JOBS = [
         "check_rows", "check_unique", "check_foreign_keys", "status_drift",
         "history_time_anomalies", "sla_deadline_audit", "verification_run",
         "suggest_duplicate_groups", "breach_risk_scores", "suggest_category_from_text",
-        "reopen_rate", "assignment_handoffs",
+        "reopen_rate", "assignment_handoffs", "sla_breach_forecast",
     )
 ] + [
     (import_jobs, n) for n in (
