@@ -1,4 +1,7 @@
-"""Boundary cases: time limits, label and status quirks, search escaping, feed mapping, ordering."""
+"""Boundary cases: time limits, label and status quirks, search escaping, feed mapping, ordering.
+
+All report, feed and change rows built here are made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -92,6 +92,7 @@ def test_feed_csv_bad_value_fails(spark):
     import pytest
 
     path = _run_dir() + "/bad.csv"
+    # A made-up record whose time is deliberately not a timestamp.
     with open(path, "w") as out:
         out.write("unique_key,created_date,closed_date,agency,agency_name,complaint_type,descriptor,"
                   "status,latitude,longitude,incident_address,borough,city\n")

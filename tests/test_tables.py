@@ -32,7 +32,7 @@ def test_wrong_type_fails(spark, small_dir):
     folder = _copy_tables(small_dir)
     path = os.path.join(folder, "categories.parquet")
     table = pq.read_table(path)
-    # default_sla_hours written as text instead of int.
+    # Deliberately corrupted copy for the test: default_sla_hours written as text instead of int.
     table = table.set_column(3, "default_sla_hours", table.column(3).cast(pa.string()))
     pq.write_table(table, path)
     with pytest.raises(SchemaMismatch):
@@ -44,6 +44,7 @@ def test_wrong_type_fails(spark, small_dir):
 def test_missing_column_fails(spark, small_dir):
     folder = _copy_tables(small_dir)
     path = os.path.join(folder, "upvotes.parquet")
+    # Deliberately corrupted copy for the test: a column is missing.
     pq.write_table(pq.read_table(path).drop(["created_at"]), path)
     with pytest.raises(SchemaMismatch):
         table_row_counts(spark, folder).collect()
