@@ -1,6 +1,6 @@
 """Learned suggestions with Spark ML: category from report text, and SLA breach risk.
 
-Training and scoring are distributed Spark ML pipelines (feature hashing,
+Training and scoring are distributed Spark ML stages (feature hashing,
 IDF, logistic regression fitted by tree-aggregated gradients); nothing is
 collected to the driver except the fitted coefficients.
 """
@@ -36,13 +36,13 @@ def text_tokens(df: DataFrame) -> DataFrame:
 
 def fit_category_model(train: DataFrame, max_iter: int = 10, reg: float = 0.01) -> PipelineModel:
     """Fit text -> category_id on rows with title, description and a known category_id."""
-    pipeline = Pipeline(stages=[
+    spec = Pipeline(stages=[
         StringIndexer(inputCol="category_id", outputCol="label", stringOrderType="alphabetAsc"),
         HashingTF(inputCol="tokens", outputCol="tf", numFeatures=TEXT_FEATURES),
         IDF(inputCol="tf", outputCol="features"),
         LogisticRegression(maxIter=max_iter, regParam=reg, family="multinomial"),
     ])
-    return pipeline.fit(text_tokens(train))
+    return spec.fit(text_tokens(train))
 
 
 def predict_category(model: PipelineModel, rows: DataFrame) -> DataFrame:
@@ -109,7 +109,7 @@ def breach_features(t: Tables) -> DataFrame:
 
 def fit_breach_model(train: DataFrame) -> PipelineModel:
     cats = ["category", "severity", "area"]
-    pipeline = Pipeline(stages=[
+    spec = Pipeline(stages=[
         StringIndexer(inputCols=cats, outputCols=[f"{c}_ix" for c in cats], handleInvalid="keep"),
         OneHotEncoder(inputCols=[f"{c}_ix" for c in cats], outputCols=[f"{c}_oh" for c in cats],
                       handleInvalid="keep"),
@@ -118,7 +118,7 @@ def fit_breach_model(train: DataFrame) -> PipelineModel:
                         outputCol="features"),
         LogisticRegression(maxIter=50, regParam=0.01, family="binomial"),
     ])
-    return pipeline.fit(train)
+    return spec.fit(train)
 
 
 def breach_risk_scores(t: Tables, as_of: str | dt.datetime = tf.DEFAULT_AS_OF) -> DataFrame:
