@@ -56,3 +56,11 @@ def test_scan_prunes_columns_and_pushes_time_filter(spark, small_dir):
     plan = _plan(jobs.daily_volume(spark, small_dir))
     assert "GreaterThanOrEqual(created_at" in plan
     assert "ReadSchema: struct<created_at:timestamp,category_id:bigint,severity_id:bigint,area_id:bigint>" in plan
+
+
+def test_dimension_joins_broadcast_and_aggregate_partially(spark, small_dir):
+    plan = _plan(jobs.hotspots(spark, small_dir))
+    assert plan.count("BroadcastHashJoin") >= 2
+    assert "partial_count" in plan
+    summary_plan = _plan(jobs.report_kpis(spark, small_dir))
+    assert "SortMergeJoin" not in summary_plan
