@@ -72,6 +72,8 @@ def analytics_panels(s: DataFrame, as_of=DEFAULT_AS_OF, days: int = 30) -> dict[
                               (F.lit(100.0) * F.col("n") / top).alias("pct_of_max"))
     daily = by_day.select("day", F.col("n").alias("report_count"),
                           (F.lit(100.0) * F.col("n") / top).alias("pct_of_max"))
+    # Summaries carry no department, so the department panel is the single
+    # 'Unassigned' row of dept_load_top, read off the overall aggregate.
     dept = overall.where(F.col("open") > 0).select(
         F.lit("Unassigned").alias("name"), F.col("open").alias("open_count"), "high_open",
         "score",
