@@ -41,7 +41,7 @@ class WordCache(dict):
     for a full stop or comma after letters.
     """
 
-    LIMIT, LONGEST = 500_000, 100
+    LIMIT, LONGEST = 300_000, 100
 
     def __init__(self, tokenizer, prefix: str = "", first: WordCache | None = None):
         super().__init__()

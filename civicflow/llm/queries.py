@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from civicflow.llm.line_templates import drop_recurring_lines
 from civicflow.llm.packing import pack
+from civicflow.llm.page_text import extract_text
 from civicflow.llm.repetition import repetition_profile
 
 
@@ -30,3 +32,14 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     pieces = pack(_read(spark, tables_dir, "documents"), tokenizer_path())
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
                          "sequence_id", "offset")
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return extract_text(_read(spark, tables_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def documents_without_boilerplate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without lines whose template recurs across documents."""
+    found = drop_recurring_lines(_read(spark, tables_dir, "documents"), count_col="n_dropped_lines")
+    return found.select("doc_id", "text", "n_dropped_lines")
