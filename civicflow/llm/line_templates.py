@@ -54,7 +54,7 @@ def templated(lines: DataFrame) -> DataFrame:
         .join(totals, "leaf").where((F.col("n") >= CONSTANT_SHARE * F.col("total")) & (F.col("n") > 1))
         .groupBy("leaf").agg(F.collect_set("token").alias("constants"))  # 1 / CONSTANT_SHARE for each position at most
     )
-    found = placed.join(constants, "leaf").withColumn("fixed", F.array_intersect("placed", "constants"))
+    found = placed.join(written(constants, "line_constants"), "leaf").withColumn("fixed", F.array_intersect("placed", "constants"))
     return found.select("key", "pos", "context", F.xxhash64("leaf", "fixed").alias("template"),
                         (F.size("fixed") / F.size("tokens")).alias("constant"))
 

@@ -189,7 +189,7 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
         _subtrees, "host string, key binary, digest long, parent long"), "page_subtrees")
     template = (subtrees.select("host", "digest", "parent").distinct().groupBy("host", "digest")
                 .agg(F.count(F.lit(1)).alias("parents")).where(F.col("parents") >= MIN_PARENTS).select("host", "digest"))
-    found = (subtrees.join(template, ["host", "digest"]).groupBy("host", "key")
+    found = (subtrees.join(written(template, "site_templates"), ["host", "digest"]).groupBy("host", "key")
              .agg(F.collect_set("digest").alias("template")))
     text = _extract(F.coalesce("html", F.lit("")), "template")
     return rows.join(found, ["host", "key"], "left").select(

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicflow.llm.line_templates import drop_recurring_lines
+from civicflow.llm.near_copies import near_copy_groups
 from civicflow.llm.packing import pack
 from civicflow.llm.page_text import extract_text
 from civicflow.llm.repetition import repetition_profile
@@ -43,3 +44,8 @@ def documents_without_boilerplate(spark: SparkSession, tables_dir: str) -> DataF
     """Every document without lines whose template recurs across documents."""
     found = drop_recurring_lines(_read(spark, tables_dir, "documents"), count_col="n_dropped_lines")
     return found.select("doc_id", "text", "n_dropped_lines")
+
+
+def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near copies of every document, and which document of it to keep."""
+    return near_copy_groups(_read(spark, tables_dir, "documents"))
