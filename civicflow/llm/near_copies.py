@@ -2,8 +2,8 @@
 
 Each text is a set of word shingles with a signature of ``COORDINATES`` minimum
 hashes. Texts are posted under their coordinate-value pairs, rarest pair first:
-two texts that agree in ``MIN_MATCHES`` coordinates must then share one of the
-first ``POSTED`` pairs, so the frequent pairs are skipped. Candidates with
+two texts that agree in ``MIN_MATCHES`` coordinates must then share
+``MIN_COLLISIONS`` of the first ``POSTED`` pairs, so the frequent pairs are skipped. Candidates with
 enough matching coordinates are confirmed on their full sets.
 
 Only the groups are wanted, never all pairs within one. So the first links go
@@ -28,9 +28,13 @@ from civicflow.operators.duplicates import connected_components
 SHINGLE_WORDS, MIN_PERCENT = 5, 75
 #: A pair at 75 % agrees in 48 of 64 coordinates on average, and in under 32 once in 200,000 times.
 COORDINATES, MIN_MATCHES = 64, 32
-POSTED = COORDINATES - MIN_MATCHES + 1
+MIN_COLLISIONS = 8
+POSTED = COORDINATES - MIN_MATCHES + MIN_COLLISIONS
+#: Sets that are compared at a time with those that could join their group.
+BLOCK = 500
 #: Size of the table that estimates how frequent a coordinate-value pair is. It only orders the pairs.
-SKETCH = 1 << 18
+SKETCH_BITS = 20
+SKETCH = 1 << SKETCH_BITS
 
 _random = np.random.default_rng(20240229)
 _FACTORS = _random.integers(0, 1 << 63, COORDINATES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -60,7 +64,7 @@ def _pairs(signatures: np.ndarray) -> np.ndarray:
 
 
 def _slots(pairs: np.ndarray) -> np.ndarray:
-    return (pairs * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - 18)
+    return (pairs * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - SKETCH_BITS)
 
 
 def _signatures(batch: pa.RecordBatch, column: int) -> np.ndarray:
@@ -146,18 +150,21 @@ def linked_sets(prints: DataFrame, texts: DataFrame) -> DataFrame:
     repeated = written(posted.groupBy("pair").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("pair"), "near_copy_pairs")
     hits = written(posted.join(repeated, "pair"), "near_copy_hits")
 
-    reach = hits.groupBy("set").agg(F.count(F.lit(1)).alias("reach"))
+    reach = written(hits.groupBy("set").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= MIN_COLLISIONS).select("set"),
+                    "near_copy_suspects")
     rows = prints.join(reach, "set").groupBy("set").agg(F.min("row").alias("row")).select("row").distinct()
-    members = written(texts.join(rows, "row").select("text").mapInArrow(
-        _members, "set binary, shingles array<long>, signature array<long>").dropDuplicates(["set"]), "near_copy_sets")
+    members = written(texts.join(rows, "row").dropDuplicates(["row"]).select("text").mapInArrow(
+        _members, "set binary, shingles array<long>, signature array<long>"), "near_copy_sets")
     alone = (members.select("set", F.explode("shingles").alias("x")).groupBy("x")
              .agg(F.count(F.lit(1)).alias("n"), F.min("set").alias("set")).where("n = 1")
              .groupBy("set").agg(F.count(F.lit(1)).alias("alone")))
-    known = (members.select("set", F.size("shingles").alias("size")).join(alone, "set", "left").join(reach, "set")
-             .select("set", "size", "reach", (F.col("size") - F.coalesce("alone", F.lit(0))).alias("shared")))
+    known = (members.select("set", F.size("shingles").alias("size")).join(alone, "set", "left")
+             .select("set", "size", (F.col("size") - F.coalesce("alone", F.lit(0))).alias("shared")))
+    known = known.where(100 * F.col("shared") >= MIN_PERCENT * F.col("size"))  # others can't be similar enough to any set
     hits = written(hits.join(written(known, "near_copy_sizes"), "set"), "near_copy_candidates")
 
-    best = hits.groupBy("pair").agg(F.max(F.struct("reach", "set", "size", "shared")).alias("b"))
+    best = hits.groupBy("pair").agg(F.max(F.struct(
+        (F.col("shared") / F.col("size")).alias("share"), "set", "size", "shared")).alias("b"))
     first = (hits.alias("a").join(best, "pair").where((F.col("a.set") != F.col("b.set")) & _could_link("a", "b"))
              .groupBy(F.col("a.set").alias("src"), F.col("b.set").alias("dst")).agg(F.count(F.lit(1)).alias("n"))
              .groupBy("src").agg(F.max(F.struct("n", "dst")).alias("m")).select("src", F.col("m.dst").alias("dst")))
@@ -167,13 +174,50 @@ def linked_sets(prints: DataFrame, texts: DataFrame) -> DataFrame:
     now = written(hits.join(labels, "set", "left").withColumn("label", F.coalesce("label", "set")), "near_copy_labels")
     main = (now.groupBy("pair", "label").agg(F.count(F.lit(1)).alias("n")).groupBy("pair")
             .agg(F.max(F.struct("n", "label")).alias("m"), F.count(F.lit(1)).alias("labels")).where("labels > 1")
-            .select("pair", F.col("m.label").alias("main")))
-    minor = now.join(written(main, "near_copy_main_labels"), "pair").where("label != main")
-    rest = (minor.alias("a").join(now.alias("b"), F.col("a.pair") == F.col("b.pair"))
-            .where((F.col("a.label") != F.col("b.label")) & _could_link("a", "b"))
-            .select(F.least("a.set", "b.set").alias("src"), F.greatest("a.set", "b.set").alias("dst")).distinct())
-    more = written(confirmed(written(rest, "near_copy_rest"), members), "near_copy_more_links")
-    return _labels(links.union(more))
+            .select("pair", F.col("m.label").alias("home")))
+    homes = written(now.join(written(main, "near_copy_homes"), "pair").groupBy("home", "set", "label")
+                    .agg(F.count(F.lit(1)).alias("n")).drop("n"), "near_copy_rest")
+    return _labels(links.union(written(across(homes, members), "near_copy_more_links")))
+
+
+def across(homes: DataFrame, members: DataFrame) -> DataFrame:
+    """Links (src, dst) between sets of different labels that share a ``home``.
+
+    The sets outside the label that a home is named for are compared with all
+    sets of the home, block by block, so a large home spreads over many tasks
+    and only links leave them.
+    """
+    blocks = written(homes.groupBy("home").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"),
+                                               F.max(F.col("label") != F.col("home")).alias("mixed"))
+                     .where("mixed").select("home", "blocks"), "near_copy_blocks")
+    placed = homes.join(blocks, "home")
+    sets = members.select("set", "shingles")
+    all_rows = placed.withColumn("block", F.pmod(F.xxhash64("set"), "blocks")).drop("blocks").join(sets, "set")
+    outside = (placed.where("label != home").withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+               .drop("blocks").join(sets, "set"))
+    outside = outside.select(*[F.col(c).alias(f"outside_{c}") for c in ("home", "block", "set", "label", "shingles")])
+    return (outside.groupBy("outside_home", "outside_block").cogroup(all_rows.groupBy("home", "block"))
+            .applyInArrow(_compare, "src binary, dst binary"))
+
+
+def _compare(outside: pa.Table, rows: pa.Table) -> pa.Table:
+    """Every link between a set of ``outside`` and one of ``rows`` with another label."""
+    shingle_lists = rows["shingles"].combine_chunks()
+    values, sizes = shingle_lists.flatten().to_numpy(), shingle_lists.value_lengths().to_numpy()
+    order = np.argsort(values, kind="stable")
+    values, owners = values[order], np.repeat(np.arange(len(sizes)), sizes)[order]
+    keys, labels = rows["set"].to_pylist(), rows["label"].to_pylist()
+    links = []
+    for key, label, own in zip(outside["outside_set"].to_pylist(), outside["outside_label"].to_pylist(), outside["outside_shingles"]):
+        own = own.values.to_numpy()
+        start, end = np.searchsorted(values, own, "left"), np.searchsorted(values, own, "right")
+        lengths = end - start
+        at = np.repeat(start - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
+        common = np.bincount(owners[at], minlength=len(sizes))
+        for i in np.flatnonzero(100 * common >= MIN_PERCENT * (sizes + len(own) - common)):
+            if labels[i] != label:
+                links.append((key, keys[i]))
+    return pa.table({"src": pa.array([a for a, _ in links], pa.binary()), "dst": pa.array([b for _, b in links], pa.binary())})
 
 
 def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
