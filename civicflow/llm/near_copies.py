@@ -220,6 +220,18 @@ def _compare(outside: pa.Table, rows: pa.Table) -> pa.Table:
     return pa.table({"src": pa.array([a for a, _ in links], pa.binary()), "dst": pa.array([b for _, b in links], pa.binary())})
 
 
+def _grouped(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """(id, digest, size, label) of every row of ``docs``; rows of one group share a label, blank texts have none."""
+    id_type = docs.schema[id_col].dataType.simpleString()
+    row = F.struct(docs[id_col].alias("id"), F.xxhash64(docs[id_col], docs[text_col]).alias("digest"))
+    texts = docs.select(row.alias("row"), docs[text_col].alias("text"))
+    prints = written(texts.mapInArrow(
+        _prints, f"row struct<id:{id_type},digest:long>, set binary, size long, signature binary"), "near_copy_prints")
+    labels = linked_sets(prints.withColumn("row", F.col("row.digest")), texts.select(F.col("row.digest").alias("row"), "text"))
+    return prints.select("row.*", "set", "size").join(written(labels, "near_copy_groups"), "set", "left").select(
+        "id", "digest", "size", F.coalesce("label", "set").alias("label"))
+
+
 def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, n_shingles, component_id, kept) of every row of ``docs``.
 
@@ -228,18 +240,24 @@ def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     their own. Rows that repeat an id with the same text get equal results; a
     row without an id isn't kept if its group has a row with one.
     """
-    id_type = docs.schema[id_col].dataType.simpleString()
-    row = F.struct(docs[id_col].alias("id"), F.xxhash64(docs[id_col], docs[text_col]).alias("digest"))
-    texts = docs.select(row.alias("row"), docs[text_col].alias("text"))
-    prints = written(texts.mapInArrow(
-        _prints, f"row struct<id:{id_type},digest:long>, set binary, size long, signature binary"), "near_copy_prints")
-    texts = texts.select(F.xxhash64("row").alias("row"), "text")
-    labels = linked_sets(prints.withColumn("row", F.xxhash64("row")), texts)
-    rows = prints.select("row.id", "set", "size").join(written(labels, "near_copy_groups"), "set", "left").withColumn(
-        "label", F.coalesce("label", "set"))
+    rows = _grouped(docs, id_col, text_col)
     first = written(rows.where("label is not null").groupBy("label").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n"))
                     .where("n > 1").select("label", "first"), "near_copy_first_ids")
     component = F.coalesce("first", "id")
     return rows.join(first, "label", "left").select(
         F.col("id").alias(id_col), F.col("size").alias("n_shingles"), component.alias("component_id"),
         F.coalesce(F.col("id") == component, component.isNull()).alias("kept"))
+
+
+def one_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` with the row of the smallest id from each group of near copies, and one of rows that are equal.
+
+    Null and blank texts stay. Columns are unchanged.
+    """
+    rows = written(_grouped(docs, id_col, text_col), "near_copy_rows")
+    first = (rows.where("label is not null").groupBy("label")
+             .agg(F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "digest")).alias("first")).select("first.digest"))
+    kept = first.union(rows.where("label is null").select("digest")).distinct()
+    digest = F.xxhash64(docs[id_col], docs[text_col])
+    return (docs.select(F.struct("*").alias("row"), digest.alias("digest")).join(written(kept, "near_copy_kept"), "digest")
+            .dropDuplicates(["digest"]).select("row.*"))

@@ -7,14 +7,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from civicflow.llm.leaks import benchmark_leaks
 from civicflow.llm.line_templates import drop_recurring_lines
 from civicflow.llm.near_copies import near_copy_groups
 from civicflow.llm.packing import pack
 from civicflow.llm.page_text import extract_text
+from civicflow.llm.quality import with_quality
 from civicflow.llm.repetition import repetition_profile
 
 
-def _read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """One of the given Parquet tables."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
@@ -25,27 +28,38 @@ def tokenizer_path(name: str = "byte_bpe_50k.json") -> str:
 
 def repetition_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Repetition measures and verdict of every document."""
-    return repetition_profile(_read(spark, tables_dir, "documents"))
+    return repetition_profile(read_table(spark, tables_dir, "documents"))
 
 
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where each piece of every document lies in sequences of 1,024 tokens."""
-    pieces = pack(_read(spark, tables_dir, "documents"), tokenizer_path())
+    pieces = pack(read_table(spark, tables_dir, "documents"), tokenizer_path())
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
                          "sequence_id", "offset")
 
 
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every web page."""
-    return extract_text(_read(spark, tables_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+    return extract_text(read_table(spark, tables_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def documents_without_boilerplate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without lines whose template recurs across documents."""
-    found = drop_recurring_lines(_read(spark, tables_dir, "documents"), count_col="n_dropped_lines")
+    found = drop_recurring_lines(read_table(spark, tables_dir, "documents"), count_col="n_dropped_lines")
     return found.select("doc_id", "text", "n_dropped_lines")
 
 
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of near copies of every document, and which document of it to keep."""
-    return near_copy_groups(_read(spark, tables_dir, "documents"))
+    return near_copy_groups(read_table(spark, tables_dir, "documents"))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The probability that each document is good, and whether it is kept for training."""
+    scored = with_quality(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
+    return scored.select("doc_id", "quality_score", (F.col("quality_score") >= 0.5).alias("kept"))
+
+
+def leaked_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where documents hold benchmark items, within a fifth of an item's words edited."""
+    return benchmark_leaks(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
