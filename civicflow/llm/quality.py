@@ -18,20 +18,22 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType
 
 #: Most documents (on average) that are taken for training with and without a label, at any corpus size.
-LABELLED, POOL = 16_000, 4_000
+LABELLED, POOL = 12_000, 3_000
 ROUNDS, SURE, TAUGHT = 3, 0.97, 400
-FEATURES = 1 << 17
+#: A feature counts if so many documents of the sample have it.
+MIN_DOCUMENTS = 3
 
 _WORD = re.compile(r"[^\W\d_]+")
 
 
 def _slot(name: str) -> int:
-    return zlib.crc32(name.encode("utf-8", "surrogatepass")) % FEATURES
+    return zlib.crc32(name.encode("utf-8", "surrogatepass")) - (1 << 31)
 
 
 def _tenths(part: int, whole: int) -> int:
@@ -57,11 +59,14 @@ def page_features(lang: str | None, source: str | None, n_chars: int | None) ->
 class View:
     """Logistic regression over present features, trained by full-batch Adam."""
 
-    def __init__(self, rows: list[np.ndarray]):
-        self.at = np.concatenate([*rows, np.zeros(0, np.int32)]).astype(np.int64)
-        self.owner = np.repeat(np.arange(len(rows)), [len(r) for r in rows]).astype(np.int64)
-        self.count = len(rows)
-        self.weights, self.bias = np.zeros(FEATURES), 0.0
+    def __init__(self, rows: pa.ListArray):
+        flat, sizes = rows.flatten().to_numpy(), rows.value_lengths().to_numpy()
+        self.slots, at, seen = np.unique(flat, return_inverse=True, return_counts=True)
+        common = seen >= MIN_DOCUMENTS
+        used = common[at]
+        self.slots, self.at = self.slots[common], (np.cumsum(common) - 1)[at[used]]
+        self.owner, self.count = np.repeat(np.arange(len(sizes)), sizes)[used], len(sizes)
+        self.weights, self.bias = np.zeros(len(self.slots)), 0.0
 
     def margins(self) -> np.ndarray:
         return np.bincount(self.owner, self.weights[self.at], self.count) + self.bias
@@ -70,11 +75,12 @@ class View:
         """Learn ``target`` on the rows that ``chosen`` marks."""
         used = chosen[self.owner]
         at, owner, total = self.at[used], self.owner[used], max(1, chosen.sum())
-        mean, square = np.zeros(FEATURES + 1), np.zeros(FEATURES + 1)
+        size = len(self.slots)
+        mean, square = np.zeros(size + 1), np.zeros(size + 1)
         for step in range(1, steps + 1):
             z = np.bincount(owner, self.weights[at], self.count) + self.bias
             error = np.where(chosen, _sigmoid(z) - target, 0) / total
-            slope = np.append(np.bincount(at, error[owner], FEATURES) + decay * self.weights, error.sum())
+            slope = np.append(np.bincount(at, error[owner], size) + decay * self.weights, error.sum())
             mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
             move = 0.1 * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-6)
             self.weights -= move[:-1]
@@ -97,14 +103,29 @@ def calibrate(margins: np.ndarray, target: np.ndarray) -> tuple[float, float]:
     return max(0.0, float(a)), float(b)
 
 
+@dataclass
+class Evidence:
+    """One view's calibrated weights; features it hasn't learned weigh nothing."""
+
+    slots: np.ndarray
+    weights: np.ndarray
+    bias: float
+
+    @classmethod
+    def of(cls, view: View, a: float, b: float) -> Evidence:
+        return cls(np.append(view.slots, 1 << 40), np.append(a * view.weights, 0.0), a * view.bias + b)
+
+    def margin(self, found: list[int]) -> float:
+        at = np.searchsorted(self.slots, found)
+        return float(self.weights[at][self.slots[at] == found].sum()) + self.bias
+
+
 @dataclass
 class QualityModel:
-    """Both views' weights with calibration folded in; ``prior`` is the log odds of a good document."""
+    """Both views; ``prior`` is the log odds of a good document, which either has counted."""
 
-    content: np.ndarray
-    page: np.ndarray
-    content_bias: float
-    page_bias: float
+    content: Evidence
+    page: Evidence
     prior: float
 
     def score(self, text: Column, lang: Column, source: Column, n_chars: Column) -> Column:
@@ -112,14 +133,14 @@ class QualityModel:
         model = self
 
         def scored(texts: pd.Series, langs: pd.Series, sources: pd.Series, sizes: pd.Series) -> pd.Series:
-            out = [model.content[content_features(t)].sum() + model.page[page_features(x, s, n)].sum()
+            out = [model.content.margin(content_features(t)) + model.page.margin(page_features(x, s, n)) - model.prior
                    for t, x, s, n in zip(texts, langs, sources, sizes)]
-            return pd.Series(_sigmoid(np.array(out, float) + model.content_bias + model.page_bias - model.prior))
+            return pd.Series(_sigmoid(np.array(out, float)))
 
         return F.pandas_udf(scored, DoubleType())(text, lang, source, n_chars)
 
 
-def co_train(content: list[np.ndarray], page: list[np.ndarray], good: np.ndarray) -> QualityModel:
+def co_train(content: pa.ListArray, page: pa.ListArray, good: np.ndarray) -> QualityModel:
     """Train both views; ``good`` is 1, 0, or nan for a document of the unlabelled pool."""
     known = ~np.isnan(good)
     held = known & (np.arange(len(good)) % 5 == 0)
@@ -140,8 +161,7 @@ def co_train(content: list[np.ndarray], page: list[np.ndarray], good: np.ndarray
                 targets[other][taught], chosen[other][taught] = label, True
     share = np.clip(good[held].mean() if held.any() else 0.5, 0.01, 0.99)
     (a, b), (c, d) = (calibrate(v.margins()[held], good[held]) for v in views)
-    return QualityModel(a * views[0].weights, c * views[1].weights, a * views[0].bias + b, c * views[1].bias + d,
-                        float(np.log(share / (1 - share))))
+    return QualityModel(Evidence.of(views[0], a, b), Evidence.of(views[1], c, d), float(np.log(share / (1 - share))))
 
 
 def train_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
@@ -163,8 +183,9 @@ def train_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
     words = F.pandas_udf(lambda t: t.map(content_features), slots)
     facts = F.pandas_udf(lambda x, s, n: pd.Series([page_features(*v) for v in zip(x, s, n)]), slots)
     sample = (labelled.unionByName(pool).select("draw", "good", words("text").alias("content"),
-                                                facts("lang", "source", "n_chars").alias("page")).toPandas().sort_values("draw"))
-    return co_train(list(sample["content"]), list(sample["page"]), sample["good"].to_numpy(float))
+                                                facts("lang", "source", "n_chars").alias("page")).toArrow().sort_by("draw"))
+    return co_train(sample["content"].combine_chunks(), sample["page"].combine_chunks(),
+                    sample["good"].to_numpy().astype(float))
 
 
 def with_quality(docs: DataFrame, labels: DataFrame, name: str = "quality_score") -> DataFrame:

@@ -13,6 +13,7 @@ from civicflow.llm.near_copies import near_copy_groups
 from civicflow.llm.packing import pack
 from civicflow.llm.page_text import extract_text
 from civicflow.llm.quality import with_quality
+from civicflow.llm.repeats import drop_repeats
 from civicflow.llm.repetition import repetition_profile
 
 
@@ -63,3 +64,9 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def leaked_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where documents hold benchmark items, within a fifth of an item's words edited."""
     return benchmark_leaks(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without 400-byte strings that occur more than once."""
+    return drop_repeats(read_table(spark, tables_dir, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
