@@ -92,7 +92,7 @@ def cell_edges(points: DataFrame, coord_tol: int = COORD_TOLERANCE_MICRODEG,
     return pts.select("report_id", "rep"), edges
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(node, label): the smallest node id of each node's component.
 
     Each round: every node takes the smallest label among itself and its
@@ -107,7 +107,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
     if both.isEmpty():
         return nodes.select("node", F.col("node").alias("label"))
     labels = nodes.select(F.col("node"), F.col("node").alias("label")).checkpoint(eager=True)
-    for _ in range(max_rounds):
+    while True:  # labels only ever fall, so this ends
         incoming = both.join(labels.withColumnRenamed("node", "src"), "src") \
             .groupBy(F.col("dst").alias("node")).agg(F.min("label").alias("cand"))
         step = labels.join(incoming, "node", "left").select(
@@ -120,7 +120,6 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
         labels = jumped
         if changed == 0:
             return labels
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
 
 
 def suggest_duplicate_groups(reports: DataFrame, coord_tol: int = COORD_TOLERANCE_MICRODEG,

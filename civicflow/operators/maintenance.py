@@ -297,43 +297,3 @@ def build_notifications(subscriptions: DataFrame, reports: DataFrame,
         payload.alias("payload"), F.lit(None).cast("timestamp").alias("sent_at"),
         F.lit("PENDING").alias("status"),
     )
-
-
-def open_work_orders(reports: DataFrame, routing: DataFrame, opened_at: Column,
-                     cost_estimate: Column, cost_actual: Column,
-                     close_after_hours: int = 24) -> DataFrame:
-    """One work order per selected report for its routed department.
-
-    ``routing`` maps area_id to dept_id. Closing time and actual cost are set
-    only for RESOLVED or CLOSED reports. Costs are cast to decimal(12,2).
-    """
-    done = st.is_done("current_status")
-    return reports.join(routing.select("area_id", "dept_id"), "area_id").select(
-        "report_id", "dept_id", opened_at.alias("opened_at"),
-        F.when(done, tf.add_hours(opened_at, close_after_hours)).alias("closed_at"),
-        cost_estimate.cast(schemas.MONEY).alias("cost_estimate"),
-        F.when(done, cost_actual).cast(schemas.MONEY).alias("cost_actual"),
-    )
-
-
-# Default part per department, chosen by dept_id modulo 4: (sku, unit cost).
-DEFAULT_PARTS = (("ASPH-COLD", "12.50"), ("BLST-120V", "65.00"), ("CLAMP-8IN", "180.00"),
-                 ("BAG-TRSH-55", "1.25"))
-
-
-def attach_default_parts(work_orders: DataFrame, as_of: AsOf = tf.DEFAULT_AS_OF,
-                         days: int = 3) -> DataFrame:
-    """The department's default part for orders opened less than ``days`` before as_of.
-
-    Quantity is 1 + wo_id mod 3; the description names the order.
-    """
-    since = tf.add_micros(tf.instant(as_of), -days * tf.MICROS_PER_DAY)
-    slot = F.pmod(F.col("dept_id"), F.lit(len(DEFAULT_PARTS)))
-    sku = F.element_at(F.array(*[F.lit(s) for s, _ in DEFAULT_PARTS]), (slot + 1).cast("int"))
-    cost = F.element_at(F.array(*[F.lit(c) for _, c in DEFAULT_PARTS]), (slot + 1).cast("int"))
-    return work_orders.where(F.col("opened_at") > since).select(
-        "wo_id", sku.alias("sku"),
-        F.concat(F.lit("Auto part for WO "), F.col("wo_id").cast("string")).alias("description"),
-        (F.pmod(F.col("wo_id"), F.lit(3)) + 1).cast("int").alias("qty"),
-        cost.cast(schemas.MONEY).alias("unit_cost"),
-    )

@@ -78,7 +78,7 @@ def avg_resolution_days(t: Tables) -> DataFrame:
     spans = accepted.join(resolved, "report_id").select(
         tf.micros_between("resolved_at", "accepted_at").alias("m")
     )
-    mean_days = F.try_divide(F.sum("m"), F.count(F.lit(1))) / F.lit(float(tf.MICROS_PER_DAY))
+    mean_days = F.try_divide(F.sum(F.col("m").cast("decimal(38,0)")).cast("double"), F.count(F.lit(1))) / F.lit(float(tf.MICROS_PER_DAY))
     return spans.groupBy().agg(
         F.coalesce(tf.round_half_up(mean_days, 2), F.lit(0.0)).cast("double")
         .alias("avg_resolution_days")
@@ -114,7 +114,7 @@ def resolution_hours_by_category(t: Tables) -> DataFrame:
         .groupBy("category_name")
         .agg(
             F.count(F.lit(1)).alias("resolved"),
-            (F.try_divide(F.sum("span_micros"), F.count(F.lit(1)))
+            (F.try_divide(F.sum(F.col("span_micros").cast("decimal(38,0)")).cast("double"), F.count(F.lit(1)))
              / F.lit(float(tf.MICROS_PER_HOUR)))
             .alias("mean_hours"),
             F.count_if(F.col("span_micros") <= F.lit(48 * tf.MICROS_PER_HOUR)).alias("within_48h"),
@@ -224,7 +224,7 @@ def first_response_time(t: Tables) -> DataFrame:
     )
     return spans.groupBy().agg(
         F.count(F.lit(1)).alias("reports_counted"),
-        (F.try_divide(F.sum("m"), F.count(F.lit(1))) / F.lit(float(tf.MICROS_PER_MINUTE)))
+        (F.try_divide(F.sum(F.col("m").cast("decimal(38,0)")).cast("double"), F.count(F.lit(1))) / F.lit(float(tf.MICROS_PER_MINUTE)))
         .alias("avg_first_response_minutes"),
     )
 

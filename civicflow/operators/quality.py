@@ -57,7 +57,7 @@ def _email_bad(c: Column) -> Column:
 def _is_json_object(c: Column) -> Column:
     """Strictly parsed JSON whose top-level value is an object (no trailing text after it)."""
     kind = F.schema_of_variant(F.try_parse_json(c))
-    return F.coalesce(kind.startswith("OBJECT") & F.rtrim(c).endswith("}"), F.lit(False))
+    return F.coalesce(kind.startswith("OBJECT") & F.rtrim(c, F.lit(" \t\r\n")).endswith("}"), F.lit(False))
 
 
 def _violations(df: DataFrame, table: str, rules: list[tuple[str, Column]]) -> DataFrame:

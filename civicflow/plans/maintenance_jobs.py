@@ -88,37 +88,3 @@ def build_notifications(spark: SparkSession, tables_dir: str) -> DataFrame:
                                ["report_id", "recipient_user_id"])
     written = write_rows(numbered.select(*schemas.NOTIFICATIONS.fieldNames()), run, "notifications")
     return written.select("report_id", "recipient_user_id", "channel", "payload", "sent_at", "status")
-
-
-def _seed_work_orders(t: Tables) -> DataFrame:
-    """Work orders for every report with a known area, routed to the area's department.
-
-    Opened two hours after the report; estimate 50 + report_id mod 500 and,
-    for finished reports, actual cost 45 + report_id mod 480.
-    """
-    reports = t.reports.where(F.col("created_at").isNotNull())
-    rid = F.col("report_id")
-    return mt.open_work_orders(
-        reports, t.service_areas,
-        opened_at=tf.add_hours("created_at", 2),
-        cost_estimate=F.lit(50) + F.pmod(rid, F.lit(500)),
-        cost_actual=F.lit(45) + F.pmod(rid, F.lit(480)),
-    )
-
-
-def open_work_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One work order per report routed by its area; the orders are written with ids."""
-    t = tables(spark, tables_dir, "reports", "service_areas")
-    orders = _seed_work_orders(t)
-    numbered = keys.assign_ids(orders, _no_rows(orders, "wo_id"), "wo_id", ["report_id"])
-    return write_rows(numbered.select(*schemas.WORK_ORDERS.fieldNames()),
-                      new_run_dir(spark, "open_work_orders"), "work_orders")
-
-
-def attach_default_parts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Default parts for the work orders opened in the three days before as_of."""
-    orders = open_work_orders(spark, tables_dir)
-    parts = mt.attach_default_parts(orders, DEFAULT_AS_OF, days=3)
-    numbered = keys.assign_ids(parts, _no_rows(parts, "part_id"), "part_id", ["wo_id"])
-    return write_rows(numbered.select(*schemas.WORK_PARTS.fieldNames()),
-                      new_run_dir(spark, "attach_default_parts"), "work_parts")

@@ -123,25 +123,6 @@ NOTIFICATIONS = _schema(
     ("status", _STR),
 )
 
-WORK_ORDERS = _schema(
-    ("wo_id", _LONG),
-    ("report_id", _LONG),
-    ("dept_id", _LONG),
-    ("opened_at", _TS),
-    ("closed_at", _TS),
-    ("cost_estimate", MONEY),
-    ("cost_actual", MONEY),
-)
-
-WORK_PARTS = _schema(
-    ("part_id", _LONG),
-    ("wo_id", _LONG),
-    ("sku", _STR),
-    ("description", _STR),
-    ("qty", _INT),
-    ("unit_cost", MONEY),
-)
-
 # The twelve tables that have files, in load order: dimensions first.
 TABLE_SCHEMAS: dict[str, T.StructType] = {
     "departments": DEPARTMENTS,

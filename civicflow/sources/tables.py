@@ -17,19 +17,6 @@ from pyspark.sql import types as T
 
 from civicflow.sources import schemas
 
-# Largest dimension we are willing to copy to every executor.
-BROADCAST_ROW_LIMIT = 200_000
-
-# Schema checks and dimension row counts already done, per (application, path).
-# Input table files are immutable while a session reads them, so each file is
-# checked and counted once per session rather than once per job.
-_CHECKED: set[tuple[str, str]] = set()
-_ROW_COUNTS: dict[tuple[str, str], int] = {}
-
-
-def _session_key(spark: SparkSession, path: str) -> tuple[str, str]:
-    return (spark.sparkContext.applicationId, path)
-
 
 class SchemaMismatch(ValueError):
     """A table file does not carry its declared columns and types."""
@@ -73,39 +60,15 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, enforce: bool =
     """
     declared = schemas.TABLE_SCHEMAS[name]
     path = table_path(tables_dir, name)
-    key = _session_key(spark, path)
-    if enforce and key not in _CHECKED:
+    if enforce:
         found = spark.read.parquet(path).schema
         if name == "reports" and REPORT_PARTITION in found.fieldNames():
             found = T.StructType([f for f in found.fields if f.name != REPORT_PARTITION])
         check_schema(name, found, declared)
-        _CHECKED.add(key)
     df = spark.read.schema(declared).parquet(path)
     return df.select(*declared.fieldNames())
 
 
-def _broadcast_small(spark: SparkSession, frames: dict[str, tuple[str, DataFrame]],
-                     limit: int = BROADCAST_ROW_LIMIT) -> dict[str, DataFrame]:
-    """Hint the frames whose row counts are within ``limit``.
-
-    ``frames`` maps a name to (path, frame). Counts not yet known for this
-    session are taken in one job (a union of one-row counts).
-    """
-    todo = {name: df for name, (path, df) in frames.items()
-            if _session_key(spark, path) not in _ROW_COUNTS}
-    if todo:
-        counts = None
-        for name, df in todo.items():
-            part = df.groupBy().agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("t"), "n")
-            counts = part if counts is None else counts.unionByName(part)
-        for row in counts.collect():
-            _ROW_COUNTS[_session_key(spark, frames[row["t"]][0])] = row["n"]
-    out = {}
-    for name, (path, df) in frames.items():
-        out[name] = F.broadcast(df) if _ROW_COUNTS[_session_key(spark, path)] <= limit else df
-    return out
-
-
 class Tables:
     """The bundle of service-request tables one job works on.
 
@@ -140,7 +103,7 @@ class Tables:
 
 def load_tables(spark: SparkSession, tables_dir: str, enforce: bool = True,
                 names: Iterable[str] | None = None) -> Tables:
-    """Typed scan of all twelve tables; dimensions broadcast behind a size check.
+    """Typed scan of all twelve tables; the planner broadcasts those that are small.
 
     Scans are lazy: a job only reads the columns and tables it uses. The
     tables in ``names`` (default all) are declared and checked now; any other
@@ -148,9 +111,6 @@ def load_tables(spark: SparkSession, tables_dir: str, enforce: bool = True,
     """
     wanted = set(names) if names is not None else set(schemas.TABLE_SCHEMAS)
     frames = {name: read_table(spark, tables_dir, name, enforce=enforce) for name in wanted}
-    dims = {name: (table_path(tables_dir, name), frames[name])
-            for name in schemas.DIMENSIONS if name in wanted}
-    frames.update(_broadcast_small(spark, dims))
 
     def later(name: str) -> DataFrame:
         return read_table(spark, tables_dir, name, enforce=enforce)

@@ -12,24 +12,6 @@ from civicflow.plans import jobs, maintenance_jobs
 from civicflow.sources import schemas
 
 
-def test_work_orders_and_parts(spark, any_dir):
-    t = jobs.tables(spark, any_dir, "reports", "service_areas")
-    orders = maintenance_jobs.open_work_orders(spark, any_dir)
-    known = t.reports.where(F.col("created_at").isNotNull()).join(
-        t.service_areas.select("area_id"), "area_id", "left_semi")
-    assert orders.count() == known.count()
-    assert orders.select("wo_id").distinct().count() == orders.count()
-    statuses = orders.join(t.reports.select("report_id", "current_status"), "report_id")
-    done = F.col("current_status").isin("RESOLVED", "CLOSED")
-    assert statuses.where(done & F.col("closed_at").isNull()).count() == 0
-    assert statuses.where(~done & F.col("cost_actual").isNotNull()).count() == 0
-    parts = mt.attach_default_parts(orders, DEFAULT_AS_OF, days=3)
-    since = parse_instant(DEFAULT_AS_OF).replace(tzinfo=None) - dt.timedelta(days=3)
-    expected = orders.where(F.col("opened_at") > since).count()
-    assert parts.count() == expected
-    assert parts.where((F.col("qty") < 1) | (F.col("qty") > 3)).count() == 0
-
-
 def test_conform_fills_only_omitted_columns(spark):
     # Made-up user rows: one with an explicit null role, created_at and is_active omitted.
     rows = spark.createDataFrame([(1, "A", None, "h", None, None), (2, "B", "b@x.test", "h", None, "STAFF")],

@@ -17,7 +17,7 @@ from civicflow.sources.tables import SchemaMismatch, load_tables, read_table, ta
 def _copy_tables(src: str) -> str:
     dst = tempfile.mkdtemp(prefix="civicflow-tables-")
     for name in schemas.TABLE_SCHEMAS:
-        shutil.copy(os.path.join(src, f"{name}.parquet"), dst)
+        shutil.copyfile(os.path.join(src, f"{name}.parquet"), os.path.join(dst, f"{name}.parquet"))
     return dst
 
 
