@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicflow.functions import timefns as tf
 from civicflow.functions.timefns import DEFAULT_AS_OF
 from civicflow.operators import keys
 from civicflow.operators import maintenance as mt
