@@ -245,7 +245,7 @@ def assign_from_pool(rows: DataFrame, users: DataFrame, roles: tuple[str, ...] =
     """
     if pool is None:
         pool = numbered_pool(users, roles)
-    n = pool.groupBy().agg(F.count(F.lit(1)).alias("n")).select("n").scalar()
+    n = F.nullif(pool.groupBy().agg(F.count(F.lit(1)).alias("n")).select("n").scalar(), F.lit(0))
     slotted = rows.select("*", (F.pmod(F.col(key), n) + F.lit(1)).alias("_cf_slot"))
     return (
         slotted.join(pool.select(F.col("slot").alias("_cf_slot"), F.col("user_id").alias(user_col)),
@@ -351,9 +351,11 @@ def backfill_status_history(scope: DataFrame, t: Tables, staff: DataFrame | None
 
     SUBMITTED at creation; TRIAGED at +2 h; IN_PROGRESS at +1 day; the final
     status at +3 days, each only for statuses that passed through that step.
-    One scan: the steps are an array of structs filtered and inlined.
+    One scan: the steps are an array of structs filtered and inlined. History
+    is reduced to its report ids first, since a report with very many changes
+    would otherwise meet in one task of the join.
     """
-    fresh = scope.join(t.status_updates.select("report_id"), "report_id", "left_anti") \
+    fresh = scope.join(t.status_updates.select("report_id").distinct(), "report_id", "left_anti") \
         if only_missing else scope
     s = F.col("current_status")
     triaged = s.isin("TRIAGED", "IN_PROGRESS", "ON_HOLD", "RESOLVED", "CLOSED")

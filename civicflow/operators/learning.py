@@ -125,15 +125,16 @@ def breach_risk_scores(t: Tables, as_of: str | dt.datetime = tf.DEFAULT_AS_OF) -
     """Risk that each open report with a clock misses its deadline.
 
     The model learns from reports with a resolution (whether it came after
-    the deadline) and scores reports still being worked. Output:
-    report_id, risk_score (probability), risk_band and hours to the deadline
-    at ``as_of`` (negative once past due).
+    the deadline) and scores reports still being worked; one that is past due
+    has missed its deadline, so its risk is 1. Output: report_id, risk_score
+    (probability), risk_band and hours to the deadline at ``as_of`` (negative
+    once past due).
     """
     feats = breach_features(t)
     train = feats.where(F.col("label").isNotNull())
     model = fit_breach_model(train)
     scored = model.transform(feats.where(st.is_active("current_status")))
-    risk = vector_to_array("probability")[1]
+    risk = F.when(F.col("target_due_at") < tf.instant(as_of), 1.0).otherwise(vector_to_array("probability")[1])
     return scored.select(
         "report_id",
         risk.alias("risk_score"),

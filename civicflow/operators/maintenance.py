@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -60,17 +61,35 @@ def conform(df: DataFrame, table: str, as_of: AsOf = tf.DEFAULT_AS_OF) -> DataFr
     return df.select(*cols)
 
 
-def _first_reason(checks: list[tuple[str, Column]]) -> Column:
-    out = None
-    for reason, failed in checks:
-        out = F.when(failed, reason) if out is None else out.when(failed, reason)
-    return out
+class _Screen:
+    """Rows that passed every check so far, and the others with the first reason they failed.
+
+    Parent keys are looked up by a semi and an anti join: both read the same
+    shuffled rows, and Spark can split either where one key is very frequent.
+    """
+
+    def __init__(self, rows: DataFrame):
+        self.accepted = rows
+        self._failed: list[DataFrame] = []
+
+    def _reject(self, rows: DataFrame, reason: str) -> None:
+        self._failed.append(rows.select("*", F.lit(reason).alias("reason")))
+
+    def refers(self, col: str, parent: DataFrame, key: str, reason: str) -> None:
+        """Reject rows whose ``col`` is no ``key`` of ``parent``."""
+        known, rows = parent.select(F.col(key).alias(col)), self.accepted
+        self._reject(rows.join(known, col, "left_anti").select(*rows.columns), reason)
+        self.accepted = rows.join(known, col, "left_semi").select(*rows.columns)
 
+    def holds(self, condition: Column, reason: str) -> None:
+        """Reject rows for which ``condition`` is false or null."""
+        passed = F.coalesce(condition, F.lit(False))
+        self._reject(self.accepted.where(~passed), reason)
+        self.accepted = self.accepted.where(passed)
 
-def _exists(df: DataFrame, col: str, parent: DataFrame, key: str, flag: str) -> DataFrame:
-    """``df`` plus a boolean ``flag``: ``col`` matches a ``parent`` key."""
-    keys_ = parent.select(F.col(key).alias(col)).distinct().withColumn(flag, F.lit(True))
-    return df.join(keys_, col, "left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
+    @property
+    def rejected(self) -> DataFrame:
+        return reduce(DataFrame.unionByName, self._failed)
 
 
 @dataclass
@@ -82,6 +101,7 @@ class CreatedReports:
 
 REQUEST_COLUMNS = ("title", "description", "latitude", "longitude", "address", "category_id",
                    "severity_id", "area_id", "created_by")
+FORM_TEXTS = ("title", "address", "description")
 
 
 def create_reports(t: Tables, requests: DataFrame, as_of: AsOf = tf.DEFAULT_AS_OF,
@@ -95,27 +115,18 @@ def create_reports(t: Tables, requests: DataFrame, as_of: AsOf = tf.DEFAULT_AS_O
     rows = requests.select(*REQUEST_COLUMNS)
     if form_rules:
         rows = rows.select(*[
-            F.trim(F.col(c)).alias(c) if c in ("title", "address", "description") else F.col(c)
+            F.regexp_replace(c, r"(?U)^\s+|\s+$", "").alias(c) if c in FORM_TEXTS else F.col(c)
             for c in rows.columns
         ])
-    rows = _exists(rows, "category_id", t.categories, "category_id", "_ok_cat")
-    rows = _exists(rows, "severity_id", t.severities, "severity_id", "_ok_sev")
-    rows = _exists(rows, "area_id", t.service_areas, "area_id", "_ok_area")
-    rows = _exists(rows, "created_by", t.app_users, "user_id", "_ok_user")
-    checks = [
-        ("unknown_category", ~F.col("_ok_cat")),
-        ("unknown_severity", ~F.col("_ok_sev")),
-        ("unknown_area", ~F.col("_ok_area")),
-        ("unknown_user", ~F.col("_ok_user")),
-    ]
+    screen = _Screen(rows)
+    screen.refers("category_id", t.categories, "category_id", "unknown_category")
+    screen.refers("severity_id", t.severities, "severity_id", "unknown_severity")
+    screen.refers("area_id", t.service_areas, "area_id", "unknown_area")
+    screen.refers("created_by", t.app_users, "user_id", "unknown_user")
     if form_rules:
-        for c in ("title", "address", "description"):
-            checks.append((f"missing_{c}", F.coalesce(F.col(c), F.lit("")) == ""))
-    rows = rows.withColumn("reason", _first_reason(checks)).drop(
-        "_ok_cat", "_ok_sev", "_ok_area", "_ok_user")
-    accepted = rows.where(F.col("reason").isNull()).drop("reason")
-    rejected = rows.where(F.col("reason").isNotNull())
-    shaped = accepted.select(
+        for c in FORM_TEXTS:
+            screen.holds(F.col(c) != "", f"missing_{c}")
+    shaped = screen.accepted.select(
         "title", "description",
         F.col("latitude").cast(schemas.COORD).alias("latitude"),
         F.col("longitude").cast(schemas.COORD).alias("longitude"),
@@ -123,16 +134,14 @@ def create_reports(t: Tables, requests: DataFrame, as_of: AsOf = tf.DEFAULT_AS_O
         tf.instant(as_of).alias("created_at"), "created_by", "category_id", "severity_id",
         "area_id", F.lit("SUBMITTED").alias("current_status"),
     )
-    order = ["created_by", "title", "description", "address", "category_id", "severity_id",
-             "area_id", "latitude", "longitude"]
-    new = keys.assign_ids(shaped, t.reports, "report_id", order).select(*schemas.REPORTS.fieldNames())
+    new = keys.unique_ids(shaped, t.reports, "report_id").select(*schemas.REPORTS.fieldNames())
     ensure_checkpoint_dir(new.sparkSession)
     new = new.checkpoint(eager=True)
     history = new.select(
         "report_id", F.lit("SUBMITTED").alias("status"), F.lit("Report submitted").alias("note"),
         F.col("created_by").alias("changed_by"), F.col("created_at").alias("changed_at"),
     )
-    return CreatedReports(reports=new, status_updates=history, rejected=rejected)
+    return CreatedReports(reports=new, status_updates=history, rejected=screen.rejected)
 
 
 @dataclass
@@ -144,15 +153,11 @@ class AppliedChanges:
 
 def validate_changes(t: Tables, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(accepted, rejected with reason): unknown report, invalid status or unknown user."""
-    rows = _exists(changes, "report_id", t.reports, "report_id", "_ok_report")
-    rows = _exists(rows, "changed_by", t.app_users, "user_id", "_ok_user")
-    reason = _first_reason([
-        ("unknown_report", ~F.col("_ok_report")),
-        ("invalid_status", ~st.is_known_status("new_status")),
-        ("unknown_user", ~F.col("_ok_user")),
-    ])
-    rows = rows.withColumn("reason", reason).drop("_ok_report", "_ok_user")
-    return rows.where(F.col("reason").isNull()).drop("reason"), rows.where(F.col("reason").isNotNull())
+    screen = _Screen(changes)
+    screen.refers("report_id", t.reports, "report_id", "unknown_report")
+    screen.holds(st.is_known_status("new_status"), "invalid_status")
+    screen.refers("changed_by", t.app_users, "user_id", "unknown_user")
+    return screen.accepted, screen.rejected
 
 
 def apply_status_changes(t: Tables, changes: DataFrame) -> AppliedChanges:
@@ -163,6 +168,8 @@ def apply_status_changes(t: Tables, changes: DataFrame) -> AppliedChanges:
     'Status changed from {old} to {new}'. Any transition is allowed.
     """
     accepted, rejected = validate_changes(t, changes)
+    ensure_checkpoint_dir(changes.sparkSession)
+    accepted = accepted.checkpoint(eager=True)  # read for the history and for the snapshot
     ordered = previous_in_sequence(accepted, "report_id", ["changed_at", "seq"], "new_status",
                                    "old_status")
     # Only the first change of each report needs the status from before the batch.

@@ -15,7 +15,7 @@ from civicflow.operators import ingest, keys
 from civicflow.plans.jobs import tables
 from civicflow.session import new_run_dir
 from civicflow.sources.schemas import TABLE_SCHEMAS
-from civicflow.sources.tables import Tables
+from civicflow.sources.tables import Tables, load_tables, table_row_counts, write_tables
 
 FEED_TABLES = ("feed_311", "categories", "severities", "service_areas")
 IMPORT_TABLES = ("feed_311", "reports", "departments", "service_areas", "categories",
@@ -202,3 +202,16 @@ def with_import(t: Tables, result: ingest.ImportResult) -> Tables:
                      "status_updates", "sla_clocks", "assignments")
     }
     return t.replace(**grown)
+
+
+def publish_import(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Import the feed table and write all tables as they then stand to a new folder.
+
+    Later jobs read that folder in place of ``tables_dir``, which stays as it
+    is. Returns the row count of each published table.
+    """
+    t = load_tables(spark, tables_dir)
+    run = new_run_dir(spark, "publish_import")
+    published = out_dir or f"{run}/tables"
+    write_tables(with_import(t, run_import(t, t.feed_311, f"{run}/added")), published)
+    return table_row_counts(spark, published)

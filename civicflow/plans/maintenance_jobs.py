@@ -29,9 +29,13 @@ def conform_rows(df: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     return mt.conform(df, "reports", as_of)
 
 
-def create_reports(t: Tables, requests: DataFrame, run_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Create reports from requests; writes reports, their first history rows and rejects."""
-    created = mt.create_reports(t, requests, as_of)
+def create_reports(t: Tables, requests: DataFrame, run_dir: str, as_of=DEFAULT_AS_OF,
+                   form_rules: bool = False) -> DataFrame:
+    """Create reports from requests; writes reports, their first history rows and rejects.
+
+    ``form_rules`` also asks for a title, an address and a description, as the public form does.
+    """
+    created = mt.create_reports(t, requests, as_of, form_rules)
     reports = write_rows(created.reports, run_dir, "reports")
     write_rows(append_with_ids(created.status_updates, t.status_updates, "status_updates"),
                run_dir, "status_updates")

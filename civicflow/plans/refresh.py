@@ -58,9 +58,12 @@ def analytics_panels(s: DataFrame, as_of=DEFAULT_AS_OF, days: int = 30) -> dict[
     by_bucket = agg.where(F.col("gid") == 3)
     by_status = agg.where(F.col("gid") == 5)
     by_day = agg.where((F.col("gid") == 6) & F.col("day").isNotNull())
-    kpis = overall.select(
-        F.col("n").alias("total"), "open", (F.col("n") - F.col("open")).alias("closed"),
-        "high_open", "breaching",
+    # Without reports there is no overall row either; the sums then give one of zeros.
+    count = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("long")
+    kpis = overall.groupBy().agg(
+        count("n").alias("total"), count("open").alias("open"),
+        count(F.col("n") - F.col("open")).alias("closed"),
+        count("high_open").alias("high_open"), count("breaching").alias("breaching"),
     )
     total = F.sum("n").over(Window.partitionBy())
     severity = by_bucket.select(

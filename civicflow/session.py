@@ -5,7 +5,8 @@ write under one shared root so every executor can see them:
 
 1. the ``civicflow.output.dir`` setting, if the session has it;
 2. else the folder named by ``spark.checkpoint.dir``;
-3. else the SQL warehouse folder, which a cluster places on shared storage.
+3. else, on a local master only, the SQL warehouse folder. A cluster must name
+   a shared folder, since its executors don't see the local one.
 
 Each run takes a fresh sub-folder, so nothing already written is ever
 overwritten or removed.
@@ -44,6 +45,7 @@ def build_session(master: str | None = "local[*]", shuffle_partitions: int = 8,
         .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", partition_bytes)
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.files.maxPartitionBytes", partition_bytes)
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
     )
@@ -52,6 +54,12 @@ def build_session(master: str | None = "local[*]", shuffle_partitions: int = 8,
     return builder.getOrCreate()
 
 
+def _local_folder(spark: SparkSession) -> str:
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError(f"set spark.checkpoint.dir or {OUTPUT_DIR_CONF} to a folder that all executors share")
+    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+
+
 def output_root(spark: SparkSession) -> str:
     """Shared folder under which jobs write their tables."""
     root = spark.conf.get(OUTPUT_DIR_CONF, None)
@@ -60,7 +68,7 @@ def output_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.conf.get("spark.sql.warehouse.dir")
+        root = _local_folder(spark)
     return root.rstrip("/")
 
 
@@ -69,8 +77,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    target = configured or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
+    target = (spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get(OUTPUT_DIR_CONF, None)
+              or f"{_local_folder(spark)}/_checkpoints")
     spark.sparkContext.setCheckpointDir(target)
     return spark.sparkContext.getCheckpointDir() or target
 

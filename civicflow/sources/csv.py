@@ -7,7 +7,7 @@ a quoted empty field ``""``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicflow.sources.schemas import FEED_311
@@ -85,18 +85,28 @@ def export_rows(summaries: DataFrame) -> DataFrame:
     )
 
 
+def csv_record(values: list[Column]) -> Column:
+    """One CSV record: a field with a quote, comma or line break is quoted, its quotes doubled."""
+    return F.concat_ws(",", *[
+        F.when(v.rlike('[",\\r\\n]'), F.concat(F.lit('"'), F.replace(v, F.lit('"'), F.lit('""')), F.lit('"')))
+        .otherwise(v) for v in values])
+
+
 def export_reports_csv(summaries: DataFrame, path: str) -> DataFrame:
     """Write every summary as CSV (dashboard headers, CRLF records); returns the records.
 
-    Nulls are written as empty fields. No rows means no file: the write is
-    skipped when the summaries are empty. Large exports are written as part
-    files in parallel, in newest-first order across parts.
+    Nulls are written as empty fields, and line breaks within a field as they
+    are. No rows means no file: the write is skipped when the summaries are
+    empty. Large exports are written as part files in parallel, in newest-first
+    order across parts, each with the header line.
     """
     records = export_rows(summaries)
     if records.isEmpty():
         return records
-    header_names = dict(zip(records.columns, EXPORT_HEADER))
-    out = records.select(*[F.when(F.col(c) != "", F.col(c)).alias(header_names[c])
-                           for c in records.columns])
-    write_csv(out, path, line_sep="\r\n")
+    record = csv_record([F.col(c) for c in records.columns])
+    # The low 33 bits number the rows of a task, so the row with 0 is the first of its file.
+    first = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)) == 0
+    header = F.lit(",".join(EXPORT_HEADER) + "\r\n")
+    lines = records.select(F.when(first, F.concat(header, record)).otherwise(record).alias("value"))
+    lines.write.mode("errorifexists").option("lineSep", "\r\n").text(path)
     return records

@@ -155,7 +155,7 @@ def write_tables(t: Tables, tables_dir: str, mode: str = "errorifexists",
                 F.date_from_unix_date(F.floor(F.unix_micros("created_at") / F.lit(86_400_000_000))
                                       .cast("int")), "yyyy-MM")
             writer_df = (df.withColumn(REPORT_PARTITION, F.coalesce(month, F.lit("unknown")))
-                         .repartition(REPORT_PARTITION)
+                         .hint("rebalance", REPORT_PARTITION)  # a large month is written by several tasks
                          .sortWithinPartitions("created_at"))
             writer_df.write.mode(mode).partitionBy(REPORT_PARTITION).parquet(path)
         else:

@@ -3,8 +3,8 @@
 Late records must still count in their own hour and re-deliveries only
 once, so a watermark (which drops late rows) does not fit. Instead each
 micro-batch appends the (hour, agency, key) triples it has not seen before
-to a sink partitioned by month; dynamic partition pruning limits the check
-to the months present in the batch. Counts are an aggregation over the sink.
+to a sink partitioned by month, of which it reads only the months present in
+the batch. Counts are an aggregation over the sink.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from civicflow.functions import timefns as tf
 from civicflow.sources import schemas
-from civicflow.streaming.common import append, file_stream, run_available, sink_table
+from civicflow.streaming.common import append, file_stream, run_available, sink_table, values_of
 
 SEEN = T.StructType([
     T.StructField("hour_start", T.TimestampType()),
@@ -49,9 +49,10 @@ class IntakeCounter:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         rows = intake_keys(batch)
-        new = rows.join(self.seen(), ["month", "hour_start", "agency", "unique_key"], "left_anti")
-        # Cluster by month so each month folder gets one file per micro-batch.
-        append(new.select(*SEEN.fieldNames()).repartition("month"), self.path,
+        seen = self.seen().where(F.col("month").isin(values_of(rows, "month")))
+        new = rows.join(seen, ["month", "hour_start", "agency", "unique_key"], "left_anti")
+        # Few files for each month folder, though a large month is written by several tasks.
+        append(new.select(*SEEN.fieldNames()).hint("rebalance", "month"), self.path,
                partition_by=["month"])
 
     def counts(self) -> DataFrame:

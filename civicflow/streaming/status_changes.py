@@ -15,25 +15,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from civicflow.functions import timefns as tf
 from civicflow.operators.maintenance import validate_changes
 from civicflow.operators.sequence import previous_in_sequence
 from civicflow.session import ensure_checkpoint_dir
 from civicflow.sources import schemas
 from civicflow.sources.tables import Tables
-from civicflow.streaming.common import append, file_stream, run_available, sink_table
-
-_CHANGE_FIELDS = [
-    T.StructField("report_id", T.LongType()),
-    T.StructField("new_status", T.StringType()),
-    T.StructField("note", T.StringType()),
-    T.StructField("changed_by", T.LongType()),
-    T.StructField("changed_at", T.TimestampType()),
-    T.StructField("seq", T.LongType()),
-]
-# Sink of accepted changes, and of rejected ones with their reason.
-APPLIED = T.StructType(_CHANGE_FIELDS + [T.StructField("batch_id", T.LongType())])
-REJECTED = T.StructType(_CHANGE_FIELDS + [T.StructField("reason", T.StringType()),
-                                          T.StructField("batch_id", T.LongType())])
+from civicflow.streaming.common import append, file_stream, run_available, sink_table, values_of
+
+# Accepted changes are history rows; both sinks are partitioned by the month of the change.
+MONTH = T.StructField("month", T.DateType())
+APPLIED = T.StructType([*schemas.STATUS_UPDATES.fields, MONTH])
+REJECTED = T.StructType([*schemas.STATUS_UPDATES.fields, T.StructField("reason", T.StringType()), MONTH])
 
 
 def changes_from_history(rows: DataFrame) -> DataFrame:
@@ -51,26 +44,45 @@ class StatusChangeApplier:
         self.spark = base.reports.sparkSession
 
     def applied(self) -> DataFrame:
-        return sink_table(self.spark, f"{self.out_dir}/applied", APPLIED)
+        """History rows of the accepted changes."""
+        return sink_table(self.spark, f"{self.out_dir}/status_updates", APPLIED)
 
     def rejected(self) -> DataFrame:
         return sink_table(self.spark, f"{self.out_dir}/rejected", REJECTED)
 
+    def _context(self, changes: DataFrame) -> DataFrame:
+        """Applied changes that can come just before one of ``changes``, in their columns.
+
+        These are the changes of the same reports since the batch's first time,
+        and of the earlier ones only each report's last.
+        """
+        applied = changes_from_history(self.applied()).join(
+            changes.select("report_id").distinct(), "report_id", "left_semi").select(*changes.columns)
+        since = changes.groupBy().agg(F.min("changed_at").alias("at")).first()["at"]
+        recent = F.coalesce(F.col("changed_at") >= F.lit(since), F.lit(False))
+        last = applied.where(~recent).groupBy("report_id").agg(
+            F.max_by(F.struct(*changes.columns), F.struct("changed_at", "seq")).alias("row")).select("row.*")
+        return applied.where(recent).unionByName(last)
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
         ensure_checkpoint_dir(self.spark)
+        month = tf.utc_month("changed_at").alias("month")
         changes = changes_from_history(batch).dropDuplicates(["seq"]).checkpoint(eager=True)
-        applied, rejected = self.applied(), self.rejected()
-        fresh = (changes.join(applied.select("seq"), "seq", "left_anti")
-                 .join(rejected.select("seq"), "seq", "left_anti"))
-        ok, bad = validate_changes(self.base, fresh)
-        append(bad.withColumn("batch_id", F.lit(batch_id).cast("long")).select(*REJECTED.fieldNames()),
-               f"{self.out_dir}/rejected")
-        # Context: earlier applied changes of the same reports, to find each change's predecessor.
-        context = applied.join(ok.select("report_id").distinct(), "report_id", "left_semi") \
-            .drop("batch_id").withColumn("_new", F.lit(False))
-        both = context.unionByName(ok.withColumn("_new", F.lit(True)))
-        ordered = previous_in_sequence(both, "report_id", ["changed_at", "seq"], "new_status", "old")
-        before = self.base.reports.select("report_id", F.col("current_status").alias("_before"))
+        # A repeated change has the same time, so only the batch's months can hold it.
+        months = values_of(changes.select(month), "month")
+        fresh = changes
+        for sink in (self.applied(), self.rejected()):
+            known = sink.where(F.col("month").isin(months) | F.col("month").isNull())
+            fresh = fresh.join(known.select(F.col("status_id").alias("seq")), "seq", "left_anti")
+        ok, bad = validate_changes(self.base, fresh.select(*changes.columns).checkpoint(eager=True))
+        ok = ok.checkpoint(eager=True)
+        as_history = [F.col("seq").alias("status_id"), "report_id", F.col("new_status").alias("status"),
+                      "note", "changed_by", "changed_at"]
+        append(bad.select(*as_history, "reason", month).select(*REJECTED.fieldNames()),
+               f"{self.out_dir}/rejected", partition_by=["month"])
+        both = self._context(ok).withColumn("_new", F.lit(False)).unionByName(ok.withColumn("_new", F.lit(True)))
+        ordered = previous_in_sequence(both, "report_id", ["changed_at", "seq"], "new_status", "old").where("_new")
+        before = self.base.reports.select("report_id", F.col("current_status").alias("_before")).dropDuplicates(["report_id"])
         ordered = ordered.join(before, "report_id", "left").withColumn(
             "old", F.when(F.col("is_first"), F.col("_before")).otherwise(F.col("old")))
         note = F.when(
@@ -78,17 +90,14 @@ class StatusChangeApplier:
             F.concat(F.lit("Status changed from "), F.coalesce("old", F.lit("")), F.lit(" to "),
                      F.col("new_status")),
         ).otherwise(F.col("note"))
-        new_rows = ordered.where("_new").select(
-            "report_id", "new_status", note.alias("note"), "changed_by", "changed_at", "seq",
-            F.lit(batch_id).cast("long").alias("batch_id"),
-        )
-        append(new_rows, f"{self.out_dir}/applied")
+        append(ordered.withColumn("note", note).select(*as_history, month).select(*APPLIED.fieldNames()),
+               f"{self.out_dir}/status_updates", partition_by=["month"])
 
     def snapshot(self) -> DataFrame:
         """Per report: status of the latest accepted change by time, and how many were applied."""
         latest = self.applied().groupBy("report_id").agg(
-            F.max_by("new_status", F.struct("changed_at", "seq")).alias("_last"),
-            F.count_distinct("seq").alias("changes_applied"),
+            F.max_by("status", F.struct("changed_at", "status_id")).alias("_last"),
+            F.count_distinct("status_id").alias("changes_applied"),
         )
         return self.base.reports.select("report_id", "current_status").join(
             latest, "report_id", "left"

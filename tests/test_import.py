@@ -99,3 +99,15 @@ def test_feed_csv_bad_value_fails(spark):
         out.write('1,not-a-time,,DOT,,Pothole,"",Open,40.1,-73.9,,,\n')
     with pytest.raises(Exception):
         csv.read_311_csv(spark, path).collect()
+
+
+def test_published_tables_hold_the_import(spark, small_dir):
+    folder = tempfile.mkdtemp(prefix="civicflow-published-") + "/tables"
+    counts = {r["table_name"]: r["row_count"] for r in import_jobs.publish_import(spark, small_dir, folder).collect()}
+    before = jobs.tables(spark, small_dir, "reports").reports.count()
+    assert counts["reports"] > before
+
+    def counted(tables_dir):
+        return jobs.hotspots(spark, tables_dir).agg(F.sum("report_count")).first()[0]
+
+    assert counted(folder) > counted(small_dir)

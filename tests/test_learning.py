@@ -62,3 +62,21 @@ def test_breach_forecast_is_consistent(spark, small_dir):
         t.reports.join(t.service_areas.select("area_id", "dept_id"), "area_id")
         .join(t.departments.select("dept_id"), "dept_id").select("report_id"), "report_id").count()
     assert sum(r["overdue"] for r in rows) == overdue
+
+
+def test_forecast_of_known_due_dates(spark, small_dir):
+    t = jobs.tables(spark, small_dir, "reports", "sla_clocks", "status_updates", "categories",
+                    "severities", "service_areas", "departments")
+    # Made-up deadlines for the test: by report id overdue, due within two days, or due later.
+    hours = F.element_at(F.array(F.lit(-5), F.lit(10), F.lit(500)), (F.pmod("report_id", F.lit(3)) + 1).cast("int"))
+    due = F.timestamp_seconds(F.unix_timestamp(F.lit("2026-01-01 00:00:00")) + hours * 3600)
+    finished = t.status_updates.where(F.col("status").isin("RESOLVED", "CLOSED")).select("report_id").distinct()
+    moved = t.sla_clocks.join(finished, "report_id", "left_anti").withColumn("target_due_at", due)
+    kept = t.sla_clocks.join(finished, "report_id", "left_semi")
+    t = t.replace(sla_clocks=kept.select(*t.sla_clocks.columns).unionByName(moved.select(*t.sla_clocks.columns)))
+    scores = learning.breach_risk_scores(t, "2026-01-01 00:00:00").collect()
+    assert all((r["risk_score"], r["risk_band"]) == (1.0, "high") for r in scores if r["hours_to_deadline"] < 0)
+    soon = [r for r in scores if 0 < r["hours_to_deadline"] <= 48]
+    rows = learning.sla_breach_forecast(t, "2026-01-01 00:00:00").collect()
+    assert soon and 0 < sum(r["due_soon"] for r in rows) <= len(soon)
+    assert 0 < sum(r["expected_breaches"] for r in rows) <= sum(r["risk_score"] for r in soon) + 1e-9

@@ -60,7 +60,7 @@ def test_export_csv_format(spark, odd_dir):
     path = new_run_dir(spark, "export-test") + "/out"
     records = csv.export_reports_csv(s, path)
     assert records.count() == s.count()
-    files = sorted(glob.glob(os.path.join(path, "*.csv")))
+    files = sorted(glob.glob(os.path.join(path, "part-*")))
     data = b"".join(open(f, "rb").read() for f in files)
     first = data.split(b"\r\n", 1)[0]
     assert first == b"Report ID,Title,Area,Category,Status,Severity,Created At"
@@ -69,3 +69,26 @@ def test_export_csv_format(spark, odd_dir):
     back = (spark.read.option("header", True).option("multiLine", True).option("escape", '"')
             .option("lineSep", "\r\n").csv(path))
     assert back.count() == s.count()
+
+
+def test_export_keeps_line_breaks_within_fields(spark):
+    from civicflow.session import new_run_dir
+    from civicflow.sources import csv
+
+    # Made-up summaries for the test, with a quote, a comma and line breaks.
+    rows = spark.createDataFrame([(2, 'a\nb "c", d', None), (1, "x\r\ny", "")], "report_id long, title string, area_name string")
+    s = rows.selectExpr("*", "'Noise' category_name", "'OPEN' current_status", "'Low' severity_label",
+                        "timestamp'2025-01-02 03:04:05Z' created_at")
+    path = new_run_dir(spark, "export-test") + "/out"
+    csv.export_reports_csv(s, path)
+    data = b"".join(open(f, "rb").read() for f in sorted(glob.glob(os.path.join(path, "part-*")))).decode()
+    end = ",,Noise,OPEN,Low,2025-01-02T03:04:05.000000Z\r\n"
+    assert data.count("Report ID,") >= 1
+    assert '2,"a\nb ""c"", d"' + end in data
+    assert '1,"x\r\ny"' + end in data
+
+
+def test_headline_of_no_reports_is_zero(spark, small_dir):
+    s = jobs.summaries(spark, small_dir).limit(0)
+    panels = refresh.analytics_panels(s)
+    assert _rows(panels["kpis"]) == _rows(db.report_kpis(s))

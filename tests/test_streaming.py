@@ -10,7 +10,8 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from civicflow.operators import ingest
-from civicflow.plans import jobs
+from civicflow.plans import jobs, stream_jobs
+from civicflow.sources import schemas
 from civicflow.streaming import feed_import, intake, status_changes, streaming_sql
 from oracle import assert_same
 
@@ -42,7 +43,27 @@ def test_status_stream_with_restart(spark, any_dir):
     result = status_changes.stream_status_changes(t, src, None, out, ckpt, max_files_per_trigger=1)
     assert_same(result, any_dir, streaming_sql.STREAM_STATUS_CHANGES)
     applied = status_changes.StatusChangeApplier(t, out).applied()
-    assert applied.count() == applied.select("seq").distinct().count()
+    assert applied.count() == applied.select("status_id").distinct().count()
+    assert applied.drop("month").schema == schemas.STATUS_UPDATES
+
+
+def test_jobs_go_on_in_their_folder_and_replays_add_nothing(spark, small_dir):
+    state = tempfile.mkdtemp(prefix="civicflow-state-")
+    folders = {"stream_311_import": ("reports", "status_updates", "sla_clocks", "assignments", "quarantine"),
+               "stream_status_changes": ("status_updates", "rejected"), "stream_feed_intake_hourly": ("seen",)}
+    for name, tables in folders.items():
+        def sizes():
+            return [spark.read.parquet(f"{state}/{name}/tables/{x}").count() for x in tables]
+
+        job = getattr(stream_jobs, name)
+        result = job(spark, small_dir, f"{state}/{name}").collect()
+        written = sizes()
+        assert sorted(job(spark, small_dir, f"{state}/{name}").collect(), key=str) == sorted(result, key=str)
+        assert sizes() == written
+        # Without its progress the stream delivers everything once more, as after a lost commit.
+        os.rename(f"{state}/{name}/checkpoint", f"{state}/{name}/lost")
+        assert sorted(job(spark, small_dir, f"{state}/{name}").collect(), key=str) == sorted(result, key=str)
+        assert sizes() == written, name
 
 
 def test_intake_stream_with_restart(spark, any_dir):
