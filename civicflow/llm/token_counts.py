@@ -1,7 +1,7 @@
 """Documents and their lengths in flat token files that have no index.
 
-A file holds unsigned 32-bit little-endian token ids, one document after the
-other, each closed by a separator id. Files are cut into blocks, separators are
+A file holds unsigned little-endian token ids of 16 or 32 bits, one document
+after the other, each closed by a separator id. Files are cut into blocks, separators are
 found with one vectorised comparison for each block, and a prefix scan over the
 blocks of a file carries the begin of a document across their bounds.
 """
@@ -18,28 +18,29 @@ from pyspark.sql import functions as F
 BLOCK_TOKENS = 1 << 20
 
 
-def _ends(separator: int):
+def _ends(separator: int, width: int):
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ends = [np.flatnonzero(np.frombuffer(x.as_py(), "<u4") == separator) + 1 for x in batch.column(2)]
+            ends = [np.flatnonzero(np.frombuffer(x.as_py(), f"<u{width}") == separator) + 1 for x in batch.column(2)]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(ends, pa.list_(pa.int64()))],
                                              names=["file", "first", "ends"])
     return scan
 
 
-def document_lengths(spark: SparkSession, folder: str, separator: int) -> DataFrame:
+def document_lengths(spark: SparkSession, folder: str, separator: int, width: int = 4) -> DataFrame:
     """(file, document, start, n_tokens) of every document in the token files of ``folder``.
 
-    ``n_tokens`` counts the separator. Tokens after a file's last separator are
+    ``width`` is the number of bytes of an id: 2 for vocabularies below 65,536
+    entries, else 4. ``n_tokens`` counts the separator. Tokens after a file's last separator are
     an unfinished document and not listed. Each file is read as one row, so
     files must stay well below 2 GB; larger corpora are many files.
     """
     files = spark.read.format("binaryFile").load(folder).where("length > 0")
-    size = 4 * BLOCK_TOKENS
+    size = width * BLOCK_TOKENS
     blocks = files.select("path", "content", F.explode(F.sequence(F.lit(0), F.floor((F.col("length") - 1) / size))).alias("i")).select(
         F.col("path").alias("file"), (F.col("i") * BLOCK_TOKENS).alias("first"),
         F.substring("content", (F.col("i") * size + 1).cast("int"), F.lit(size)).alias("block"))
-    ends = blocks.mapInArrow(_ends(separator), "file string, first long, ends array<long>")
+    ends = blocks.mapInArrow(_ends(separator, width), "file string, first long, ends array<long>")
     before = Window.partitionBy("file").orderBy("first").rowsBetween(Window.unboundedPreceding, -1)
     scanned = ends.select("file", "first", "ends", F.coalesce(F.max(F.col("first") + F.array_max("ends")).over(before), F.lit(0)).alias("open"),
                           F.coalesce(F.sum(F.size("ends")).over(before), F.lit(0)).alias("earlier"))

@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pytest
 
 from civicflow.llm.leaks import benchmark_leaks
@@ -11,6 +12,7 @@ from civicflow.llm.page_text import main_text, parse
 from civicflow.llm.quotes import reply_order
 from civicflow.llm.repeats import LENGTH, drop_repeats
 from civicflow.llm.repetition import measure, repetition_profile
+from civicflow.llm.token_counts import BLOCK_TOKENS, document_lengths
 
 RNG = random.Random(3)
 WORDS = ["".join(RNG.choices("abcdefghij", k=6)) for _ in range(3000)]
@@ -91,3 +93,18 @@ def test_replies_follow_their_quotes(spark):
     found = {r["turn"]: (r["parent_turn"], r["depth"], r["text"])
              for r in reply_order(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()}
     assert found == {0: (None, 0, "hello there"), 1: (0, 1, "hi"), 2: (1, 2, "bye"), 3: (None, 0, None)}
+
+
+@pytest.mark.parametrize("width", [2, 4])
+def test_token_files_give_their_documents_back(spark, tmp_path, width):
+    lengths = {"a": [1, 5, BLOCK_TOKENS - 6, 1, 2 * BLOCK_TOKENS + 3, 9], "b": [4], "unfinished": [3], "empty": []}
+    for name, sizes in lengths.items():
+        ids = np.full(sum(sizes) + 7 * (name == "unfinished"), 5, f"<u{width}")
+        ids[np.cumsum(sizes, dtype=int) - 1] = 50256
+        (tmp_path / name).write_bytes(ids.tobytes())
+    found = {}
+    for r in document_lengths(spark, str(tmp_path), 50256, width).orderBy("file", "document").collect():
+        place = found.setdefault(r["file"].rsplit("/", 1)[1], [])
+        assert (r["document"], r["start"]) == (len(place), sum(place))
+        place.append(r["n_tokens"])
+    assert found == {name: sizes for name, sizes in lengths.items() if sizes}
