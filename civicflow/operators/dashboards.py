@@ -171,15 +171,20 @@ def area_load(s: DataFrame, k: int = 12) -> DataFrame:
     )
 
 
-def department_scorecard(s: DataFrame, as_of: AsOf = tf.DEFAULT_AS_OF, scale: int = 5) -> DataFrame:
-    """Per inferred department: counts, weighted load, mean open age, capped index, status, label.
+def department_scorecard(s: DataFrame, as_of: AsOf = tf.DEFAULT_AS_OF, scale: int = 5,
+                         department: Column | None = None) -> DataFrame:
+    """Per department: counts, weighted load, mean open age, capped index, status, label.
 
-    The four keyword departments always appear, zero-filled.
+    A report belongs to ``department``, or if that is null or blank to the one
+    guessed from its category. The four keyword departments always appear, zero-filled.
     """
+    guess = dep.infer_department("category_name")
+    if department is not None:
+        guess = F.when(department.rlike(r"\S"), department).otherwise(guess)
     open_ = st.is_open("current_status")
     age_hours = F.coalesce(age_micros(as_of), F.lit(0)) / F.lit(float(tf.MICROS_PER_HOUR))
     per_dept = (
-        s.select("*", dep.infer_department("category_name").alias("department"))
+        s.select("*", guess.alias("department"))
         .groupBy("department")
         .agg(
             F.count(F.lit(1)).alias("total"),

@@ -22,13 +22,16 @@ Scale design, with no all-pairs step:
 
 from __future__ import annotations
 
+import datetime as dt
 import itertools
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civicflow.functions import timefns as tf
 from civicflow.session import ensure_checkpoint_dir
+from civicflow.sources.tables import Tables
 
 # Default tolerances: 0.000500 degrees (in millionths) and 24 hours (in microseconds).
 COORD_TOLERANCE_MICRODEG = 500
@@ -142,3 +145,59 @@ def suggest_duplicate_groups(reports: DataFrame, coord_tol: int = COORD_TOLERANC
         grouped.join(sizes.where(F.col("group_size") >= 2), "label")
         .select("report_id", F.col("label").alias("group_id"), "group_size")
     )
+
+
+@dataclass
+class MergedReports:
+    links: DataFrame
+    reports: DataFrame
+    status_updates: DataFrame
+    subscriptions: DataFrame
+    upvotes: DataFrame
+    comments: DataFrame
+
+
+def _moved(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """``rows`` with those of grouped reports referring to the primary report; ``grouped`` tells them."""
+    primary = F.coalesce("group_id", "report_id").alias("report_id")
+    return rows.join(groups, "report_id", "left").select(
+        *[primary if c == "report_id" else F.col(c) for c in rows.columns], F.col("group_id").isNotNull().alias("grouped"))
+
+
+def _moved_pairs(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """As ``_moved``, keeping only the first row of each (report, user) pair of a grouped report."""
+    moved = _moved(rows, groups)
+    first = moved.where("grouped").groupBy("report_id", "user_id").agg(
+        F.min_by(F.struct(*rows.columns), rows.columns[0]).alias("row"))
+    return moved.where("not grouped").drop("grouped").unionByName(first.select("row.*"))
+
+
+def merge_reports(t: Tables, groups: DataFrame, changed_by: int,
+                  as_of: str | dt.datetime = tf.DEFAULT_AS_OF) -> MergedReports:
+    """Merge each group of ``groups`` (report_id, group_id) into its primary report, whose id is the group's.
+
+    Returns a link per duplicate, the whole reports, subscriptions, upvotes and comments as they then stand, and
+    the history rows to append, without ids.
+    """
+    groups = groups.select("report_id", "group_id")
+    links = groups.where("report_id != group_id").select(
+        F.col("report_id").alias("duplicate_report_id"), F.col("group_id").alias("primary_report_id"))
+    merged = links.select(F.col("duplicate_report_id").alias("report_id"), F.lit("MERGED").alias("merged"))
+    reports = t.reports.join(merged, "report_id", "left").withColumn(
+        "current_status", F.coalesce("merged", "current_status")).select(*t.reports.columns)
+    history = links.select(
+        F.col("duplicate_report_id").alias("report_id"), F.lit("MERGED").alias("status"),
+        F.concat(F.lit("Merged into report "), F.col("primary_report_id")).alias("note"),
+        F.lit(changed_by).cast("long").alias("changed_by"), tf.instant(as_of).alias("changed_at"))
+    return MergedReports(
+        links=links, reports=reports, status_updates=history,
+        subscriptions=_moved_pairs(t.subscriptions, groups), upvotes=_moved_pairs(t.upvotes, groups),
+        comments=_moved(t.comments, groups).drop("grouped"))
+
+
+def merge_summary(groups: DataFrame, merged: MergedReports) -> DataFrame:
+    """Per primary report: its duplicates, and the followers, upvoters and comments it has after the merge."""
+    out = groups.groupBy(F.col("group_id").alias("report_id")).agg((F.count(F.lit(1)) - 1).alias("duplicates"))
+    for name, rows in (("followers", merged.subscriptions), ("upvoters", merged.upvotes), ("comments", merged.comments)):
+        out = out.join(rows.groupBy("report_id").agg(F.count(F.lit(1)).alias(name)), "report_id", "left")
+    return out.withColumnRenamed("report_id", "primary_report_id").fillna(0)

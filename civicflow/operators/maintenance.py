@@ -102,6 +102,24 @@ class CreatedReports:
 REQUEST_COLUMNS = ("title", "description", "latitude", "longitude", "address", "category_id",
                    "severity_id", "area_id", "created_by")
 FORM_TEXTS = ("title", "address", "description")
+# White space that a web form trims from both ends of a text: ASCII, Unicode spaces, line separators, byte-order mark.
+FORM_SPACE = "".join(map(chr, [*range(0x09, 0x0E), 0x20, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029,
+                               0x202F, 0x205F, 0x3000, 0xFEFF]))
+
+
+def trimmed_forms(forms: DataFrame) -> DataFrame:
+    """``forms`` with title, address and description trimmed."""
+    return forms.withColumns({c: F.btrim(F.col(c), F.lit(FORM_SPACE)) for c in FORM_TEXTS})
+
+
+def screen_forms(t: Tables, forms: DataFrame) -> DataFrame:
+    """Each form with its texts trimmed, and ``reason``: missing_text, unknown_reference, or null if accepted."""
+    screen = _Screen(trimmed_forms(forms))
+    screen.holds(reduce(Column.__and__, [F.col(c) != "" for c in FORM_TEXTS]), "missing_text")
+    for col, parent, key in (("category_id", t.categories, "category_id"), ("severity_id", t.severities, "severity_id"),
+                             ("area_id", t.service_areas, "area_id"), ("created_by", t.app_users, "user_id")):
+        screen.refers(col, parent, key, "unknown_reference")
+    return screen.rejected.unionByName(screen.accepted.withColumn("reason", F.lit(None).cast("string")))
 
 
 def create_reports(t: Tables, requests: DataFrame, as_of: AsOf = tf.DEFAULT_AS_OF,
@@ -114,10 +132,7 @@ def create_reports(t: Tables, requests: DataFrame, as_of: AsOf = tf.DEFAULT_AS_O
     """
     rows = requests.select(*REQUEST_COLUMNS)
     if form_rules:
-        rows = rows.select(*[
-            F.regexp_replace(c, r"(?U)^\s+|\s+$", "").alias(c) if c in FORM_TEXTS else F.col(c)
-            for c in rows.columns
-        ])
+        rows = trimmed_forms(rows)
     screen = _Screen(rows)
     screen.refers("category_id", t.categories, "category_id", "unknown_category")
     screen.refers("severity_id", t.severities, "severity_id", "unknown_severity")

@@ -23,13 +23,16 @@ SUMMARY_COLUMNS = (
 )
 
 
-def report_summaries(t: Tables) -> DataFrame:
+def report_summaries(t: Tables, with_owner: bool = False) -> DataFrame:
     """Report rows joined to their area, category and severity names.
 
     Reports whose area, category or severity does not exist are left out
-    (inner joins). This is the input of every dashboard.
+    (inner joins). This is the input of every dashboard. ``with_owner`` adds
+    owner_name, the department that owns the area, null if it does not exist.
     """
-    areas = t.service_areas.select("area_id", F.col("name").alias("area_name"))
+    areas = t.service_areas.select("area_id", F.col("name").alias("area_name"), "dept_id")
+    if with_owner:
+        areas = areas.join(t.departments.select("dept_id", F.col("name").alias("owner_name")), "dept_id", "left")
     cats = t.categories.select("category_id", F.col("name").alias("category_name"))
     sevs = t.severities.select("severity_id", F.col("label").alias("severity_label"))
     return (
@@ -38,7 +41,7 @@ def report_summaries(t: Tables) -> DataFrame:
         .join(areas, "area_id")
         .join(cats, "category_id")
         .join(sevs, "severity_id")
-        .select(*SUMMARY_COLUMNS)
+        .select(*SUMMARY_COLUMNS, *(["owner_name"] if with_owner else []))
     )
 
 

@@ -14,7 +14,7 @@ from civicflow.functions.timefns import DEFAULT_AS_OF
 from civicflow.operators import ingest, keys
 from civicflow.plans.jobs import tables
 from civicflow.session import new_run_dir
-from civicflow.sources.schemas import TABLE_SCHEMAS
+from civicflow.sources.schemas import ALL_SCHEMAS
 from civicflow.sources.tables import Tables, load_tables, table_row_counts, write_tables
 
 FEED_TABLES = ("feed_311", "categories", "severities", "service_areas")
@@ -36,12 +36,12 @@ def append_with_ids(new_rows: DataFrame, existing: DataFrame, table: str,
     With ``order_by`` the keys are dense and follow that order; without it
     they are only unique and unused, which avoids a sort.
     """
-    id_col = TABLE_SCHEMAS[table].fieldNames()[0]
+    id_col = ALL_SCHEMAS[table].fieldNames()[0]
     if order_by:
         numbered = keys.assign_ids(new_rows, existing, id_col, order_by)
     else:
         numbered = keys.unique_ids(new_rows, existing, id_col)
-    return numbered.select(*TABLE_SCHEMAS[table].fieldNames())
+    return numbered.select(*ALL_SCHEMAS[table].fieldNames())
 
 
 def _feed_tables(spark: SparkSession, tables_dir: str) -> Tables:

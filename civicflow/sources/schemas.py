@@ -112,6 +112,28 @@ FEED_311 = _schema(
     ("city", _STR),
 )
 
+COMMENTS = _schema(
+    ("comment_id", _LONG), ("report_id", _LONG), ("user_id", _LONG), ("body", _STR), ("created_at", _TS)
+)
+
+WORK_ORDERS = _schema(
+    ("wo_id", _LONG),
+    ("report_id", _LONG),
+    ("dept_id", _LONG),
+    ("opened_at", _TS),
+    ("closed_at", _TS),
+    ("cost_estimate", MONEY),
+    ("cost_actual", MONEY),
+)
+
+WORK_PARTS = _schema(
+    ("part_id", _LONG), ("wo_id", _LONG), ("sku", _STR), ("description", _STR), ("qty", _INT), ("unit_cost", MONEY)
+)
+
+DEFAULT_PARTS = _schema(
+    ("dept_id", _LONG), ("sku", _STR), ("description", _STR), ("qty", _INT), ("unit_cost", MONEY)
+)
+
 # Tables derived by the maintenance jobs; they have no input file of their own.
 NOTIFICATIONS = _schema(
     ("notif_id", _LONG),
@@ -123,7 +145,7 @@ NOTIFICATIONS = _schema(
     ("status", _STR),
 )
 
-# The twelve tables that have files, in load order: dimensions first.
+# The twelve tables every deployment has, in load order: dimensions first.
 TABLE_SCHEMAS: dict[str, T.StructType] = {
     "departments": DEPARTMENTS,
     "service_areas": SERVICE_AREAS,
@@ -139,6 +161,15 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
     "feed_311": FEED_311,
 }
 
+# Tables about what follows a report; only the jobs that use them need their files.
+FOLLOW_UP_SCHEMAS: dict[str, T.StructType] = {
+    "comments": COMMENTS,
+    "work_orders": WORK_ORDERS,
+    "work_parts": WORK_PARTS,
+    "default_parts": DEFAULT_PARTS,
+}
+ALL_SCHEMAS = {**TABLE_SCHEMAS, **FOLLOW_UP_SCHEMAS}
+
 # Fixed-size lookup tables; every other table grows with the data.
 DIMENSIONS = ("departments", "service_areas", "categories", "severities")
 

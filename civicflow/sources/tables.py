@@ -1,10 +1,7 @@
 """Typed scans of the service-request tables.
 
 ``load_tables`` reads every table with its declared schema and refuses a file
-whose columns or types differ, instead of letting the reader coerce it. The
-fixed-size dimensions are marked for broadcast only after their row count is
-checked against a bound, so a dimension that unexpectedly grows falls back to
-an ordinary shuffle join.
+whose columns or types differ, instead of letting the reader coerce it.
 """
 
 from __future__ import annotations
@@ -58,7 +55,7 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, enforce: bool =
     With ``enforce`` the file's own schema (taken from the Parquet footer, no
     data is read) must match the declaration exactly.
     """
-    declared = schemas.TABLE_SCHEMAS[name]
+    declared = schemas.ALL_SCHEMAS[name]
     path = table_path(tables_dir, name)
     if enforce:
         found = spark.read.parquet(path).schema
@@ -78,14 +75,14 @@ class Tables:
     """
 
     def __init__(self, loader: Callable[[str], DataFrame] | None = None, **frames: DataFrame):
-        unknown = set(frames) - set(schemas.TABLE_SCHEMAS)
+        unknown = set(frames) - set(schemas.ALL_SCHEMAS)
         if unknown:
             raise TypeError(f"unknown tables: {sorted(unknown)}")
         self._frames: dict[str, DataFrame] = dict(frames)
         self._loader = loader
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name.startswith("_") or name not in schemas.TABLE_SCHEMAS:
+        if name.startswith("_") or name not in schemas.ALL_SCHEMAS:
             raise AttributeError(name)
         if name not in self._frames:
             if self._loader is None:
@@ -147,7 +144,7 @@ def write_tables(t: Tables, tables_dir: str, mode: str = "errorifexists",
     time within each file, so time filters skip whole folders and row groups.
     """
     for name in names or schemas.TABLE_SCHEMAS:
-        df = t.get(name).select(*schemas.TABLE_SCHEMAS[name].fieldNames())
+        df = t.get(name).select(*schemas.ALL_SCHEMAS[name].fieldNames())
         writer_df = df
         path = table_path(tables_dir, name)
         if name == "reports":

@@ -8,13 +8,13 @@ import os
 import duckdb
 import pandas as pd
 
-from civicflow.sources.schemas import TABLE_SCHEMAS
+from civicflow.sources.schemas import ALL_SCHEMAS
 
 
 def duckdb_frame(tables_dir: str, sql: str) -> pd.DataFrame:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in TABLE_SCHEMAS:
+    for name in ALL_SCHEMAS:
         path = os.path.join(tables_dir, f"{name}.parquet")
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     return con.execute(sql).df()
