@@ -1,11 +1,12 @@
 """Dropping boilerplate lines that recur across documents, variable parts and all.
 
 Lines are parsed by a tree of fixed depth: token count, then the leading tokens
-with numbers masked. In the leaves that many lines reach, a token that is rare
+with numbers masked. In the leaves that several texts reach, a token that is rare
 at its position counts as a variable field; the rest is the line's template. A
-template is boilerplate when it appears between many different neighbouring
-lines. A line that always stands between the same neighbours was copied with
-its whole text, which is for near-copy removal to judge, so it stays.
+template is boilerplate when several texts hold it that are otherwise unlike.
+Lines that recur only because their whole text was copied, with or without
+edits, are for near-copy removal to judge, so they stay: equal texts count once,
+and near copies of a text share one vote.
 
 Everything runs as DataFrame operations. Counts are summed before each shuffle,
 and a frequent line is only ever a counter, never a gathered group.
@@ -20,28 +21,47 @@ from civicflow.llm.common import text_key, written
 
 #: Leading tokens that lead to a leaf.
 DEPTH = 3
-#: Different pairs of neighbouring lines that make a template boilerplate, and their least share of its lines.
-MIN_CONTEXTS, MIN_CONTEXT_SHARE = 20, 0.25
+#: Texts, near copies counted as one, that make a template boilerplate.
+MIN_TEXTS = 5
+#: A text has as many near copies as there are texts with its rarest lines; these make up this share of its words.
+OWN_SHARE = 0.2
+#: Words at either end by which a line is known again after an edit.
+END_WORDS = 8
 #: A token is constant if it fills its position in this share of a leaf's lines; so much of a template must be constant.
 CONSTANT_SHARE, MIN_CONSTANT = 0.02, 0.6
 
 
 def parsed_lines(texts: DataFrame) -> DataFrame:
-    """(key, pos, tokens, context, leaf) of each line that isn't blank; ``texts`` has ``key`` and ``text``."""
-    lines = texts.where(F.col("text").isNotNull()).select("key", F.split("text", "\n").alias("lines"))
-    neighbour = lambda i: F.coalesce(F.get("lines", i), F.lit(""))
-    each = lines.select("key", F.inline(F.transform("lines", lambda line, i: F.struct(
-        i.alias("pos"), F.btrim(line, F.lit(" \t\r\f\v")).alias("line"),
-        F.xxhash64(neighbour(i - 1), neighbour(i + 1)).alias("context")))))
-    tokens = each.where("line != ''").select("key", "pos", "context", F.split("line", r"[ \t\r\f\x0B]+").alias("tokens"))
+    """(key, pos, tokens) of each line that isn't blank; ``texts`` has ``key`` and ``text``."""
+    each = texts.where(F.col("text").isNotNull()).select("key", F.posexplode(F.split("text", "\n")).alias("pos", "line"))
+    line = F.btrim("line", F.lit(" \t\r\f\v"))
+    return each.where(line != "").select("key", "pos", F.split(line, r"[ \t\r\f\x0B]+").alias("tokens"))
+
+
+def in_leaves(lines: DataFrame) -> DataFrame:
+    """``lines`` with ``leaf``, a hash of the token count and the leading tokens."""
     lead = F.transform(F.slice("tokens", 1, DEPTH), lambda t: F.when(t.rlike("[0-9]"), "<*>").otherwise(t))
-    return tokens.withColumn("leaf", F.xxhash64(F.size("tokens"), lead))
+    return lines.withColumn("leaf", F.xxhash64(F.size("tokens"), lead))
+
+
+def held_widely(lines: DataFrame, name: str) -> DataFrame:
+    """The values of column ``name`` that at least ``MIN_TEXTS`` different texts hold; safe for very frequent values."""
+    return (lines.select(name, "key").distinct().groupBy(name).agg(F.count(F.lit(1)).alias("n"))
+            .where(F.col("n") >= MIN_TEXTS).select(name))
 
 
-def spread(lines: DataFrame, key: str) -> DataFrame:
-    """How many lines each ``key`` has, and between how many different neighbours; safe for very frequent keys."""
-    return (lines.groupBy(key, "context").agg(F.count(F.lit(1)).alias("n"))
-            .groupBy(key).agg(F.count(F.lit(1)).alias("contexts"), F.sum("n").alias("n")))
+def votes(lines: DataFrame) -> DataFrame:
+    """(key, vote) of each text: one divided by the number of its near copies among the texts of ``lines``."""
+    size = F.size("tokens")
+    ends = written(lines.select(
+        "key", "pos", size.alias("size"), F.xxhash64(F.slice("tokens", 1, END_WORDS)).alias("head"),
+        F.xxhash64(F.slice("tokens", F.greatest(size - END_WORDS + 1, F.lit(1)), END_WORDS)).alias("tail")).distinct(), "line_ends")
+    shared = written(ends.select("key", F.explode(F.array("head", "tail")).alias("end")).distinct()
+                     .groupBy("end").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "shared_line_ends")
+    holders = lambda end: shared.select(F.col("end").alias(end), F.col("n").alias(f"{end}_n"))
+    known = ends.join(holders("head"), "head", "left").join(holders("tail"), "tail", "left")
+    copies = F.percentile(F.coalesce(F.greatest("head_n", "tail_n"), F.lit(1)), F.lit(OWN_SHARE), F.col("size"))
+    return known.groupBy("key").agg((1 / copies).alias("vote"))
 
 
 def templated(lines: DataFrame) -> DataFrame:
@@ -55,20 +75,23 @@ def templated(lines: DataFrame) -> DataFrame:
         .groupBy("leaf").agg(F.collect_set("token").alias("constants"))  # 1 / CONSTANT_SHARE for each position at most
     )
     found = placed.join(written(constants, "line_constants"), "leaf").withColumn("fixed", F.array_intersect("placed", "constants"))
-    return found.select("key", "pos", "context", F.xxhash64("leaf", "fixed").alias("template"),
+    return found.select("key", "pos", F.xxhash64("leaf", "fixed").alias("template"),
                         (F.size("fixed") / F.size("tokens")).alias("constant"))
 
 
 def recurring_lines(texts: DataFrame) -> DataFrame:
     """(key, dropped): the positions of boilerplate lines in each text that has any."""
-    lines = parsed_lines(texts)
-    leaves = written(spread(lines, "leaf").where(F.col("contexts") >= MIN_CONTEXTS).select("leaf"), "line_leaves")
-    found = written(templated(written(lines.join(leaves, "leaf"), "leaf_lines")).where(F.col("constant") >= MIN_CONSTANT),
-                    "line_templates")
-    boilerplate = written(spread(found, "template").where(
-        (F.col("contexts") >= MIN_CONTEXTS) & (F.col("contexts") >= MIN_CONTEXT_SHARE * F.col("n"))).select("template"),
-        "boilerplate_templates")
-    return (found.join(boilerplate, "template").select("key", "pos").distinct()
+    lines = in_leaves(parsed_lines(texts))
+    leaves = written(held_widely(lines, "leaf"), "line_leaves")
+    once = lines.join(leaves, "leaf").dropDuplicates(["key", "pos"])
+    found = written(templated(written(once, "leaf_lines")).where(F.col("constant") >= MIN_CONSTANT), "line_templates")
+    holders = written(found.join(written(held_widely(found, "template"), "recurring_templates"), "template")
+                      .select("template", "key").distinct(), "template_holders")
+    suspects = written(holders.select("key").distinct(), "texts_with_templates")
+    weighed = written(votes(parsed_lines(texts.join(suspects, "key"))), "text_votes")
+    boilerplate = written(holders.join(weighed, "key").groupBy("template").agg(F.sum("vote").alias("votes"))
+                          .where(F.col("votes") > MIN_TEXTS - 0.001).select("template"), "boilerplate_templates")
+    return (found.join(boilerplate, "template")
             .groupBy("key").agg(F.collect_set("pos").alias("dropped")))
 
 

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from civicflow.llm.leaks import benchmark_leaks
+from civicflow.llm.line_templates import drop_recurring_lines
 from civicflow.llm.near_copies import near_copy_groups, one_of_each_group
 from civicflow.llm.packing import piece_lengths
 from civicflow.llm.page_text import main_text, parse
@@ -63,6 +64,20 @@ def test_repeats_equal_a_plain_count(docs):
     assert sorted(found, key=str) == sorted(expected, key=str)
 
 
+def without_lines(spark, texts):
+    docs = spark.createDataFrame([*enumerate(texts), (-1, None), (-2, "")], "doc_id long, text string")
+    found = {r["doc_id"]: r["text"] for r in drop_recurring_lines(docs).collect()}
+    assert (found.pop(-1), found.pop(-2)) == (None, "")
+    return [found[i] for i in range(len(texts))]
+
+
+def test_recurring_blocks_go_and_copied_texts_stay(spark):
+    block, copied = [prose(9) for _ in range(4)], [prose(30) for _ in range(6)]
+    own = [prose(20) for _ in range(8)]
+    edited = ["\n".join([*copied[:i % 6], copied[i % 6].replace(" ", f" new{i} ", 1), *copied[i % 6 + 1:]]) for i in range(30)]
+    assert without_lines(spark, ["\n".join([x, *block]) for x in own] + edited) == own + edited
+
+
 def test_edited_benchmark_items_are_found(spark):
     item = prose(40)
     words = item.split()
