@@ -78,6 +78,12 @@ def test_recurring_blocks_go_and_copied_texts_stay(spark):
     assert without_lines(spark, ["\n".join([x, *block]) for x in own] + edited) == own + edited
 
 
+def test_copies_do_not_outvote_other_texts(spark):
+    notice, own = prose(7), [(prose(20), prose(20)) for _ in range(26)]
+    own += own[-1:] * 300
+    assert without_lines(spark, [f"{a}\n{notice}\n{b}" for a, b in own]) == [f"{a}\n{b}" for a, b in own]
+
+
 def test_edited_benchmark_items_are_found(spark):
     item = prose(40)
     words = item.split()
