@@ -1,12 +1,11 @@
 """Benchmark items that leaked into documents, found within an edit distance.
 
-The CGK embedding walks along a word sequence and, at random, stays on a word or
-moves on, which turns edit distance into Hamming distance. A few sampled
-positions of the embedding are one hash of a window; ``REPEATS`` independent
-walks and samples reach the wanted recall. Windows are as long as the item.
-They are taken where a document shares three words in a row with the item,
-which every passage with at most a fifth of its words edited does. Matches are
-confirmed by the exact edit distance in words.
+An item and a passage are compared by their seeds, three words in a row. An edit
+changes three seeds at most, so a passage within the allowed edits keeps a known
+number of the item's seeds, and their offsets between the two differ by no more
+than the edits. Only places with that many are compared by the exact edit
+distance in words, and none is missed, be the item edited or cut off at the
+start or end of a document.
 
 Items go to the workers in blocks of bounded size; documents are read once per
 block and never shuffled.
@@ -22,31 +21,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civicflow.llm.common import MULTIPLIER, rolling_hashes, word_hashes, words
+from civicflow.llm.common import rolling_hashes, word_hashes, words
 
 SEED_WORDS, MIN_ITEM_WORDS, MAX_EDIT_SHARE = 3, 6, 0.2
-#: Independent walks, and positions sampled from each.
-REPEATS, SAMPLED = 16, 2
 ITEMS_PER_BLOCK = 20_000
 #: Words of documents that are handled at a time.
 CHUNK_WORDS = 400_000
 
-_random = np.random.default_rng(7)
-_PLACES = np.sort(_random.random((REPEATS, SAMPLED)), axis=1)
-_COINS = _random.integers(0, 1 << 62, (REPEATS, 256), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-
-
-def sampled_embedding(symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray, repeat: int) -> np.ndarray:
-    """A hash of the sampled positions of each window's embedding; positions are spread over the walk's expected length."""
-    at, out = np.zeros(len(starts), np.int64), np.zeros(len(starts), np.uint64)
-    places = [(p * 1.5 * lengths).astype(np.int64) for p in _PLACES[repeat]]
-    for step in range(int(max((p.max() for p in places if len(p)), default=-1)) + 1):
-        word = np.where(at < lengths, symbols[np.minimum(starts + at, len(symbols) - 1)], np.uint64(0))
-        for p in places:
-            out = np.where(p == step, out * MULTIPLIER + word, out)
-        at += ((word * _COINS[repeat, step % 256]) >> np.uint64(63)).astype(np.int64)
-    return out
-
 
 def edit_match(item: np.ndarray, text: np.ndarray) -> tuple[int, int]:
     """(edits, end) of the part of ``text`` nearest to ``item`` in inserted, deleted and changed words."""
@@ -60,13 +41,15 @@ def edit_match(item: np.ndarray, text: np.ndarray) -> tuple[int, int]:
 
 
 class Items:
-    """Benchmark items ready to be looked up: their words, three-word seeds and embedding hashes."""
+    """Benchmark items ready to be looked up: their words and three-word seeds."""
 
     def __init__(self, ids: list, texts: list[str | None]):
         split = [words(t, lower=True) for t in texts]
         kept = [i for i, w in enumerate(split) if len(w) >= MIN_ITEM_WORDS]
         self.ids, self.words = [ids[i] for i in kept], [word_hashes(split[i], len(split[i])) for i in kept]
         self.lengths = np.array([len(w) for w in self.words], np.int64)
+        self.slack = (MAX_EDIT_SHARE * self.lengths).astype(np.int64)
+        self.least = np.maximum(1, self.lengths - SEED_WORDS + 1 - SEED_WORDS * self.slack)
         if not kept:
             return
         seeds = [rolling_hashes(w, SEED_WORDS) for w in self.words]
@@ -77,9 +60,6 @@ class Items:
         self.offset = np.concatenate([np.arange(c) for c in counts])[order]
         self.quick = np.zeros(1 << 22, bool)
         self.quick[(flat >> np.uint64(42)).astype(np.int64)] = True
-        every = np.concatenate(self.words)
-        starts = np.cumsum(self.lengths) - self.lengths
-        self.hashes = [sampled_embedding(every, starts, self.lengths, r) for r in range(REPEATS)]
 
     def find(self, symbols: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, int, int, int]]:
         """(document, item, first word, end, edits) for documents whose words lie between ``bounds`` in ``symbols``."""
@@ -90,21 +70,22 @@ class Items:
         entry = np.repeat(first - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
         at, item = np.repeat(at, counts), self.item[entry]
         doc = np.searchsorted(bounds, at, "right") - 1
-        begin = np.maximum(at - self.offset[entry], bounds[doc])
-        _, once = np.unique(np.stack([begin, item]), axis=1, return_index=True)
-        begin, item, doc = begin[once], item[once], doc[once]
-        lengths = np.minimum(self.lengths[item], bounds[doc + 1] - begin)
-        near = np.zeros(len(begin), bool)
-        for repeat in range(REPEATS):
-            left = np.flatnonzero(~near)
-            near[left] = sampled_embedding(symbols, begin[left], lengths[left], repeat) == self.hashes[repeat][item[left]]
+        inside = at + SEED_WORDS <= bounds[doc + 1]
+        begin, item, doc = (at - self.offset[entry])[inside], item[inside], doc[inside]
+        order = np.lexsort((begin, item, doc))
+        begin, item, doc = begin[order], item[order], doc[order]
+        places = np.arange(len(begin))
+        last = np.minimum(places + self.least[item] - 1, len(begin) - 1)
+        near = ((last - places == self.least[item] - 1) & (item[last] == item) & (doc[last] == doc)
+                & (begin[last] - begin <= self.slack[item]))
+        near[1:] &= ~(near[:-1] & (begin[1:] == begin[:-1]) & (item[1:] == item[:-1]) & (doc[1:] == doc[:-1]))
         done: dict[tuple[int, int], int] = {}
         for i in np.flatnonzero(near):
             d, j, start, size = int(doc[i]), int(item[i]), int(begin[i]), int(self.lengths[item[i]])
-            if start < done.get((d, j), -1):
+            slack, free = int(self.slack[j]), done.get((d, j), int(bounds[d]))
+            if start + slack < free:
                 continue
-            slack = int(MAX_EDIT_SHARE * size)
-            low, high = max(start - slack, int(bounds[d])), min(start + size + slack, int(bounds[d + 1]))
+            low, high = max(start - slack, free), min(start + size + slack, int(bounds[d + 1]))
             edits, end = edit_match(self.words[j], symbols[low:high])
             if edits <= slack:
                 done[d, j] = low + end

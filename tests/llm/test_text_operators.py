@@ -5,7 +5,8 @@ import random
 import numpy as np
 import pytest
 
-from civicflow.llm.leaks import benchmark_leaks
+from civicflow.llm.common import word_hashes
+from civicflow.llm.leaks import MAX_EDIT_SHARE, Items, benchmark_leaks, edit_match
 from civicflow.llm.line_templates import drop_recurring_lines
 from civicflow.llm.near_copies import near_copy_groups, one_of_each_group
 from civicflow.llm.packing import piece_lengths
@@ -95,6 +96,32 @@ def test_edited_benchmark_items_are_found(spark):
     assert found == {1: 0, 2: 3}
 
 
+def edited_items(n: int):
+    """(item, document) pairs: the item cut off at the document's start or end, or changed in random places."""
+    for i in range(n):
+        item = prose(RNG.randint(6, 60)).split()
+        edits, left = RNG.randint(0, int(MAX_EDIT_SHARE * len(item))), item[:]
+        if i % 3 == 0:
+            yield item, prose(50).split() + item[:len(item) - edits]
+        elif i % 3 == 1:
+            yield item, item[edits:] + prose(50).split()
+        else:
+            for _ in range(edits):
+                at = RNG.randrange(len(left))
+                left[at:at + RNG.randint(0, 1)] = RNG.choice([[], ["new"]])
+            yield item, prose(30).split() + left + prose(30).split()
+
+
+def test_no_edited_or_cut_item_is_missed():
+    pairs = list(edited_items(600))
+    known = Items(list(range(len(pairs))), [" ".join(item) for item, _ in pairs])
+    hashed = [word_hashes([w.encode() for w in doc], len(doc)) for _, doc in pairs]
+    expected = {(i, i): edits for i, doc in enumerate(hashed)
+                if (edits := edit_match(known.words[i], doc)[0]) <= int(MAX_EDIT_SHARE * len(known.words[i]))}
+    found = {(d, j): edits for d, j, _, _, edits in known.find(np.concatenate(hashed), np.cumsum([0, *map(len, hashed)]))}
+    assert len(expected) == len(pairs) and found == expected
+
+
 def test_pieces_are_powers_of_two():
     for total in range(1, 5000, 7):
         pieces = piece_lengths(total, 1024)
