@@ -2,7 +2,8 @@
 
 Each page is parsed into elements, and each element's subtree is hashed. Spark
 counts, for every host, under how many different parents a subtree appears; one
-that recurs widely is part of the site's template and is deleted. What a tag or
+that recurs widely is part of the site's template and is deleted, unless that
+would take most of the article, as with one published on many pages. What a tag or
 class name declares to be a menu, footer, advert or the like goes as well, so
 pages of hosts with few pages come out clean too.
 """
@@ -24,6 +25,8 @@ from civicflow.llm.common import text_key, written
 
 #: Different parents under which a subtree must appear on a host's pages to count as its template.
 MIN_PARENTS = 10
+#: Least number of these parents as a share of the host's different pages.
+MIN_PAGE_SHARE = 0.01
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 DROPPED = frozenset("script style noscript template head title nav footer aside form button select textarea iframe "
@@ -127,8 +130,32 @@ def removable(page: Element) -> Iterator[tuple[int, int]]:
                 todo.append((x, inside))
 
 
+def is_site_part(x: Element, inside: bool, template: frozenset[int] | set[int]) -> bool:
+    """If ``x`` is in the site's template; ``inside`` an article, prose never is."""
+    return x.digest in template and x.tag in CONTAINERS and not (inside and x.tag in PROSE)
+
+
+def is_mostly_template(page: Element, template: frozenset[int] | set[int]) -> bool:
+    """If the template covers most of the article, or of the body if none is marked; links don't count as text."""
+    total, covered = [0, 0], [0, 0]
+    todo: list[tuple] = [(page, False, False)]
+    while todo:
+        node, inside, hidden = todo.pop()
+        for x in node.children:
+            if isinstance(x, str):
+                size = len("".join(x.split()))
+                total[inside] += size
+                covered[inside] += size * hidden
+            elif x.tag != "a" and not x.is_declared(inside):
+                todo.append((x, inside or x.tag in ("article", "main"), hidden or is_site_part(x, inside, template)))
+    marked = total[True] > 0
+    return 2 * covered[marked] > total[marked]
+
+
 def main_text(page: Element, template: frozenset[int] | set[int] = frozenset()) -> str:
     """The blocks of the article, or of the whole body if none is marked, joined by line breaks."""
+    if template and is_mostly_template(page, template):
+        template = frozenset()
     blocks: list[str] = []
     parts: list[str] = []
     marked: list[tuple[int, int]] = []
@@ -149,8 +176,7 @@ def main_text(page: Element, template: frozenset[int] | set[int] = frozenset())
             parts.append(x)
         elif x.tag == "br":
             parts.append(" ")
-        elif not x.is_declared(inside) and not (x.digest in template and not (inside and x.tag in PROSE)
-                                                and x.tag in CONTAINERS):
+        elif not x.is_declared(inside) and not is_site_part(x, inside, template):
             begins = x.tag in ("article", "main") and not inside
             if x.tag in BLOCKS:
                 end_block()
@@ -187,8 +213,10 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
                         text_key(pages[html_col]).alias("key"), pages[html_col].alias("html"))
     subtrees = written(rows.where("html is not null").select("host", "key", "html").mapInArrow(
         _subtrees, "host string, key binary, digest long, parent long"), "page_subtrees")
+    sizes = subtrees.select("host", "key").distinct().groupBy("host").agg(F.count(F.lit(1)).alias("pages"))
     template = (subtrees.select("host", "digest", "parent").distinct().groupBy("host", "digest")
-                .agg(F.count(F.lit(1)).alias("parents")).where(F.col("parents") >= MIN_PARENTS).select("host", "digest"))
+                .agg(F.count(F.lit(1)).alias("parents")).where(F.col("parents") >= MIN_PARENTS).join(sizes, "host")
+                .where(F.col("parents") >= MIN_PAGE_SHARE * F.col("pages")).select("host", "digest"))
     found = (subtrees.join(written(template, "site_templates"), ["host", "digest"]).groupBy("host", "key")
              .agg(F.collect_set("digest").alias("template")))
     text = _extract(F.coalesce("html", F.lit("")), "template")

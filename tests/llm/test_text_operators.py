@@ -10,7 +10,7 @@ from civicflow.llm.leaks import MAX_EDIT_SHARE, Items, benchmark_leaks, edit_mat
 from civicflow.llm.line_templates import drop_recurring_lines
 from civicflow.llm.near_copies import near_copy_groups, one_of_each_group
 from civicflow.llm.packing import piece_lengths
-from civicflow.llm.page_text import main_text, parse
+from civicflow.llm.page_text import extract_text, main_text, parse
 from civicflow.llm.quotes import reply_order
 from civicflow.llm.repeats import LENGTH, drop_repeats
 from civicflow.llm.repetition import measure, repetition_profile
@@ -135,6 +135,19 @@ def test_page_text_leaves_site_parts_out():
     assert main_text(parse(None)) == ""
 
 
+def test_articles_on_many_pages_keep_their_body(spark):
+    # Made-up pages for the test: one body under 12 titles, in one part or several, and other articles with the same box.
+    parts = [prose(40) for _ in range(3)]
+    one, several = f"<div><p>{parts[0]}</p></div>", "".join(f"<section><p>{x}</p></section>" for x in parts)
+    box, other = "<div><p>Buy now</p></div>", [prose(30) for _ in range(12)]
+    made = [(f"<article><h1>One {i}</h1>{one}</article>", f"One {i}\n{parts[0]}") for i in range(12)]
+    made += [(f"<div><h1>Many {i}</h1>{several}</div>", "\n".join([f"Many {i}", *parts])) for i in range(12)]
+    made += [(f"<article><p>{x}</p>{box}</article>", x) for x in other]
+    pages = spark.createDataFrame([(i, "http://site.example/", f"<body>{html}</body>") for i, (html, _) in enumerate(made)],
+                                  "page_id long, url string, html string")
+    assert {r["page_id"]: r["text"] for r in extract_text(pages).collect()} == {i: text for i, (_, text) in enumerate(made)}
+
+
 def test_replies_follow_their_quotes(spark):
     # Made-up mail exchange for the test.
     rows = [(1, 0, "a", "hello there"), (1, 1, "b", "> Hello  there\nhi"), (1, 2, "a", "> > hello there\n> hi\nbye"), (1, 3, "b", None)]
