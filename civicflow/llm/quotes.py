@@ -1,9 +1,10 @@
 """Conversations rebuilt from messages that quote each other.
 
 Lines that begin with ``>`` are quoted, one level for each mark. Every quoted
-line of the first level is looked up by the hash of its normalised text among
-the lines that others wrote themselves; the message that wrote most of them is
-the one answered. Quotes are then dropped and messages put in reply order.
+line is looked up by the hash of its normalised text among the lines that others
+wrote themselves. The message that wrote most of the least deeply quoted lines
+is the one answered. Quotes are then dropped, and the answers are followed back
+to the first message to put all in reply order.
 """
 
 from __future__ import annotations
@@ -11,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from civicflow.llm.common import written
+
 _MARKS = r"^(?:[ \t]*>)+[ \t]?"
 
 
@@ -18,11 +21,25 @@ def _line_hash(line):
     return F.xxhash64(F.lower(F.btrim(F.regexp_replace(line, r"\s+", " "))))
 
 
+def reply_depths(parents: DataFrame) -> DataFrame:
+    """``parents`` (conv_id, turn, parent_turn) with ``depth``, the number of answers from the first message to each.
+
+    Every round doubles the distance that is followed, so long exchanges take few rounds.
+    """
+    steps = written(parents.select("*", F.col("parent_turn").alias("up"), F.lit(1).alias("depth")), "reply_steps")
+    while not steps.where("up is not null").isEmpty():
+        above = steps.select("conv_id", F.col("turn").alias("up"), F.col("up").alias("next"), F.col("depth").alias("more"))
+        steps = written(steps.join(above, ["conv_id", "up"], "left").select(
+            "conv_id", "turn", "parent_turn", F.col("next").alias("up"),
+            (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth")), "reply_steps")
+    return steps.drop("up")
+
+
 def reply_order(messages: DataFrame) -> DataFrame:
     """(conv_id, turn, role, parent_turn, depth, n_quoted, text) of every message, quotes removed.
 
-    ``depth`` is the deepest level quoted; sort a conversation by it and then by
-    turn. ``parent_turn`` is null if nothing is quoted or no earlier message
+    ``depth`` counts the answers that lead to a message; sort a conversation by
+    it and then by turn. ``parent_turn`` is null if nothing is quoted or no earlier message
     wrote it. A line that several messages wrote counts for the first. Null
     texts stay null; messages that are equal rows stay as they are.
     """
@@ -30,16 +47,16 @@ def reply_order(messages: DataFrame) -> DataFrame:
     lines = F.transform(F.split("text", "\n"), lambda x: F.struct(level(x).alias("level"), x.alias("line")))
     parsed = messages.select("conv_id", "turn", "role", "text", lines.alias("lines"))
     own = F.array_join(F.transform(F.filter("lines", lambda x: x["level"] == 0), lambda x: x["line"]), "\n")
-    each = parsed.select("conv_id", "turn", F.explode("lines").alias("x")).select(
+    each = written(parsed.select("conv_id", "turn", F.explode("lines").alias("x")).select(
         "conv_id", "turn", "x.level", _line_hash(F.regexp_replace("x.line", _MARKS, "")).alias("hash")).where(
-        F.col("hash") != _line_hash(F.lit("")))
+        F.col("hash") != _line_hash(F.lit(""))), "message_lines")
     written_by = each.where("level = 0").groupBy("conv_id", "hash").agg(F.min("turn").alias("origin"))
-    quoted = each.where("level = 1").groupBy("conv_id", "turn", "hash").agg(F.count(F.lit(1)).alias("n"))
-    parents = (quoted.join(written_by, ["conv_id", "hash"]).where("origin < turn").groupBy("conv_id", "turn", "origin")
-               .agg(F.sum("n").alias("n")).groupBy("conv_id", "turn").agg(F.max(F.struct("n", "origin")).alias("best"))
+    quoted = each.where("level > 0").groupBy("conv_id", "turn", "level", "hash").agg(F.count(F.lit(1)).alias("n"))
+    parents = (quoted.join(written_by, ["conv_id", "hash"]).where("origin < turn").groupBy("conv_id", "turn", "level", "origin")
+               .agg(F.sum("n").alias("n")).groupBy("conv_id", "turn")
+               .agg(F.max(F.struct(-F.col("level"), "n", "origin")).alias("best"))
                .select("conv_id", "turn", F.col("best.origin").alias("parent_turn")))
-    deepest = F.coalesce(F.array_max(F.transform("lines", lambda x: x["level"])), F.lit(0))
-    return parsed.join(parents, ["conv_id", "turn"], "left").select(
-        "conv_id", "turn", "role", "parent_turn", deepest.alias("depth"),
+    return parsed.join(reply_depths(parents), ["conv_id", "turn"], "left").select(
+        "conv_id", "turn", "role", "parent_turn", F.coalesce("depth", F.lit(0)).alias("depth"),
         F.coalesce(F.size(F.filter("lines", lambda x: x["level"] > 0)), F.lit(0)).alias("n_quoted"),
         F.btrim(own, F.lit("\n")).alias("text"))

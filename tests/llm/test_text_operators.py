@@ -156,6 +156,15 @@ def test_replies_follow_their_quotes(spark):
     assert found == {0: (None, 0, "hello there"), 1: (0, 1, "hi"), 2: (1, 2, "bye"), 3: (None, 0, None)}
 
 
+def test_answers_are_followed_through_trimmed_quotes(spark):
+    # Made-up mail exchange for the test: turn 3 trims the older quotes, turn 4 all but the older one.
+    texts = ["one", "> one\ntwo", "> > one\n> two\nthree", "> three\nfour", "> > three\nfive", "> four\n> > > one\n> > > two\nsix"]
+    rows = [(1, i, "a", t) for i, t in enumerate(texts)]
+    found = reply_order(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()
+    assert {r["turn"]: (r["parent_turn"], r["depth"]) for r in found} == {
+        0: (None, 0), 1: (0, 1), 2: (1, 2), 3: (2, 3), 4: (2, 3), 5: (3, 4)}
+
+
 @pytest.mark.parametrize("width", [2, 4])
 def test_token_files_give_their_documents_back(spark, tmp_path, width):
     lengths = {"a": [1, 5, BLOCK_TOKENS - 6, 1, 2 * BLOCK_TOKENS + 3, 9], "b": [4], "unfinished": [3], "empty": []}
