@@ -7,11 +7,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from civicflow.llm.conversation_repair import repair_summary
 from civicflow.llm.leaks import benchmark_leaks
 from civicflow.llm.line_templates import drop_recurring_lines
+from civicflow.llm.metric_tree import nearest_by_product, whole_numbers
 from civicflow.llm.near_copies import near_copy_groups
 from civicflow.llm.packing import pack
 from civicflow.llm.page_text import extract_text
+from civicflow.llm.periodic_runs import periodic_runs
 from civicflow.llm.quality import with_quality
 from civicflow.llm.repeats import drop_repeats
 from civicflow.llm.repetition import repetition_profile
@@ -70,3 +73,24 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
     """What is left of every document without 400-byte strings that occur more than once."""
     return drop_repeats(read_table(spark, tables_dir, "documents")).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five best matches by inner product of every fiftieth vector, among all others."""
+    vectors = read_table(spark, tables_dir, "embeddings").select(F.col("vec_id").alias("id"), whole_numbers("embedding").alias("vector"))
+    return nearest_by_product(vectors, vectors.where("id % 50 = 0")).withColumnRenamed("id", "vec_id")
+
+
+def repetition_runs(docs: DataFrame) -> DataFrame:
+    """Counts and digests of the periodic runs of every document, and the run with the most periods."""
+    line = lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n"))
+    return periodic_runs(docs).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "start", "length", "period",
+        F.expr("1000 * length div period").alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform("runs", line), ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def conversation_repairs(messages: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Faults, cheapest repair and repaired digest of every conversation."""
+    return repair_summary(messages, conversations)
