@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from civicflow.llm.common import text_key, written
+from civicflow.llm.common import written
 
 BLOCK = 4
 DELETE, RENAME, INSERT, CUT_OFF = 3, 2, 2, 1
@@ -179,18 +179,17 @@ def _judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return _in_batches(_judged(batches), **counts, audit=pa.string())
 
 
-def _ordered(messages: DataFrame) -> DataFrame:
-    """Messages with nulls as one space, a digest of each, and room for other rows of their conversation."""
-    filled = messages.select("conv_id", "turn", *[F.coalesce(c, F.lit(" ")).alias(c) for c in ("role", "text")])
-    return filled.withColumn("digest", text_key(F.concat_ws(":", F.length("role"), "role", "text")))
+def _filled(messages: DataFrame) -> DataFrame:
+    """Messages with nulls as one space."""
+    return messages.select("conv_id", "turn", *[F.coalesce(c, F.lit(" ")).alias(c) for c in ("role", "text")])
 
 
 def repair_plans(messages: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
     """What is wrong with each conversation and how to mend it at least cost.
 
     ``messages`` has conv_id, turn (long), role and text; messages of one turn
-    follow each other in a fixed order, those without a turn come first, and a
-    null role or text counts as one space. ``conversations`` (conv_id) adds
+    go by role and text, those without a turn come first, and a null role or
+    text counts as one space. ``conversations`` (conv_id) adds
     those of which no message is left. Returns conv_id, gaps (turns that are
     missing between the first and the last), the number of blank, duplicate and
     truncated messages, illegal (neighbours whose roles can't follow each
@@ -199,26 +198,25 @@ def repair_plans(messages: DataFrame, conversations: DataFrame | None = None) ->
 
     A message costs one byte in the task that plans its conversation.
     """
-    rows = _ordered(messages)
-    repeats = Window.partitionBy("conv_id", "digest").orderBy("turn")
+    rows = _filled(messages)
+    repeats = Window.partitionBy("conv_id", "role", "text").orderBy("turn")
     end = F.right(F.rtrim("text", F.lit(" \t\n\x0b\f\r")), F.lit(1))
     fault = (F.when(~F.col("text").rlike(NOT_BLANK), 1).when(F.row_number().over(repeats) > 1, 2)
              .when(~end.isin(".", "!", "?"), 3).otherwise(0))
-    facts = rows.select("conv_id", F.lit(True).alias("present"), "turn", F.left("role", F.lit(1)).alias("role"),
-                        fault.alias("fault"), "digest")
+    facts = rows.select("conv_id", F.lit(True).alias("present"), "turn", "role", "text", fault.alias("fault"))
     if conversations is not None:
         facts = facts.unionByName(conversations.select("conv_id", F.lit(False).alias("present")).distinct(), allowMissingColumns=True)
     # Of equal messages of a turn, the one that isn't a duplicate comes first.
-    placed = facts.repartition("conv_id").sortWithinPartitions(
-        "conv_id", "turn", "digest", F.col("fault") == 2).drop("digest")
+    placed = (facts.repartition("conv_id").sortWithinPartitions("conv_id", "turn", "role", "text", F.col("fault") == 2)
+              .select("conv_id", "present", "turn", F.left("role", F.lit(1)), "fault"))
     return placed.mapInArrow(_judge, "conv_id long, gaps long, blank long, duplicate long, truncated long, illegal long, "
                                      "cost long, audit string")
 
 
 def _replayed(messages: DataFrame, plans: DataFrame, use: Callable[..., Iterator[tuple]], **columns: pa.DataType) -> DataFrame:
     """The rows that ``use`` makes of (conv_id, repaired messages) for each conversation, whose texts stream past in order."""
-    rows = (_ordered(messages).unionByName(plans.select("conv_id", "audit"), allowMissingColumns=True)
-            .repartition("conv_id").sortWithinPartitions("conv_id", F.col("audit").isNull(), "turn", "digest")
+    rows = (_filled(messages).unionByName(plans.select("conv_id", "audit"), allowMissingColumns=True)
+            .repartition("conv_id").sortWithinPartitions("conv_id", F.col("audit").isNull(), "turn", "role", "text")
             .select("conv_id", "audit", "role", "text"))
 
     def replayed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
