@@ -4,6 +4,9 @@ Lines are parsed by a tree of fixed depth: token count, then the leading tokens
 with numbers masked. In the leaves that several texts reach, a token that is rare
 at its position counts as a variable field; the rest is the line's template. A
 template is boilerplate when several texts hold it that are otherwise unlike.
+Short lines recur by chance: the fewer words, the larger the share of all texts
+that must hold them, and a line of a word or two never goes by itself. Two neighbouring
+lines are judged as one, too, so the short lines of a recurring block go with it.
 Lines that recur only because their whole text was copied, with or without
 edits, are for near-copy removal to judge, so they stay: equal texts count once,
 and near copies of a text share one vote.
@@ -14,7 +17,7 @@ and a frequent line is only ever a counter, never a gathered group.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from civicflow.llm.common import text_key, written
@@ -23,6 +26,8 @@ from civicflow.llm.common import text_key, written
 DEPTH = 3
 #: Texts, near copies counted as one, that make a template boilerplate.
 MIN_TEXTS = 5
+#: Fewest words that are judged, and by how much each word lowers the share of texts that hold the same words by chance.
+MIN_WORDS, WORD_CHANCE = 4, 0.25
 #: A text has as many near copies as there are texts with its rarest lines; these make up this share of its words.
 OWN_SHARE = 0.2
 #: Words at either end by which a line is known again after an edit.
@@ -65,7 +70,7 @@ def votes(lines: DataFrame) -> DataFrame:
 
 
 def templated(lines: DataFrame) -> DataFrame:
-    """``lines`` with ``template``, a hash of the leaf and the constant tokens, and ``constant``, their share."""
+    """``lines`` with ``template``, a hash of the leaf and the constant tokens, ``constant``, their share, and ``words``."""
     placed = lines.withColumn("placed", F.transform("tokens", lambda t, i: F.concat_ws(":", i, t)))
     totals = lines.groupBy("leaf").agg(F.count(F.lit(1)).alias("total"))
     constants = (
@@ -76,7 +81,20 @@ def templated(lines: DataFrame) -> DataFrame:
     )
     found = placed.join(written(constants, "line_constants"), "leaf").withColumn("fixed", F.array_intersect("placed", "constants"))
     return found.select("key", "pos", F.xxhash64("leaf", "fixed").alias("template"),
-                        (F.size("fixed") / F.size("tokens")).alias("constant"))
+                        (F.size("fixed") / F.size("tokens")).alias("constant"), F.size("tokens").alias("words"))
+
+
+def units(lines: DataFrame) -> DataFrame:
+    """(key, unit, words, places) of each line and of each two neighbours, a blank line between them or not."""
+    following = Window.partitionBy("key").orderBy("pos")
+    after = F.lead(F.struct("pos", "template", "words")).over(following)
+    both = lines.withColumn("after", after)
+    one = F.struct(F.col("template").alias("unit"), "words", F.array("pos").alias("places"))
+    two = F.struct(F.xxhash64("template", "after.template").alias("unit"), (F.col("words") + F.col("after.words")).alias("words"),
+                   F.array("pos", "after.pos").alias("places"))
+    near = F.col("after.pos") - F.col("pos") <= 2
+    return (both.select("key", F.explode(F.when(near, F.array(one, two)).otherwise(F.array(one))).alias("u"))
+            .select("key", "u.*").where(F.col("words") >= MIN_WORDS))
 
 
 def recurring_lines(texts: DataFrame) -> DataFrame:
@@ -85,13 +103,16 @@ def recurring_lines(texts: DataFrame) -> DataFrame:
     leaves = written(held_widely(lines, "leaf"), "line_leaves")
     once = lines.join(leaves, "leaf").dropDuplicates(["key", "pos"])
     found = written(templated(written(once, "leaf_lines")).where(F.col("constant") >= MIN_CONSTANT), "line_templates")
-    holders = written(found.join(written(held_widely(found, "template"), "recurring_templates"), "template")
-                      .select("template", "key").distinct(), "template_holders")
+    judged = written(units(found.join(written(held_widely(found, "template"), "recurring_templates"), "template")), "line_units")
+    holders = written(judged.join(written(held_widely(judged, "unit"), "recurring_units"), "unit")
+                      .select("unit", "words", "key").distinct(), "unit_holders")
     suspects = written(holders.select("key").distinct(), "texts_with_templates")
     weighed = written(votes(parsed_lines(texts.join(suspects, "key"))), "text_votes")
-    boilerplate = written(holders.join(weighed, "key").groupBy("template").agg(F.sum("vote").alias("votes"))
-                          .where(F.col("votes") > MIN_TEXTS - 0.001).select("template"), "boilerplate_templates")
-    return (found.join(boilerplate, "template")
+    n_texts = texts.agg(F.approx_count_distinct("key")).first()[0]
+    by_chance = n_texts * F.pow(F.lit(WORD_CHANCE), "words")
+    boilerplate = written(holders.join(weighed, "key").groupBy("unit", "words").agg(F.sum("vote").alias("votes"))
+                          .where(F.col("votes") > MIN_TEXTS + by_chance - 0.001).select("unit"), "boilerplate_units")
+    return (judged.join(boilerplate, "unit").select("key", F.explode("places").alias("pos"))
             .groupBy("key").agg(F.collect_set("pos").alias("dropped")))
 
 

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 #: Vectors in a tree, and queries that search it at a time.
 BLOCK, QUERIES = 20_000, 20_000
-#: Children of an inner page, and members of a leaf page.
+#: Most children of an inner page, and members of a leaf page.
 CHILDREN, MEMBERS = 32, 512
 #: Whole numbers up to here, and their sums, are exact in floating point.
 EXACT = float(1 << 53)
@@ -62,11 +62,12 @@ class MetricTree:
                 self.order[placed:page.last], self.distances[placed:page.last] = rows[nearest], away[nearest]
                 placed = page.last
                 continue
-            routers = points[rows[np.linspace(0, len(rows) - 1, CHILDREN).astype(int)]]
+            count = min(CHILDREN, 1 + 2 * len(rows) // MEMBERS)
+            routers = points[rows[np.linspace(0, len(rows) - 1, count).astype(int)]]
             squares = (routers**2).sum(axis=1)
             part = np.argmin(squares - 2 * points[rows] @ routers.T, axis=1)
             if np.bincount(part).max() > 0.9 * len(rows):  # many equal vectors: any split will do
-                part = np.arange(len(rows)) * CHILDREN // len(rows)
+                part = np.arange(len(rows)) * count // len(rows)
             for i in np.unique(part):
                 page.children.append(Page(routers[i], float(np.linalg.norm(routers[i] - page.router))))
                 todo.append((page.children[-1], rows[part == i]))

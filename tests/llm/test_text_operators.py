@@ -79,6 +79,14 @@ def test_recurring_blocks_go_and_copied_texts_stay(spark):
     assert without_lines(spark, ["\n".join([x, *block]) for x in own] + edited) == own + edited
 
 
+def test_ordinary_short_lines_stay(spark):
+    license_lines = ["Permission to use this file is granted to all", "(see below)", "provided that this notice stays in every copy"]
+    code = [f"def {prose(1)}({prose(1)}) {{\n  {prose(4)};\n}}\n" for _ in range(40)]
+    said = [f"{prose(12)}\nYes.\n{prose(9)}\nOf.\n{prose(11)}" for _ in range(40)]
+    licensed = ["\n".join([*license_lines, x]) for x in code[:20]]
+    assert without_lines(spark, licensed + code[20:] + said) == code + said
+
+
 def test_copies_do_not_outvote_other_texts(spark):
     notice, own = prose(7), [(prose(20), prose(20)) for _ in range(26)]
     own += own[-1:] * 300
