@@ -38,31 +38,54 @@ BLOCKS = frozenset("address article aside blockquote body caption dd details div
 CONTAINERS = frozenset("div section header table ul ol dl p span figure details".split()) | DROPPED
 #: Text in these is the article's own prose even if other pages quote it.
 PROSE = frozenset("p ul ol dl table figure span details".split())
-#: Words in class or id that declare something other than the article.
+#: Elements that are never text to read, whatever they hold.
+UNREAD = frozenset("script style noscript template head title select textarea iframe object svg canvas button".split())
+#: Words of a class or id that declare something other than the article, if all others of the name only say where it is.
 LABELS = frozenset("ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie "
                    "cookies disqus footer header masthead menu modal nav navbar navigation newsletter notice popup promo "
                    "related share sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
+PLACES = frozenset("area bar block blog bottom box buttons container content entry first footer global group icons inner item items "
+                   "last left links list local main outer page post primary right secondary section site sticky text thread top "
+                   "wrap wrapper".split())
 #: Open elements that a start tag ends: itself, or those named.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
         "th": {"td", "th"}, "option": {"option"}, "tbody": {"tr", "td", "th", "thead"}}
-_LABEL = re.compile(r"[^a-z0-9]+")
+_PART = re.compile(r"[-_]+")
 
 
 class Element:
     """A tag with its children: texts and elements in page order."""
 
-    __slots__ = ("tag", "labels", "children", "digest")
+    __slots__ = ("tag", "labels", "children", "digest", "size", "holds_article")
 
     def __init__(self, tag: str, attrs: list[tuple[str, str | None]] = ()):
-        self.tag, self.children, self.digest = tag, [], 0
-        self.labels = {x for k, v in attrs if k in ("class", "id") and v for x in _LABEL.split(v.lower())}
+        self.tag, self.children, self.digest, self.size, self.holds_article = tag, [], 0, 0, False
+        self.labels = set()
+        for name in (x for k, v in attrs if k in ("class", "id") and v for x in v.lower().split()):
+            parts = {x for x in _PART.split(name) if x}
+            if parts <= LABELS | PLACES:
+                self.labels |= parts & LABELS
+
+    def measure(self) -> None:
+        """Count the text outside links, and look for an article or main heading; its elements are measured already."""
+        below = [x for x in self.children if isinstance(x, Element)]
+        is_comment = not {"comment", "comments"}.isdisjoint(self.labels)
+        self.holds_article = not is_comment and (self.tag in ("article", "main", "h1") or any(x.holds_article for x in below))
+        if self.tag != "a" and self.tag not in UNREAD:
+            self.size = sum(x.size for x in below) + sum(len("".join(x.split())) for x in self.children if isinstance(x, str))
 
     def is_declared(self, in_article: bool) -> bool:
-        """If its tag or names say that this isn't part of the article."""
-        if self.tag in DROPPED or self.tag == "header" and not in_article:
+        """If its tag or names say that this isn't part of the article.
+
+        What holds the article itself is kept, as with a page that is one large form.
+        """
+        if self.tag in UNREAD:
             return True
-        if self.tag in ("html", "body", "main"):
+        if self.tag in ("html", "body", "main") or (
+                self.holds_article and self.tag != "article" and (self.tag == "form" or not in_article)):
             return False
+        if self.tag in DROPPED or self.tag == "header" and not in_article:
+            return True
         names = {"comment", "comments"} if self.tag == "article" else LABELS - {"header"} if in_article else LABELS
         return not names.isdisjoint(self.labels)
 
@@ -114,6 +137,10 @@ def parse(html: str | None) -> Element:
         for x in node.children:
             parts.append(f"<{x.digest}>" if isinstance(x, Element) else " ".join(x.split()))
         node.digest = xxhash.xxh3_64_intdigest("\0".join(parts)) - (1 << 63)
+        node.measure()
+    for node in order:
+        if node.tag == "form" and 2 * node.size > page.size:
+            node.holds_article = True
     return page
 
 

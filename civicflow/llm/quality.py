@@ -1,19 +1,18 @@
 """A quality classifier trained by two views that teach each other.
 
 One classifier sees the words and the look of a text, the other what is known
-about its page: language, source and length. Each labels the documents of an
-unlabelled pool it is sure about, and the other learns from them in the next
-round. At the end both are calibrated on labelled documents that neither was
-trained on, and their evidence is added to score every document.
-
-Training uses a bounded sample of documents on the driver; scoring is one pass
-over all of them without a shuffle.
+about its page: language, source and length. Both start from a sample of labelled
+documents. In each round they judge all documents, and each learns from those
+that the other is sure about: Spark counts their features, and the view starts
+again from these counts. At the end both are calibrated on labelled documents
+that neither was trained on, and their evidence is added to score every document.
 """
 
 from __future__ import annotations
 
 import re
 import zlib
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,17 +22,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType
 
-#: Most documents (on average) that are taken for training with and without a label, at any corpus size.
-LABELLED, POOL = 12_000, 3_000
-ROUNDS, SURE, TAUGHT = 3, 0.97, 400
-#: A feature counts if so many documents of the sample have it.
-MIN_DOCUMENTS = 3
+from civicflow.llm.common import written
+
+#: Most labelled documents (on average) that both views start from, at any corpus size.
+LABELLED = 12_000
+#: A view is sure of a document at these log odds, about 97 to 3.
+ROUNDS, SURE = 3, 3.5
+#: A feature counts if so many documents have it. Features are hashed into so many slots.
+MIN_DOCUMENTS, SLOTS = 3, 1 << 17
 
 _WORD = re.compile(r"[^\W\d_]+")
 
 
 def _slot(name: str) -> int:
-    return zlib.crc32(name.encode("utf-8", "surrogatepass")) - (1 << 31)
+    return zlib.crc32(name.encode("utf-8", "surrogatepass")) % SLOTS
 
 
 def _tenths(part: int, whole: int) -> int:
@@ -57,34 +59,43 @@ def page_features(lang: str | None, source: str | None, n_chars: int | None) ->
 
 
 class View:
-    """Logistic regression over present features, trained by full-batch Adam."""
+    """Logistic regression over present features, trained by full-batch Adam on ``rows``.
+
+    ``expected`` holds what other documents say about each feature; training
+    starts there, and features that ``rows`` hardly show keep that weight.
+    """
 
     def __init__(self, rows: pa.ListArray):
-        flat, sizes = rows.flatten().to_numpy(), rows.value_lengths().to_numpy()
-        self.slots, at, seen = np.unique(flat, return_inverse=True, return_counts=True)
-        common = seen >= MIN_DOCUMENTS
-        used = common[at]
-        self.slots, self.at = self.slots[common], (np.cumsum(common) - 1)[at[used]]
-        self.owner, self.count = np.repeat(np.arange(len(sizes)), sizes)[used], len(sizes)
-        self.weights, self.bias = np.zeros(len(self.slots)), 0.0
+        sizes = rows.value_lengths().to_numpy()
+        self.at, self.owner, self.count = rows.flatten().to_numpy(), np.repeat(np.arange(len(sizes)), sizes), len(sizes)
+        self.seen = np.bincount(self.at, minlength=SLOTS) >= MIN_DOCUMENTS
+        self.expected, self.weights, self.bias = np.zeros(SLOTS), np.zeros(SLOTS), 0.0
 
     def margins(self) -> np.ndarray:
         return np.bincount(self.owner, self.weights[self.at], self.count) + self.bias
 
-    def fit(self, target: np.ndarray, chosen: np.ndarray, steps: int = 70, decay: float = 1e-5) -> None:
+    def expect(self, documents: np.ndarray, totals: np.ndarray, good: np.ndarray, chosen: np.ndarray) -> None:
+        """Start again from ``documents``: how many poor and good ones of the ``totals`` have each feature."""
+        odds = np.log((documents[1] + 1) / (totals[1] + 2)) - np.log((documents[0] + 1) / (totals[0] + 2))
+        self.weights, self.bias = np.where(documents.sum(axis=0) >= MIN_DOCUMENTS, odds, 0.0), 0.0
+        scale, self.bias = calibrate(self.margins()[chosen], good[chosen])
+        self.expected = self.weights = scale * self.weights
+
+    def fit(self, target: np.ndarray, chosen: np.ndarray, steps: int = 150, decay: float = 1e-3) -> None:
         """Learn ``target`` on the rows that ``chosen`` marks."""
-        used = chosen[self.owner]
+        used = chosen[self.owner] & self.seen[self.at]
         at, owner, total = self.at[used], self.owner[used], max(1, chosen.sum())
-        size = len(self.slots)
-        mean, square = np.zeros(size + 1), np.zeros(size + 1)
+        fixed = np.bincount(self.owner, np.where(self.seen, 0, self.weights)[self.at], self.count)
+        weights, bias, mean, square = self.weights.copy(), self.bias, np.zeros(SLOTS + 1), np.zeros(SLOTS + 1)
         for step in range(1, steps + 1):
-            z = np.bincount(owner, self.weights[at], self.count) + self.bias
+            z = np.bincount(owner, weights[at], self.count) + fixed + bias
             error = np.where(chosen, _sigmoid(z) - target, 0) / total
-            slope = np.append(np.bincount(at, error[owner], size) + decay * self.weights, error.sum())
+            slope = np.append(np.bincount(at, error[owner], SLOTS) + decay * (weights - self.expected), error.sum())
             mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
             move = 0.1 * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-6)
-            self.weights -= move[:-1]
-            self.bias -= move[-1]
+            weights -= move[:-1]
+            bias -= move[-1]
+        self.weights, self.bias = weights, float(bias)
 
 
 def _sigmoid(z):
@@ -105,19 +116,23 @@ def calibrate(margins: np.ndarray, target: np.ndarray) -> tuple[float, float]:
 
 @dataclass
 class Evidence:
-    """One view's calibrated weights; features it hasn't learned weigh nothing."""
+    """One view's calibrated weights; features that no document taught weigh nothing."""
 
-    slots: np.ndarray
     weights: np.ndarray
     bias: float
 
     @classmethod
-    def of(cls, view: View, a: float, b: float) -> Evidence:
-        return cls(np.append(view.slots, 1 << 40), np.append(a * view.weights, 0.0), a * view.bias + b)
+    def of(cls, view: View, good: np.ndarray, held: np.ndarray) -> Evidence:
+        """Calibrated on the rows that ``held`` marks."""
+        a, b = calibrate(view.margins()[held], good[held])
+        return cls(a * view.weights, a * view.bias + b)
 
     def margin(self, found: list[int]) -> float:
-        at = np.searchsorted(self.slots, found)
-        return float(self.weights[at][self.slots[at] == found].sum()) + self.bias
+        return float(self.weights[found].sum()) + self.bias
+
+    def margins(self, rows: pa.ListArray) -> np.ndarray:
+        sizes = rows.value_lengths().to_numpy()
+        return np.bincount(np.repeat(np.arange(len(sizes)), sizes), self.weights[rows.flatten().to_numpy()], len(sizes)) + self.bias
 
 
 @dataclass
@@ -140,55 +155,73 @@ class QualityModel:
         return F.pandas_udf(scored, DoubleType())(text, lang, source, n_chars)
 
 
-def co_train(content: pa.ListArray, page: pa.ListArray, good: np.ndarray) -> QualityModel:
-    """Train both views; ``good`` is 1, 0, or nan for a document of the unlabelled pool."""
-    known = ~np.isnan(good)
-    held = known & (np.arange(len(good)) % 5 == 0)
+def taught(features: DataFrame, judges: list[Evidence]) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each view, what the other one teaches it: (documents with each feature, all documents), poor and good ones apart.
+
+    Every document counts of which the other view is sure. Tasks add up their
+    own documents, so only sums over the ``SLOTS`` features leave them.
+    """
+    shared = features.sparkSession.sparkContext.broadcast(judges)
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((2, 2, SLOTS + 1), np.int64)  # view, label, feature; the last one counts documents
+        for batch in batches:
+            for view, rows in enumerate(batch.columns):
+                margins = shared.value[1 - view].margins(batch.column(1 - view))
+                sizes, slots = rows.value_lengths().to_numpy(), rows.flatten().to_numpy()
+                for label, sure in enumerate((margins <= -SURE, margins >= SURE)):
+                    sums[view, label, :SLOTS] += np.bincount(slots[np.repeat(sure, sizes)], minlength=SLOTS)
+                    sums[view, label, SLOTS] += sure.sum()
+        places = np.flatnonzero(sums)
+        yield pa.RecordBatch.from_arrays([pa.array(places), pa.array(sums.ravel()[places])], names=["place", "n"])
+
+    table = (features.select("content", "page").mapInArrow(counted, "place long, n long").groupBy("place")
+             .agg(F.sum("n").alias("n")).toArrow())
+    sums = np.zeros(4 * (SLOTS + 1), np.int64)
+    sums[table["place"].to_numpy()] = table["n"].to_numpy()
+    return [(view[:, :SLOTS], view[:, SLOTS]) for view in sums.reshape(2, 2, -1)]
+
+
+def co_train(content: pa.ListArray, page: pa.ListArray, good: np.ndarray, features: DataFrame) -> QualityModel:
+    """Train both views on labelled rows (``good`` is 1 or 0), and let them teach each other with all of ``features``."""
+    held = np.arange(len(good)) % 5 == 0
     views = View(content), View(page)
-    targets = [np.nan_to_num(good), np.nan_to_num(good)]
-    chosen = [known & ~held, known & ~held]
     for turn in range(ROUNDS):
-        for view, target, rows in zip(views, targets, chosen):
-            view.fit(target, rows)
-        if turn == ROUNDS - 1:
-            break
-        for i, view in enumerate(views):
-            a, b = calibrate(view.margins()[held], good[held])
-            p, other = _sigmoid(a * view.margins() + b), 1 - i
-            for label, belief in ((1, p), (0, 1 - p)):
-                sure = np.flatnonzero(~known & ~chosen[other] & (belief >= SURE))
-                taught = sure[np.argsort(-belief[sure], kind="stable")[:TAUGHT]]
-                targets[other][taught], chosen[other][taught] = label, True
+        for view in views:
+            view.fit(good, ~held)
+        judges = [Evidence.of(view, good, held) for view in views]
+        if turn < ROUNDS - 1:
+            for view, lesson in zip(views, taught(features, judges)):
+                view.expect(*lesson, good, ~held)
     share = np.clip(good[held].mean() if held.any() else 0.5, 0.01, 0.99)
-    (a, b), (c, d) = (calibrate(v.margins()[held], good[held]) for v in views)
-    return QualityModel(Evidence.of(views[0], a, b), Evidence.of(views[1], c, d), float(np.log(share / (1 - share))))
+    return QualityModel(*judges, float(np.log(share / (1 - share))))
 
 
 def train_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
     """Learn from ``labels`` (doc_id, quality, toxic) what a good document is: of quality and not toxic.
 
-    Documents are drawn by a hash of their id. Of conflicting labels the worst
-    counts; labels without a document, and null labels, are ignored.
+    All documents take part in the lessons between the views. The labelled ones that both start from
+    are drawn by a hash of their id. Of conflicting labels the worst counts; labels without a
+    document, and null labels, are ignored. Without any label every document scores 0.5.
     """
     worst = (labels.where("doc_id is not null and quality is not null").groupBy("doc_id")
              .agg((F.min(F.when(F.coalesce("toxic", F.lit(0)) > 0, 0).otherwise(F.col("quality"))) > 0).cast("double").alias("good")))
-    n_labels, n_docs = worst.count(), docs.count()
-    draw = F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1 << 30)) / float(1 << 30)
-    rows = docs.select("doc_id", "text", "lang", "source", "n_chars").where("doc_id is not null").withColumn("draw", draw)
-    taken = worst.withColumn("draw", draw).where(F.col("draw") < LABELLED / max(1, n_labels)).drop("draw")
-    labelled = rows.join(taken, "doc_id")
-    pool = rows.where(F.col("draw") > 1 - POOL / max(1, n_docs)).join(worst, "doc_id", "left_anti").withColumn(
-        "good", F.lit(None).cast("double"))
     slots = ArrayType(IntegerType())
     words = F.pandas_udf(lambda t: t.map(content_features), slots)
-    facts = F.pandas_udf(lambda x, s, n: pd.Series([page_features(*v) for v in zip(x, s, n)]), slots)
-    sample = (labelled.unionByName(pool).select("draw", "good", words("text").alias("content"),
-                                                facts("lang", "source", "n_chars").alias("page")).toArrow().sort_by("draw"))
+    facts = F.pandas_udf(lambda x, s, n: pd.Series([page_features(*v) for v in zip(x, s, n)], dtype=object), slots)
+    features = written(docs.select("doc_id", words(docs["text"]).alias("content"),
+                                   facts(docs["lang"], docs["source"], docs["n_chars"]).alias("page")), "quality_features")
+    draw = F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1 << 30)) / float(1 << 30)
+    taken = worst.withColumn("draw", draw).where(F.col("draw") < LABELLED / max(1, worst.count()))
+    sample = features.join(taken, "doc_id").select("draw", "good", "content", "page").toArrow().sort_by("draw")
     return co_train(sample["content"].combine_chunks(), sample["page"].combine_chunks(),
-                    sample["good"].to_numpy().astype(float))
+                    sample["good"].to_numpy().astype(float), features)
 
 
 def with_quality(docs: DataFrame, labels: DataFrame, name: str = "quality_score") -> DataFrame:
-    """``docs`` with the probability that each document is good; null and empty texts are scored like others."""
+    """``docs`` with the probability that each document is good; null and empty texts are scored like others.
+
+    An existing column called ``name`` is replaced.
+    """
     model = train_quality(docs, labels)
     return docs.withColumn(name, model.score(docs["text"], docs["lang"], docs["source"], docs["n_chars"]))

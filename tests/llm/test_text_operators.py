@@ -143,6 +143,19 @@ def test_page_text_leaves_site_parts_out():
     assert main_text(parse(None)) == ""
 
 
+@pytest.mark.parametrize("html, text", [
+    ("<form><div>Menu</div><p>One long story.</p></form><form>Find</form>", "Menu\nOne long story."),
+    ("<body><form id=aspnet><header>Site</header><h1>Title</h1><p>Text</p><div class='comments'>Me too, and at great length!</div></form>",
+     "Title\nText"),
+    ("<article><p>A</p><div class='related-work'>B</div><table class='share-prices'><tr><td>C</table>"
+     "<div class='share-buttons'>D</div><div class='site-footer'>E</div></article>", "A\nB\nC"),
+    ("<main><form><p>One long story.</p></form></main>", "One long story."),
+    ("<header><nav>Go</nav><h1>Title</h1></header><p>Text</p><div class='left sidebar'>More</div>", "Title\nText"),
+    ("<article><p>A</p><form>Write to us <button>Send</button></form></article><article class=comment><h1>I</h1>agree</article>", "A")])
+def test_declared_parts_go_and_article_text_stays(html, text):
+    assert main_text(parse(html)) == text
+
+
 def test_articles_on_many_pages_keep_their_body(spark):
     # Made-up pages for the test: one body under 12 titles, in one part or several, and other articles with the same box.
     parts = [prose(40) for _ in range(3)]
