@@ -26,8 +26,8 @@ from civicflow.llm.common import written
 
 #: Most labelled documents (on average) that both views start from, at any corpus size.
 LABELLED = 12_000
-#: A view is sure of a document at these log odds, about 97 to 3.
-ROUNDS, SURE = 3, 3.5
+#: A view is sure of a document at these log odds, about 95 to 5.
+ROUNDS, SURE = 3, 2.9
 #: A feature counts if so many documents have it. Features are hashed into so many slots.
 MIN_DOCUMENTS, SLOTS = 3, 1 << 17
 
@@ -191,8 +191,9 @@ def co_train(content: pa.ListArray, page: pa.ListArray, good: np.ndarray, featur
             view.fit(good, ~held)
         judges = [Evidence.of(view, good, held) for view in views]
         if turn < ROUNDS - 1:
-            for view, lesson in zip(views, taught(features, judges)):
-                view.expect(*lesson, good, ~held)
+            for view, (documents, totals) in zip(views, taught(features, judges)):
+                if totals.all():  # one kind alone shows no difference
+                    view.expect(documents, totals, good, ~held)
     share = np.clip(good[held].mean() if held.any() else 0.5, 0.01, 0.99)
     return QualityModel(*judges, float(np.log(share / (1 - share))))
 

@@ -36,7 +36,7 @@ def test_unlabelled_documents_are_told_apart(table):
     found = {r["doc_id"]: r["quality_score"] for r in scored.collect()}
     assert len(found) == len(truth) + 2 and all(0 <= p <= 1 for p in found.values())
     right = lambda ids: sum((found[i] >= 0.5) == truth[i] for i in ids) / len(ids)
-    assert right(range(400, 800)) >= 0.97 and right(range(800, 2400)) >= 0.9
+    assert right(range(400, 800)) >= 0.97 and right(range(800, 2400)) >= 0.97
 
 
 def test_words_are_learned_from_unlabelled_documents(table):
@@ -44,7 +44,7 @@ def test_words_are_learned_from_unlabelled_documents(table):
     blind = docs.withColumn("source", F.when(F.col("doc_id") < 2000, F.col("source")))  # the last ones have their words only
     found = {r["doc_id"]: r["quality_score"] for r in with_quality(blind, labels).where("doc_id between 2000 and 2399").collect()}
     right = sum((p >= 0.5) == truth[i] for i, p in found.items()) / len(found)
-    assert right >= 0.85
+    assert right >= 0.97
 
 
 def test_no_labels_and_no_documents(table):

@@ -151,7 +151,8 @@ def test_page_text_leaves_site_parts_out():
      "<div class='share-buttons'>D</div><div class='site-footer'>E</div></article>", "A\nB\nC"),
     ("<main><form><p>One long story.</p></form></main>", "One long story."),
     ("<header><nav>Go</nav><h1>Title</h1></header><p>Text</p><div class='left sidebar'>More</div>", "Title\nText"),
-    ("<article><p>A</p><form>Write to us <button>Send</button></form></article><article class=comment><h1>I</h1>agree</article>", "A")])
+    ("<article><p>A short story.</p><form>Write to us <button>Send</button></form></article><article class=comment><h1>I</h1>agree</article>",
+     "A short story.")])
 def test_declared_parts_go_and_article_text_stays(html, text):
     assert main_text(parse(html)) == text
 
