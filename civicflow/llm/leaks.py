@@ -14,6 +14,7 @@ block and never shuffled.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from copy import copy
 from functools import reduce
 
 import numpy as np
@@ -23,10 +24,14 @@ from pyspark.sql import functions as F
 
 from civicflow.llm.common import rolling_hashes, word_hashes, words
 
-SEED_WORDS, MIN_ITEM_WORDS, MAX_EDIT_SHARE = 3, 6, 0.2
+SEED_WORDS, MAX_EDIT_SHARE = 3, 0.2
+#: Shorter items must occur as they are, since one edit could change all their seeds.
+MIN_EDITED_WORDS = 6
 ITEMS_PER_BLOCK = 20_000
 #: Words of documents that are handled at a time.
 CHUNK_WORDS = 400_000
+#: Shared seeds that are looked at together; beyond them the items are halved.
+MAX_HITS = 4_000_000
 
 
 def edit_match(item: np.ndarray, text: np.ndarray) -> tuple[int, int]:
@@ -45,10 +50,10 @@ class Items:
 
     def __init__(self, ids: list, texts: list[str | None]):
         split = [words(t, lower=True) for t in texts]
-        kept = [i for i, w in enumerate(split) if len(w) >= MIN_ITEM_WORDS]
+        kept = [i for i, w in enumerate(split) if len(w) >= SEED_WORDS]
         self.ids, self.words = [ids[i] for i in kept], [word_hashes(split[i], len(split[i])) for i in kept]
         self.lengths = np.array([len(w) for w in self.words], np.int64)
-        self.slack = (MAX_EDIT_SHARE * self.lengths).astype(np.int64)
+        self.slack = np.where(self.lengths >= MIN_EDITED_WORDS, MAX_EDIT_SHARE * self.lengths, 0).astype(np.int64)
         self.least = np.maximum(1, self.lengths - SEED_WORDS + 1 - SEED_WORDS * self.slack)
         if not kept:
             return
@@ -61,12 +66,26 @@ class Items:
         self.quick = np.zeros(1 << 22, bool)
         self.quick[(flat >> np.uint64(42)).astype(np.int64)] = True
 
+    def part(self, first: int, last: int) -> Items:
+        """The items from ``first`` to before ``last``."""
+        out = copy(self)
+        for name in ("ids", "words", "lengths", "slack", "least"):
+            setattr(out, name, getattr(self, name)[first:last])
+        held = (self.item >= first) & (self.item < last)
+        out.seeds, out.item, out.offset = self.seeds[held], self.item[held] - first, self.offset[held]
+        return out
+
     def find(self, symbols: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, int, int, int]]:
         """(document, item, first word, end, edits) for documents whose words lie between ``bounds`` in ``symbols``."""
         grams = rolling_hashes(symbols, SEED_WORDS)
         at = np.flatnonzero(self.quick[(grams >> np.uint64(42)).astype(np.int64)])
         first, last = np.searchsorted(self.seeds, grams[at], "left"), np.searchsorted(self.seeds, grams[at], "right")
         counts = last - first
+        if counts.sum() > MAX_HITS and len(self.ids) > 1:
+            half = len(self.ids) // 2
+            yield from self.part(0, half).find(symbols, bounds)
+            yield from ((d, half + j, *rest) for d, j, *rest in self.part(half, len(self.ids)).find(symbols, bounds))
+            return
         entry = np.repeat(first - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
         at, item = np.repeat(at, counts), self.item[entry]
         doc = np.searchsorted(bounds, at, "right") - 1
@@ -127,8 +146,8 @@ def _search(docs: DataFrame, items: Items, id_type: str, item_type: str) -> Data
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, item_id, first_word, end_word, edits): where a document holds a benchmark item, nearly or exactly.
 
-    Items under ``MIN_ITEM_WORDS`` words are left out, since they occur by
-    chance. Null and empty texts match nothing, and repeated rows match alike.
+    Items under six words are found unedited only, and those of one or two words
+    not at all, since they occur by chance. Null and empty texts match nothing, and repeated rows match alike.
     """
     items = benchmark.where("text is not null").select("item_id", "text").distinct()
     blocks = max(1, -(-items.count() // ITEMS_PER_BLOCK))

@@ -1,11 +1,12 @@
 """Packing tokenised documents into training sequences without padding.
 
-Every document is cut into pieces whose lengths are the capacity divided by a
-power of two. Pieces of one length form a class, and a class fills each of its
-sequences with the same fixed number of pieces. Workers do this independently
-for the documents they read, so nothing is shuffled and no worker holds more
-than one open sequence per class. What is left in a class at the end of a
-partition is closed as shorter sequences whose lengths are again powers of two.
+Full sequences are cut off a document first. What remains falls into a class by
+its length: over a half of the capacity, over a third, and so on. A class fills
+each of its sequences with the same fixed number of documents, one, two, and so
+on, and the next document is cut once to fill the gap behind them. Workers do
+this independently for the documents they read, so nothing is shuffled and no
+worker holds more than one open sequence per class. What is left at the end of a
+partition is joined up, and the last sequence split into lengths that are powers of two.
 """
 
 from __future__ import annotations
@@ -18,6 +19,8 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
+#: Documents shorter than the capacity by this factor share a class.
+SMALLEST_CLASS = 32
 SCHEMA = "start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
 
@@ -102,40 +105,71 @@ class Encoder:
             return _bytes(self.tokenizer.encode(text, add_special_tokens=False).ids)
 
 
-def piece_lengths(total: int, capacity: int) -> list[int]:
-    """Lengths that add up to ``total``: full sequences, then ever smaller halves of one."""
-    rest = total % capacity
-    return [capacity] * (total // capacity) + [1 << b for b in range(rest.bit_length() - 1, -1, -1) if rest >> b & 1]
+Piece = tuple[object, int, int, int, bytes]  # document, start, length, the document's tokens, ids
+
+
+def cut(piece: Piece, length: int) -> tuple[Piece, Piece]:
+    """The first ``length`` ids of a piece, and the rest."""
+    doc, start, size, total, ids = piece
+    return (doc, start, length, total, ids[:4 * length]), (doc, start + length, size - length, total, ids[4 * length:])
 
 
 class Bins:
-    """Open sequences of one worker, one per class; a piece is (doc, start, length, doc_tokens, ids)."""
+    """Open sequences of one worker: one for each class, and one whose gap waits for the next document."""
 
     def __init__(self, capacity: int, first_id: int):
         self.capacity, self.next_id, self.open = capacity, first_id, {}
+        self.pieces: list[Piece] = []
+        self.gap = 0
 
-    def _close(self, pieces: list[tuple]) -> Iterator[tuple]:
+    def _close(self, pieces: list[Piece]) -> Iterator[tuple]:
         offset = 0
         for doc, start, length, total, ids in pieces:
             yield doc, start, length, total, self.next_id, offset, ids
             offset += length
         self.next_id += 1
 
-    def add(self, piece: tuple) -> Iterator[tuple]:
-        """The pieces of the sequence that this piece fills, if it does."""
-        waiting = self.open.setdefault(piece[2], [])
-        waiting.append(piece)
-        if len(waiting) == self.capacity // piece[2]:
-            yield from self._close(self.open.pop(piece[2]))
+    def _fill(self, piece: Piece) -> Iterator[tuple]:
+        """Put the piece, or its beginning, into the gap; returns what is left of it."""
+        first, rest = cut(piece, min(self.gap, piece[2]))
+        self.pieces.append(first)
+        self.gap -= first[2]
+        if not self.gap:
+            yield from self._close(self.pieces)
+        return rest
+
+    def add(self, piece: Piece) -> Iterator[tuple]:
+        """Place a document; gives the pieces of all sequences that it fills."""
+        if self.gap:
+            piece = yield from self._fill(piece)
+        while piece[2] >= self.capacity:
+            first, piece = cut(piece, self.capacity)
+            yield from self._close([first])
+        if piece[2]:
+            count = min(self.capacity // piece[2], SMALLEST_CLASS)
+            waiting = self.open.setdefault(count, [])
+            waiting.append(piece)
+            if len(waiting) == count:
+                self.pieces = self.open.pop(count)
+                self.gap = self.capacity - sum(p[2] for p in self.pieces)
+                if not self.gap:
+                    yield from self._close(self.pieces)
 
     def rest(self) -> Iterator[tuple]:
-        """The pieces still waiting, in sequences of a power of two pieces each."""
-        for waiting in self.open.values():
-            while waiting:
-                count = 1 << len(waiting).bit_length() - 1
-                yield from self._close(waiting[:count])
-                del waiting[:count]
-        self.open.clear()
+        """The pieces still waiting, joined up."""
+        left = [p for waiting in self.open.values() for p in waiting]
+        left += self.pieces if self.gap else []
+        size = sum(p[2] for p in left)
+        last = size % self.capacity
+        lengths = [self.capacity] * (size // self.capacity) + [1 << b for b in range(last.bit_length() - 1, -1, -1) if last >> b & 1]
+        self.open, self.pieces, self.gap = {}, [], 0
+        left.reverse()
+        for length in lengths:
+            self.pieces, self.gap = [], length
+            while self.gap:
+                piece = yield from self._fill(left.pop())
+                if piece[2]:
+                    left.append(piece)
 
 
 def pack(docs: DataFrame, tokenizer_file: str, capacity: int = 1024, separator: int = 0,
@@ -148,8 +182,8 @@ def pack(docs: DataFrame, tokenizer_file: str, capacity: int = 1024, separator:
     or empty text is one piece with the separator alone. Rows with a null or
     repeated id are packed as documents of their own.
     """
-    if capacity < 1 or capacity & capacity - 1:
-        raise ValueError("capacity must be a power of two")
+    if capacity < 1:
+        raise ValueError("capacity must be positive")
     rows = docs.select(docs[id_col].alias("id"), docs[text_col].cast("string").alias("text"))
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -166,11 +200,8 @@ def pack(docs: DataFrame, tokenizer_file: str, capacity: int = 1024, separator:
         for batch in batches:
             kinds[0] = batch.schema.field(0).type
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids, start = encode(text.as_py()) + end, 0
-                total = len(ids) // 4
-                for length in piece_lengths(total, capacity):
-                    done += bins.add((doc, start, length, total, ids[4 * start:4 * (start + length)]))
-                    start += length
+                ids = encode(text.as_py()) + end
+                done += bins.add((doc, 0, len(ids) // 4, len(ids) // 4, ids))
                 if len(done) >= 5000:
                     yield batch_of(done)
                     done = []

@@ -1,15 +1,16 @@
 """Conversations rebuilt from messages that quote each other.
 
-Lines that begin with ``>`` are quoted, one level for each mark. Every quoted
-line is looked up by the hash of its normalised text among the lines that others
-wrote themselves. The message that wrote most of the least deeply quoted lines
-is the one answered. Quotes are then dropped, and the answers are followed back
-to the first message to put all in reply order.
+Lines that begin with ``>`` are quoted, one level for each mark. The lines of a
+level make a passage. It is looked up by the hash of its normalised text among
+the messages before, whole and, as answers often quote a part, line by line. Of several
+messages that wrote the same, the latest counts. The message that wrote most of the
+least deeply quoted passage is the one answered. Quotes are then dropped, and
+the answers are followed back to the first message to put all in reply order.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from civicflow.llm.common import written
@@ -17,8 +18,8 @@ from civicflow.llm.common import written
 _MARKS = r"^(?:[ \t]*>)+[ \t]?"
 
 
-def _line_hash(line):
-    return F.xxhash64(F.lower(F.btrim(F.regexp_replace(line, r"\s+", " "))))
+def _normal(line):
+    return F.lower(F.btrim(F.regexp_replace(F.regexp_replace(line, _MARKS, ""), r"\s+", " ")))
 
 
 def reply_depths(parents: DataFrame) -> DataFrame:
@@ -40,20 +41,26 @@ def reply_order(messages: DataFrame) -> DataFrame:
 
     ``depth`` counts the answers that lead to a message; sort a conversation by
     it and then by turn. ``parent_turn`` is null if nothing is quoted or no earlier message
-    wrote it. A line that several messages wrote counts for the first. Null
-    texts stay null; messages that are equal rows stay as they are.
+    wrote it. Null texts stay null; messages that are equal rows stay as they
+    are. Messages without a conversation or turn are returned without links, and other columns are dropped.
     """
     level = lambda line: F.length(F.regexp_replace(F.regexp_extract(line, _MARKS, 0), "[^>]", ""))
-    lines = F.transform(F.split("text", "\n"), lambda x: F.struct(level(x).alias("level"), x.alias("line")))
+    lines = F.transform(F.split("text", "\n"), lambda x: F.struct(level(x).alias("level"), x.alias("line"), _normal(x).alias("normal")))
     parsed = messages.select("conv_id", "turn", "role", "text", lines.alias("lines"))
     own = F.array_join(F.transform(F.filter("lines", lambda x: x["level"] == 0), lambda x: x["line"]), "\n")
-    each = written(parsed.select("conv_id", "turn", F.explode("lines").alias("x")).select(
-        "conv_id", "turn", "x.level", _line_hash(F.regexp_replace("x.line", _MARKS, "")).alias("hash")).where(
-        F.col("hash") != _line_hash(F.lit(""))), "message_lines")
-    written_by = each.where("level = 0").groupBy("conv_id", "hash").agg(F.min("turn").alias("origin"))
-    quoted = each.where("level > 0").groupBy("conv_id", "turn", "level", "hash").agg(F.count(F.lit(1)).alias("n"))
-    parents = (quoted.join(written_by, ["conv_id", "hash"]).where("origin < turn").groupBy("conv_id", "turn", "level", "origin")
-               .agg(F.sum("n").alias("n")).groupBy("conv_id", "turn")
+
+    said = F.filter("said", lambda x: x["normal"] != "")
+    part = lambda level, text, lines: F.struct(level.alias("level"), F.xxhash64(text).alias("hash"), lines.cast("long").alias("lines"))
+    whole = lambda n: F.filter("said", lambda x: x["level"] == n)
+    passages = F.transform(F.array_distinct("said.level"), lambda n: part(
+        n, F.array_join(F.transform(whole(n), lambda x: x["normal"]), " "), F.size(whole(n))))
+    parts = (parsed.where("conv_id is not null and turn is not null").select("conv_id", "turn", F.col("lines").alias("said"))
+             .withColumn("said", said).select("conv_id", "turn", F.explode(F.concat(
+                 F.transform("said", lambda x: part(x["level"], x["normal"], F.lit(1))), passages)).alias("p")).select("conv_id", "turn", "p.*"))
+    before = Window.partitionBy("conv_id", "hash").orderBy("turn").rangeBetween(Window.unboundedPreceding, -1)
+    quoted = parts.withColumn("origin", F.last(F.when(F.col("level") == 0, F.col("turn")), ignorenulls=True).over(before)).where(
+        "level > 0 and origin is not null")
+    parents = (quoted.groupBy("conv_id", "turn", "level", "origin").agg(F.sum("lines").alias("n")).groupBy("conv_id", "turn")
                .agg(F.max(F.struct(-F.col("level"), "n", "origin")).alias("best"))
                .select("conv_id", "turn", F.col("best.origin").alias("parent_turn")))
     return parsed.join(reply_depths(parents), ["conv_id", "turn"], "left").select(

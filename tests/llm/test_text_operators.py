@@ -1,15 +1,17 @@
 """Text operators on small made-up rows, odd ones included: null, empty and repeated texts."""
 
+import os
 import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from civicflow.llm.common import word_hashes
 from civicflow.llm.leaks import MAX_EDIT_SHARE, Items, benchmark_leaks, edit_match
 from civicflow.llm.line_templates import drop_recurring_lines
 from civicflow.llm.near_copies import near_copy_groups, one_of_each_group
-from civicflow.llm.packing import piece_lengths
+from civicflow.llm.packing import pack
 from civicflow.llm.page_text import extract_text, main_text, parse
 from civicflow.llm.quotes import reply_order
 from civicflow.llm.repeats import LENGTH, drop_repeats
@@ -130,10 +132,42 @@ def test_no_edited_or_cut_item_is_missed():
     assert len(expected) == len(pairs) and found == expected
 
 
-def test_pieces_are_powers_of_two():
-    for total in range(1, 5000, 7):
-        pieces = piece_lengths(total, 1024)
-        assert sum(pieces) == total and all(x & x - 1 == 0 and x <= 1024 for x in pieces)
+def test_short_items_and_many_hits(spark, monkeypatch):
+    texts = [(1, "so it is a b c d e"), (2, "a b x d e"), (3, "to be or not " * 40)]
+    items = [(1, "a b c d e"), (2, "b c"), *[(i, f"to be or not to be {prose(3)} or not to be") for i in range(3, 9)]]
+    docs, table = spark.createDataFrame(texts, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    assert [(r["doc_id"], r["item_id"]) for r in benchmark_leaks(docs, table).collect()] == [(1, 1)]
+    known = Items([i for i, _ in items], [t for _, t in items])
+    hashed = [word_hashes(t.encode().split(), len(t.split())) for _, t in texts + items[2:]]
+    places = np.concatenate(hashed), np.cumsum([0, *map(len, hashed)])
+    expected = sorted(known.find(*places))
+    monkeypatch.setattr("civicflow.llm.leaks.MAX_HITS", 50)
+    assert len(expected) >= 7 and sorted(known.find(*places)) == expected
+    assert benchmark_leaks(docs.limit(0), table).isEmpty() and benchmark_leaks(docs, table.limit(0)).isEmpty()
+
+
+def test_packed_pieces_give_all_tokens_back(spark):
+    from tokenizers import Tokenizer
+
+    path = f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json"
+    texts = [*[prose(RNG.choice([1, 5, 40, 150, 400, 2000])) for _ in range(150)], "", None, "a\n\n b  c.\t", "é" * 900]
+    docs = spark.createDataFrame([*enumerate(texts), (None, "x y"), (0, texts[0])], "doc_id long, text string").withColumn("length", F.lit("x"))
+    pieces = pack(docs.repartition(3), path).collect()
+    sequences = {}
+    for p in pieces:
+        sequences.setdefault(p["sequence_id"], []).append((p["offset"], p["length"]))
+    for found in sequences.values():
+        ends = [0, *np.cumsum([length for _, length in sorted(found)])]
+        assert [offset for offset, _ in sorted(found)] == ends[:-1] and ends[-1] <= 1024 and ends[-1] & ends[-1] - 1 == 0
+    tokenizer = Tokenizer.from_file(path)
+    for i, text in enumerate(texts[1:], 1):
+        own = sorted((p for p in pieces if p["doc_id"] == i), key=lambda p: p["start"])
+        ids = np.frombuffer(b"".join(p["ids"] for p in own), "<u4").tolist()
+        assert ids == [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
+        assert all(p["doc_tokens"] == len(ids) for p in own) and [p["start"] for p in own] == [0, *np.cumsum([p["length"] for p in own])[:-1]]
+    full = sum(p["length"] == 1024 for p in pieces)
+    assert len(pieces) - full < 2.5 * len(texts)
+    assert pack(docs.limit(0), path).isEmpty()
 
 
 def test_page_text_leaves_site_parts_out():
@@ -187,6 +221,17 @@ def test_answers_are_followed_through_trimmed_quotes(spark):
         0: (None, 0), 1: (0, 1), 2: (1, 2), 3: (2, 3), 4: (2, 3), 5: (3, 4)}
 
 
+def test_repeated_answers_link_to_the_latest_writer(spark):
+    # Made-up mail exchange for the test: turns 1 and 3 say the same; turn 6 quotes a part, turn 7 all of turn 5.
+    texts = ["Is it done?", "Done, thanks", "And the\nother?", "Done, thanks", "> Done, thanks\nGood.", "> > And the\n> Other?\nAnd the\nother? Yes.",
+             "> other? yes.\nFine", "> and the\n> other? Yes.\nOk"]
+    rows = [(1, i, "a", t) for i, t in enumerate(texts)] + [(None, 0, "a", "> x\ny"), (2, None, "a", None)]
+    messages = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string").withColumn("depth", F.lit("x"))
+    found = reply_order(messages).collect()
+    assert {r["turn"]: r["parent_turn"] for r in found if r["conv_id"] == 1} == {0: None, 1: None, 2: None, 3: None, 4: 3, 5: 2, 6: 5, 7: 5}
+    assert len(found) == len(rows) and reply_order(messages.limit(0)).isEmpty()
+
+
 @pytest.mark.parametrize("width", [2, 4])
 def test_token_files_give_their_documents_back(spark, tmp_path, width):
     lengths = {"a": [1, 5, BLOCK_TOKENS - 6, 1, 2 * BLOCK_TOKENS + 3, 9], "b": [4], "unfinished": [3], "empty": []}
