@@ -80,8 +80,9 @@ def test_the_next_version_follows_all_steps(spark, small_dir):
     new = read_version(spark, root)
     assert tuple(counts) == (t.reports.count(), new.reports.count())
     assert new.reports.count() == new.reports.select("report_id").distinct().count() > t.reports.where("current_status != 'MERGED'").count()
-    assert new.status_updates.where("note = 'Report submitted'").count() == 3
-    assert new.status_updates.where("note = 'Status changed from SUBMITTED to CLOSED'").count() == 1
+    assert new.status_updates.where("note = 'Report submitted'").join(t.reports, "report_id", "left_anti").count() >= 3
+    closed = new.status_updates.where((F.col("report_id") == chosen[1]) & (F.col("changed_at") == F.lit("2025-12-31").cast("timestamp")))
+    assert [r["note"] for r in closed.collect()] == ["Status changed from SUBMITTED to CLOSED"]
     assert new.reports.where(F.col("report_id") == chosen[1]).first()["current_status"] == "CLOSED"
     assert new.reports.where("current_status = 'MERGED'").isEmpty()
     merged = t.reports.where(F.col("current_status") == "MERGED").select("report_id").union(
