@@ -7,14 +7,15 @@ two texts that agree in ``MIN_MATCHES`` coordinates must then share
 enough matching coordinates are confirmed on their full sets.
 
 Only the groups are wanted, never all pairs within one. So the first links go
-from each text to the best connected text among those it meets. After that,
-only pairs that could still join two groups are compared, and texts that are
-mostly unlike everything else are ruled out by their count of unshared shingles.
+from each text to the best connected text among those it meets, and texts that
+are mostly unlike everything else are ruled out by their count of unshared
+shingles. After that, groups are compared only if a text of each has the same
+rare shingle, which two similar texts must.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +31,7 @@ SHINGLE_WORDS, MIN_PERCENT = 5, 75
 COORDINATES, MIN_MATCHES = 64, 32
 MIN_COLLISIONS = 8
 POSTED = COORDINATES - MIN_MATCHES + MIN_COLLISIONS
-#: Sets that are compared at a time with those that could join their group.
+#: About how many sets of one group are compared at a time with as many that could join it.
 BLOCK = 500
 #: Size of the table that estimates how frequent a coordinate-value pair is. It only orders the pairs.
 SKETCH_BITS = 20
@@ -84,19 +85,24 @@ def _prints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                           pa.array(signs, pa.binary())], names=["row", "set", "size", "signature"])
 
 
-def _frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(SKETCH, np.int64)
-    for batch in batches:
-        counts += np.bincount(_slots(_pairs(_signatures(batch, 0))).ravel().astype(np.int64), minlength=SKETCH)
-    slots = np.flatnonzero(counts)
-    yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(counts[slots])], names=["slot", "n"])
+def slot_counts(table: DataFrame, numbers: Callable[[pa.RecordBatch], np.ndarray]) -> np.ndarray:
+    """How many of the ``numbers`` of each batch of ``table`` fall into each slot of the sketch."""
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(SKETCH, np.int64)
+        for batch in batches:
+            counts += np.bincount(_slots(numbers(batch)).ravel().astype(np.int64), minlength=SKETCH)
+        slots = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(counts[slots])], names=["slot", "n"])
+
+    found = table.mapInArrow(counted, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    totals = np.zeros(SKETCH, np.int64)
+    totals[found["slot"].to_numpy()] = found["n"].to_numpy()  # SKETCH rows at most
+    return totals
 
 
 def postings(sets: DataFrame) -> DataFrame:
     """(pair, set): each set under its rarest coordinate-value pairs."""
-    counts = np.zeros(SKETCH, np.int64)
-    table = sets.select("signature").mapInArrow(_frequencies, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
-    counts[table["slot"].to_numpy()] = table["n"].to_numpy()  # SKETCH rows at most
+    counts = slot_counts(sets.select("signature"), lambda batch: _pairs(_signatures(batch, 0)))
     shared = sets.sparkSession.sparkContext.broadcast(counts)
 
     def posted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -172,51 +178,86 @@ def linked_sets(prints: DataFrame, texts: DataFrame) -> DataFrame:
     labels = _labels(links)
 
     now = written(hits.join(labels, "set", "left").withColumn("label", F.coalesce("label", "set")), "near_copy_labels")
-    main = (now.groupBy("pair", "label").agg(F.count(F.lit(1)).alias("n")).groupBy("pair")
-            .agg(F.max(F.struct("n", "label")).alias("m"), F.count(F.lit(1)).alias("labels")).where("labels > 1")
-            .select("pair", F.col("m.label").alias("home")))
-    homes = written(now.join(written(main, "near_copy_homes"), "pair").groupBy("home", "set", "label")
-                    .agg(F.count(F.lit(1)).alias("n")).drop("n"), "near_copy_rest")
-    return _labels(links.union(written(across(homes, members), "near_copy_more_links")))
+    mixed = now.groupBy("pair").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high").select("pair")
+    rest = now.join(written(mixed, "near_copy_mixed_pairs"), "pair").select("set", "label").distinct()
+    rest = written(rest.join(members.select("set", "shingles"), "set"), "near_copy_rest")
+    return _labels(links.union(written(across(rest), "near_copy_more_links")))
+
+
+def rare_shingles(sets: DataFrame) -> DataFrame:
+    """(shingle, label, size, indexed): the rarest shingles of each set, as many as two similar sets can't do without.
+
+    Of two similar sets, the larger has their rarest common shingle among these,
+    and the smaller has it among the fewer that are ``indexed``.
+    """
+    counts = slot_counts(sets.select("shingles"), lambda batch: batch.column(0).flatten().to_numpy().view(np.uint64))
+    shared = sets.sparkSession.sparkContext.broadcast(counts)
+
+    def chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for label, own in zip(batch.column(0), batch.column(1)):
+                own = own.values.to_numpy()
+                size = len(own)
+                own = own[np.lexsort((own, shared.value[_slots(own.view(np.uint64))]))][:size + 1 - -(-MIN_PERCENT * size // 100)]
+                indexed = size + 1 - -(-2 * MIN_PERCENT * size // (100 + MIN_PERCENT))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(own), pa.array([label.as_py()] * len(own), pa.binary()), pa.array(np.full(len(own), size)),
+                     pa.array(np.arange(len(own)) < indexed)], names=["shingle", "label", "size", "indexed"])
+
+    return sets.select("label", "shingles").mapInArrow(chosen, "shingle long, label binary, size long, indexed boolean")
 
 
-def across(homes: DataFrame, members: DataFrame) -> DataFrame:
-    """Links (src, dst) between sets of different labels that share a ``home``.
+def across(sets: DataFrame) -> DataFrame:
+    """Links (src, dst) between similar sets of different labels, from (set, label, shingles).
 
-    The sets outside the label that a home is named for are compared with all
-    sets of the home, block by block, so a large home spreads over many tasks
-    and only links leave them.
+    Labels meet if they share a rare shingle. A passage that fills most of many
+    unlike texts isn't rare in any of them, so it brings none together. The sets
+    of the smaller label are then compared with those of the larger one, block
+    by block on both sides, and only links leave a task.
     """
-    blocks = written(homes.groupBy("home").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"),
-                                               F.max(F.col("label") != F.col("home")).alias("mixed"))
-                     .where("mixed").select("home", "blocks"), "near_copy_blocks")
-    placed = homes.join(blocks, "home")
-    sets = members.select("set", "shingles")
-    all_rows = placed.withColumn("block", F.pmod(F.xxhash64("set"), "blocks")).drop("blocks").join(sets, "set")
-    outside = (placed.where("label != home").withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-               .drop("blocks").join(sets, "set"))
-    outside = outside.select(*[F.col(c).alias(f"outside_{c}") for c in ("home", "block", "set", "label", "shingles")])
-    return (outside.groupBy("outside_home", "outside_block").cogroup(all_rows.groupBy("home", "block"))
+    indexed = F.when(F.col("indexed"), F.col("size"))
+    rare = written(rare_shingles(sets).groupBy("shingle", "label").agg(
+        F.min("size").alias("least"), F.max("size").alias("most"), F.min(indexed).alias("least_indexed"),
+        F.max(indexed).alias("most_indexed")), "near_copy_rare_shingles")
+    sizes = written(sets.groupBy("label").agg(F.count(F.lit(1)).alias("n")), "near_copy_label_sizes")
+    a, b = rare.alias("a"), rare.where("least_indexed is not null").alias("b")
+    met = a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.label") != F.col("b.label"))
+                 & (F.col("b.least_indexed") <= F.col("a.most")) & (MIN_PERCENT * F.col("a.least") <= 100 * F.col("b.most_indexed")))
+    met = met.select(F.least("a.label", "b.label").alias("x"), F.greatest("a.label", "b.label").alias("y")).distinct()
+    side = lambda x: sizes.select(F.col("label").alias(x), F.struct("n", "label").alias(f"{x}_size"))
+    met = met.join(side("x"), "x").join(side("y"), "y")
+    home, other = F.greatest("x_size", "y_size"), F.least("x_size", "y_size")
+    met = written(met.select(home["label"].alias("home"), home["n"].alias("n"), other["label"].alias("label"), other["n"].alias("others")),
+                  "near_copy_met_labels")
+
+    blocks = written(met.groupBy("home").agg(F.ceil(F.first("n") / BLOCK).alias("blocks"), F.ceil(F.sum("others") / BLOCK).alias("chunks")),
+                     "near_copy_blocks")
+    every = lambda count: F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
+    own = lambda count: F.pmod(F.xxhash64("set"), F.col(count))
+    keys, lists = sets.select("set", "label"), sets.select("set", "shingles")
+    inside = keys.join(blocks, F.col("label") == F.col("home")).select("home", own("blocks").alias("block"), every("chunks").alias("chunk"), "set")
+    outside = keys.join(met.select("home", "label"), "label").join(blocks, "home").select(
+        "home", every("blocks").alias("block"), own("chunks").alias("chunk"), "set")
+    place = ["home", "block", "chunk"]
+    outside = outside.join(lists, "set").select(*[F.col(c).alias(f"outside_{c}") for c in (*place, "set", "shingles")])
+    return (outside.groupBy(*[f"outside_{c}" for c in place]).cogroup(inside.join(lists, "set").groupBy(*place))
             .applyInArrow(_compare, "src binary, dst binary"))
 
 
-def _compare(outside: pa.Table, rows: pa.Table) -> pa.Table:
-    """Every link between a set of ``outside`` and one of ``rows`` with another label."""
-    shingle_lists = rows["shingles"].combine_chunks()
+def _compare(outside: pa.Table, inside: pa.Table) -> pa.Table:
+    """Every link between a set of ``outside`` and one of ``inside``."""
+    shingle_lists = inside["shingles"].combine_chunks()
     values, sizes = shingle_lists.flatten().to_numpy(), shingle_lists.value_lengths().to_numpy()
     order = np.argsort(values, kind="stable")
     values, owners = values[order], np.repeat(np.arange(len(sizes)), sizes)[order]
-    keys, labels = rows["set"].to_pylist(), rows["label"].to_pylist()
-    links = []
-    for key, label, own in zip(outside["outside_set"].to_pylist(), outside["outside_label"].to_pylist(), outside["outside_shingles"]):
+    keys, links = inside["set"].to_pylist(), []
+    for key, own in zip(outside["outside_set"].to_pylist(), outside["outside_shingles"]):
         own = own.values.to_numpy()
         start, end = np.searchsorted(values, own, "left"), np.searchsorted(values, own, "right")
         lengths = end - start
         at = np.repeat(start - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
         common = np.bincount(owners[at], minlength=len(sizes))
-        for i in np.flatnonzero(100 * common >= MIN_PERCENT * (sizes + len(own) - common)):
-            if labels[i] != label:
-                links.append((key, keys[i]))
+        links += [(key, keys[i]) for i in np.flatnonzero(100 * common >= MIN_PERCENT * (sizes + len(own) - common))]
     return pa.table({"src": pa.array([a for a, _ in links], pa.binary()), "dst": pa.array([b for _, b in links], pa.binary())})
 
 

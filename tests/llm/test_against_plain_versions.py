@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from civicflow.llm.line_templates import drop_recurring_lines
+from civicflow.llm import near_copies
 from civicflow.llm.near_copies import near_copy_groups, one_of_each_group
 from civicflow.llm.page_text import extract_text
 from civicflow.llm.queries import read_table
@@ -51,6 +52,25 @@ def test_near_copy_groups_equal_brute_force(spark):
     assert {r["doc_id"] for r in one_of_each_group(docs).collect()} == {i for i, g in enumerate(group) if i == g}
 
 
+def test_groups_are_compared_block_by_block_and_lose_no_link(spark, monkeypatch):
+    monkeypatch.setattr(near_copies, "BLOCK", 3)
+    bases = [RNG.sample(range(-10**12, 10**12), RNG.choice([1, 4, 20, 60])) for _ in range(6)]
+    sets = [frozenset(RNG.sample(base, max(1, len(base) - RNG.randint(0, 9)))) | set(RNG.sample(range(10**6), RNG.randint(0, 6)))
+            for base in bases for _ in range(20)]
+    rows = [(bytes([i]), bytes([i % 7 if i % 3 else 0]), sorted(s)) for i, s in enumerate(sets)]
+    found = near_copies.across(spark.createDataFrame(rows, "set binary, label binary, shingles array<long>")).collect()
+    expected = {(i, j) for i, a in enumerate(sets) for j, b in enumerate(sets[:i]) if rows[i][1] != rows[j][1] and 100 * len(a & b) >= 75 * len(a | b)}
+    links = [tuple(sorted((r["src"][0], r["dst"][0]), reverse=True)) for r in found]
+    assert len(expected) > 100 and len(links) == len(set(links)) and set(links) == expected
+
+
+def test_texts_that_only_share_a_long_passage_never_meet(spark):
+    passage = RNG.sample(range(10**9, 10**10), 80)
+    rows = [(i.to_bytes(2), i.to_bytes(2), sorted(passage + RNG.sample(range(10**9), 20))) for i in range(500)]
+    sets = spark.createDataFrame(rows, "set binary, label binary, shingles array<long>")
+    assert near_copies.rare_shingles(sets).where("indexed").groupBy("shingle").count().where("count > 9").isEmpty()
+
+
 def test_repetition_counts_equal_brute_force(spark):
     texts = ["\n".join(" ".join(RNG.choices(["a", "b", "#c", "é", "<d>"], k=RNG.randint(0, 7))) for _ in range(RNG.randint(1, 9))) for _ in range(200)]
     texts += [None, "", "\x0b \t", "x y z"]
