@@ -51,3 +51,32 @@ shared AS (SELECT a.area_id AS a, b.area_id AS b, count(*) AS n FROM r a JOIN r
 SELECT a.area_id AS area_a, b.area_id AS area_b, a.n + b.n - coalesce(s.n, 0) AS in_either, coalesce(s.n, 0) AS in_both
 FROM n a JOIN n b ON a.area_id < b.area_id LEFT JOIN shared s ON s.a = a.area_id AND s.b = b.area_id
 """
+
+RECURRING_ISSUES = """
+WITH done AS (
+    SELECT report_id, min(changed_at) AS finished_at FROM status_updates WHERE status IN ('RESOLVED', 'CLOSED') GROUP BY 1
+)
+SELECT a.report_id, finished_at, arg_min(b.report_id, (b.created_at, b.report_id)) AS next_report_id, count(*) AS returns,
+       (epoch_us(min(b.created_at)) - epoch_us(finished_at)) / 3.6e9 AS hours_until
+FROM reports a JOIN done USING (report_id) JOIN reports b ON a.category_id = b.category_id AND a.report_id != b.report_id
+    AND abs(a.latitude - b.latitude) <= 0.0005 AND abs(a.longitude - b.longitude) <= 0.0005
+    AND b.created_at > finished_at AND epoch_us(b.created_at) <= epoch_us(finished_at) + 90 * 24 * 3600000000
+GROUP BY a.report_id, finished_at
+"""
+
+STATUS_PATHS = """
+WITH RECURSIVE entries AS (
+    SELECT DISTINCT ON (status_id) report_id, changed_at, status_id, status FROM status_updates
+    WHERE status IN ('SUBMITTED', 'TRIAGED', 'IN_PROGRESS', 'ON_HOLD', 'RESOLVED', 'CLOSED', 'MERGED')
+), marked AS (
+    SELECT *, row_number() OVER w AS place, lag(status) OVER w AS before FROM entries WINDOW w AS (PARTITION BY report_id ORDER BY changed_at, status_id)
+), steps AS (SELECT report_id, place, status FROM marked WHERE before IS DISTINCT FROM status),
+paths AS (
+    SELECT report_id, status AS path, min(place) AS reached, 1 AS n FROM steps GROUP BY ALL
+    UNION ALL
+    SELECT p.report_id, path || ' > ' || status, min(place), n + 1 FROM paths p JOIN steps s ON p.report_id = s.report_id AND place > reached
+    WHERE n < 5 GROUP BY p.report_id, path || ' > ' || status, n + 1
+)
+SELECT path, count(*) AS reports, count(*) / (SELECT count(DISTINCT report_id) FROM steps) AS share
+FROM paths WHERE n > 1 GROUP BY path HAVING 100 * count(*) >= (SELECT count(DISTINCT report_id) FROM steps)
+"""

@@ -54,3 +54,17 @@ def previous_in_sequence(df: DataFrame, key: str, order: list[str], value: str,
     return joined.select(
         *[c for c in df.columns], prev.alias(prev_name), is_first.alias("is_first")
     )
+
+
+def running_count(df: DataFrame, order: list[str], counted: str, name: str) -> DataFrame:
+    """Add ``name``: how many rows with a true ``counted`` column come before each row or are it, in ``order`` over all rows."""
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
+    ranged = df.repartitionByRange(parts, *order).withColumn("_cf_pid", F.spark_partition_id()).checkpoint(eager=True)
+    sizes = ranged.groupBy("_cf_pid").agg(F.count_if(counted).alias("_cf_n"))
+    earlier = Window.orderBy("_cf_pid").rowsBetween(Window.unboundedPreceding, -1)
+    before = sizes.select("_cf_pid", F.coalesce(F.sum("_cf_n").over(earlier), F.lit(0)).alias("_cf_before"))  # a row for each partition
+    local = F.count_if(counted).over(Window.partitionBy("_cf_pid").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0))
+    return ranged.withColumn(name, local).join(F.broadcast(before), "_cf_pid").select(
+        *df.columns, (F.col(name) + F.col("_cf_before")).alias(name))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicflow.operators import insights, ranking, workload
+from civicflow.operators import insights, ranking, recurrence, workload
 from civicflow.plans.import_jobs import append_with_ids, write_rows
 from civicflow.plans.jobs import tables
 from civicflow.session import new_run_dir
@@ -29,6 +29,17 @@ def emerging_hotspots(spark: SparkSession, tables_dir: str) -> DataFrame:
     return insights.emerging_hotspots(tables(spark, tables_dir, "reports"))
 
 
+def recurring_issues(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Resolved reports whose issue was reported again nearby within 90 days."""
+    return recurrence.recurring_issues(tables(spark, tables_dir, "reports", "status_updates"))
+
+
+def status_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sequences of two to five statuses that at least one report in a hundred goes through."""
+    sequences = recurrence.status_sequences(tables(spark, tables_dir, "status_updates").status_updates)
+    return recurrence.common_paths(write_rows(sequences, new_run_dir(spark, "status_paths"), "sequences"))
+
+
 def resident_overlap(spark: SparkSession, tables_dir: str, start: str = "2025-03-01", end: str = "2025-09-01") -> DataFrame:
     """Write a summary of residents per area and day, then estimate from it how many report in two areas."""
     summaries = insights.resident_summaries(tables(spark, tables_dir, "reports").reports)

@@ -26,6 +26,8 @@ from test_streaming import _split
 
 @pytest.mark.parametrize("job, sql", [(insight_jobs.ranked_report_search, insights_sql.RANKED_REPORT_SEARCH),
                                       (insight_jobs.resolution_curves, insights_sql.RESOLUTION_CURVES),
+                                      (insight_jobs.recurring_issues, insights_sql.RECURRING_ISSUES),
+                                      (insight_jobs.status_paths, insights_sql.STATUS_PATHS),
                                       (stream_jobs.missed_deadline_alerts, insights_sql.MISSED_DEADLINE_ALERTS)])
 def test_jobs_equal_their_statements(spark, any_dir, job, sql):
     assert_same(job(spark, any_dir), any_dir, sql)
