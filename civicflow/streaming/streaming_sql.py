@@ -24,3 +24,11 @@ FROM feed_311
 WHERE unique_key IS NOT NULL AND created_date IS NOT NULL
 GROUP BY 1, 2
 """
+
+# Every report once, under the status that STREAM_STATUS_CHANGES ends with.
+DASHBOARD_DELTAS = f"""
+WITH current AS ({STREAM_STATUS_CHANGES})
+SELECT area_id, severity_id, COALESCE(NULLIF(upper(c.current_status), ''), 'UNKNOWN') AS status, COUNT(*)::BIGINT AS reports
+FROM reports r JOIN current c USING (report_id)
+GROUP BY ALL
+"""
