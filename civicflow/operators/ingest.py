@@ -234,6 +234,14 @@ def numbered_pool(users: DataFrame, roles: tuple[str, ...]) -> DataFrame:
     return keys.dense_index(pool, [F.asc("user_id")], "slot")
 
 
+def resident_pool(users: DataFrame) -> DataFrame:
+    """The numbered residents, who stand as creators of imported reports; without one, an import would lose all its reports."""
+    pool = numbered_pool(users, ("RESIDENT",))
+    if pool.isEmpty():
+        raise ValueError("an import needs at least one user whose role is RESIDENT")
+    return pool
+
+
 def assign_from_pool(rows: DataFrame, users: DataFrame, roles: tuple[str, ...] = st.STAFF_ROLES,
                      key: str = "report_id", user_col: str = "user_id",
                      pool: DataFrame | None = None) -> DataFrame:
@@ -515,7 +523,7 @@ def new_reports(candidates: DataFrame, t: Tables) -> DataFrame:
     """Candidates not yet imported, with new ids and a resident creator, in report column order."""
     fresh = drop_already_imported(candidates, reports_in_range(t.reports, candidates))
     numbered = _new_report_ids(fresh, t.reports)
-    created = assign_from_pool(numbered, t.app_users, ("RESIDENT",), "report_id", "created_by")
+    created = assign_from_pool(numbered, t.app_users, ("RESIDENT",), "report_id", "created_by", pool=resident_pool(t.app_users))
     return created.select(*REPORTS.fieldNames())
 
 

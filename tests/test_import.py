@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from civicflow.operators import ingest
@@ -111,3 +112,10 @@ def test_published_tables_hold_the_import(spark, small_dir):
         return jobs.hotspots(spark, tables_dir).agg(F.sum("report_count")).first()[0]
 
     assert counted(folder) > counted(small_dir)
+
+
+def test_import_without_residents_fails_instead_of_losing_reports(spark, small_dir):
+    t = jobs.tables(spark, small_dir, *import_jobs.IMPORT_TABLES)
+    staff_only = t.replace(app_users=t.app_users.where("role != 'RESIDENT'"))
+    with pytest.raises(ValueError, match="RESIDENT"):
+        ingest.import_311(staff_only, t.feed_311)
