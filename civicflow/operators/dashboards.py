@@ -101,19 +101,22 @@ def daily_volume(s: DataFrame, as_of: AsOf = tf.DEFAULT_AS_OF, days: int = 30) -
                          (F.lit(100.0) * F.col("report_count") / top).alias("pct_of_max"))
 
 
-def live_status(s: DataFrame, as_of: AsOf = tf.DEFAULT_AS_OF) -> DataFrame:
-    """New, high-severity, breaching and recently resolved counts, and an overall state."""
+def live_counts(as_of: AsOf = tf.DEFAULT_AS_OF) -> dict[str, Column]:
+    """The counts of the home page's live status, as aggregates over summaries."""
     new = F.col("created_at") >= _since(as_of, 24 * tf.MICROS_PER_HOUR)
     done = F.upper(F.col("current_status")).isin(*st.DONE)
-    return s.groupBy().agg(
-        F.count_if(new).alias("new_reports"),
-        F.count_if(sv.is_high()).alias("high_severity"),
-        F.count_if(is_breaching(as_of)).alias("breaching"),
-        F.count_if(new & done).alias("resolved24"),
-    ).select(
-        "*",
-        F.when(F.col("breaching") > 0, "Under strain").otherwise("Stable").alias("state"),
-    )
+    return {"new_reports": F.count_if(new), "high_severity": F.count_if(sv.is_high()),
+            "breaching": F.count_if(is_breaching(as_of)), "resolved24": F.count_if(new & done)}
+
+
+def with_live_state(counts: DataFrame) -> DataFrame:
+    """``counts`` with the overall state that they mean."""
+    return counts.withColumn("state", F.when(F.col("breaching") > 0, "Under strain").otherwise("Stable"))
+
+
+def live_status(s: DataFrame, as_of: AsOf = tf.DEFAULT_AS_OF) -> DataFrame:
+    """New, high-severity, breaching and recently resolved counts, and an overall state."""
+    return with_live_state(s.groupBy().agg(*[c.alias(n) for n, c in live_counts(as_of).items()]))
 
 
 def _index_to_top(score: str, top: Column) -> Column:
@@ -149,19 +152,20 @@ def dept_load_top(s: DataFrame, k: int = 10, department: str | None = None) -> D
     )
 
 
-def area_load(s: DataFrame, k: int = 12) -> DataFrame:
-    """Top ``k`` areas by severity-weighted open load, indexed to the busiest area.
-
-    Areas whose reports are all closed stay at 0; null or empty names group
-    under 'Unassigned'.
-    """
+def area_counts(s: DataFrame, **more: Column) -> DataFrame:
+    """Open reports and severity-weighted open load of each area, and any ``more`` aggregates."""
     a = F.col("area_name")
     name = F.when(a.isNull() | (a == ""), "Unassigned").otherwise(a)
     open_ = st.is_open("current_status")
-    per_area = s.groupBy(name.alias("name")).agg(
+    return s.groupBy(name.alias("name")).agg(
         F.count_if(open_).alias("open_count"),
         F.sum(F.when(open_, sv.queue_weight()).otherwise(0)).cast("long").alias("open_score"),
+        *[c.alias(n) for n, c in more.items()],
     )
+
+
+def busiest_areas(per_area: DataFrame, k: int = 12) -> DataFrame:
+    """The ``k`` areas of ``area_counts`` with the most load, indexed to the busiest."""
     top = F.max("open_score").over(Window.partitionBy())
     return (
         per_area.select("name", "open_count", "open_score",
@@ -171,6 +175,15 @@ def area_load(s: DataFrame, k: int = 12) -> DataFrame:
     )
 
 
+def area_load(s: DataFrame, k: int = 12) -> DataFrame:
+    """Top ``k`` areas by severity-weighted open load, indexed to the busiest area.
+
+    Areas whose reports are all closed stay at 0; null or empty names group
+    under 'Unassigned'.
+    """
+    return busiest_areas(area_counts(s), k)
+
+
 def department_scorecard(s: DataFrame, as_of: AsOf = tf.DEFAULT_AS_OF, scale: int = 5,
                          department: Column | None = None) -> DataFrame:
     """Per department: counts, weighted load, mean open age, capped index, status, label.

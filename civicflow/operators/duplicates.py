@@ -10,11 +10,11 @@ Scale design, with no all-pairs step:
    dimension (per category). Two points in one cell are always linked, so a
    cell is a clique and joins its group through one representative (its
    lowest report id) instead of through pairs.
-2. Points in different cells can only link across neighbouring cells. Each
-   point probes the 13 "forward" neighbour cells with a left-semi join whose
-   condition is the tolerance test: a probe row survives when any point of
-   the neighbour links to it, and no pair is ever emitted. Surviving probes
-   become cell-to-cell edges (distinct, at most 13 per cell).
+2. Points in different cells can only link across neighbouring cells. On the
+   way from a cell to a given neighbour only its outermost points matter: if a
+   point has a link there, then so has any point further out. Neighbouring cells
+   are therefore compared by their outermost points alone, however full they
+   are, and no pair of reports is ever emitted.
 3. Connected components of the cell graph are found by iterated min-label
    propagation with pointer jumping, cutting lineage with a reliable
    checkpoint each round. The component label is the lowest report id in it.
@@ -26,7 +26,7 @@ import datetime as dt
 import itertools
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from civicflow.functions import timefns as tf
@@ -38,7 +38,7 @@ COORD_TOLERANCE_MICRODEG = 500
 TIME_TOLERANCE_MICROS = 24 * tf.MICROS_PER_HOUR
 
 # Neighbour offsets with the first non-zero component positive: each unordered
-# pair of adjacent cells is probed once.
+# pair of adjacent cells is met once.
 FORWARD_OFFSETS = [o for o in itertools.product((-1, 0, 1), repeat=3)
                    if o != (0, 0, 0) and next(v for v in o if v != 0) > 0]
 
@@ -61,38 +61,48 @@ def grid_points(reports: DataFrame, coord_tol: int = COORD_TOLERANCE_MICRODEG,
                       _floor_div(F.col("t"), time_tol).alias("ct"))
 
 
+def _way(x: int | Column, y: int | Column, t: int | Column) -> Column:
+    return F.struct(*[(F.lit(v) if isinstance(v, int) else v).alias(n) for v, n in ((x, "x"), (y, "y"), (t, "t"))])
+
+
+def outermost(spots: DataFrame) -> DataFrame:
+    """(rep, way, u, v, w): the points of each cell that lie furthest out on a way to a neighbour.
+
+    ``spots`` holds (rep, way, x, y, first, last). ``u``, ``v`` and ``w`` grow outwards in the three
+    dimensions; those that the way doesn't change are 0. Points go if another one of their row or
+    column of the cell lies at least as far out.
+    """
+    outwards = lambda c: F.col(f"way.{c}") * F.col(c)
+    time = F.when(F.col("way.t") > 0, F.col("last")).when(F.col("way.t") < 0, -F.col("first")).otherwise(0)
+    left = spots.select("rep", "way", outwards("x").alias("u"), outwards("y").alias("v"), time.alias("w")) \
+        .groupBy("rep", "way", "u", "v").agg(F.max("w").alias("w"))
+    for line, along in (("v", "u"), ("u", "v")):
+        further = Window.partitionBy("rep", "way", line).orderBy(F.desc(along)).rowsBetween(Window.unboundedPreceding, -1)
+        left = left.select("*", F.max("w").over(further).alias("best")).where("best is null or w > best").drop("best")
+    return left
+
+
 def cell_edges(points: DataFrame, coord_tol: int = COORD_TOLERANCE_MICRODEG,
                time_tol: int = TIME_TOLERANCE_MICROS) -> tuple[DataFrame, DataFrame]:
     """(points with their cell representative ``rep``, distinct edges (src, dst) between cells)."""
     cell = ["cat", "cx", "cy", "ct"]
-    reps = points.groupBy(*cell).agg(F.min("report_id").alias("rep"), F.count(F.lit(1)).alias("n"))
-    pts = points.join(reps.select(*cell, "rep"), cell)
-    offsets = F.array(*[F.struct(F.lit(a).alias("dx"), F.lit(b).alias("dy"), F.lit(c).alias("dt"))
-                        for a, b, c in FORWARD_OFFSETS])
-    probes = pts.select("rep", "cat", "x", "y", "t", "cx", "cy", "ct",
-                        F.explode(offsets).alias("o")).select(
-        "rep", "cat", "x", "y", "t",
-        (F.col("cx") + F.col("o.dx")).alias("tx"),
-        (F.col("cy") + F.col("o.dy")).alias("ty"),
-        (F.col("ct") + F.col("o.dt")).alias("tt"),
-    )
-    targets = pts.select(F.col("cat").alias("b_cat"), F.col("cx").alias("b_cx"),
-                         F.col("cy").alias("b_cy"), F.col("ct").alias("b_ct"),
-                         F.col("x").alias("bx"), F.col("y").alias("by"), F.col("t").alias("bt"))
-    cond = [
-        probes["cat"] == targets["b_cat"], probes["tx"] == targets["b_cx"],
-        probes["ty"] == targets["b_cy"], probes["tt"] == targets["b_ct"],
-        F.abs(probes["x"] - targets["bx"]) <= coord_tol,
-        F.abs(probes["y"] - targets["by"]) <= coord_tol,
-        F.abs(probes["t"] - targets["bt"]) <= time_tol,
-    ]
-    linked = probes.join(targets, cond, "left_semi").select("rep", "cat", "tx", "ty", "tt").distinct()
-    edges = linked.join(
-        reps.select(F.col("cat"), F.col("cx").alias("tx"), F.col("cy").alias("ty"),
-                    F.col("ct").alias("tt"), F.col("rep").alias("dst")),
-        ["cat", "tx", "ty", "tt"],
-    ).select(F.col("rep").alias("src"), "dst")
-    return pts.select("report_id", "rep"), edges
+    reps = points.groupBy(*cell).agg(F.min("report_id").alias("rep")).checkpoint(eager=True)
+    ahead = reps.select("rep", "cat", "cx", "cy", "ct", F.explode(F.array(*[_way(*o) for o in FORWARD_OFFSETS])).alias("way")).select(
+        F.col("rep").alias("src"), "way", "cat", *[(F.col(c) + F.col(f"way.{c[1]}")).alias(c) for c in cell[1:]])
+    back = _way(*[-F.col(f"way.{c}") for c in "xyt"])
+    pairs = ahead.join(reps.withColumnRenamed("rep", "dst"), cell).select("src", "dst", "way", back.alias("back")).checkpoint(eager=True)
+
+    ways = pairs.select(F.col("src").alias("rep"), "way").union(pairs.select("dst", "back")).distinct()
+    member = points.join(reps, cell)
+    # A cell has as many places as the tolerance has steps, so even a very full one is small from here on.
+    spots = member.join(ways.select("rep").distinct(), "rep", "left_semi").groupBy("rep", "x", "y").agg(
+        F.min("t").alias("first"), F.max("t").alias("last"))
+    outer = outermost(spots.join(ways, "rep")).checkpoint(eager=True)
+    theirs = outer.select(F.col("rep").alias("dst"), F.col("way").alias("back"), *[F.col(c).alias(f"{c}2") for c in "uvw"])
+    near = [F.col(c) + F.col(f"{c}2") >= -tol for c, tol in (("u", coord_tol), ("v", coord_tol), ("w", time_tol))]
+    mine = pairs.join(outer.withColumnRenamed("rep", "src"), ["src", "way"])
+    linked = mine.join(theirs, [mine["dst"] == theirs["dst"], mine["back"] == theirs["back"], *near], "left_semi")
+    return member.select("report_id", "rep"), linked.select("src", "dst").distinct()
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:

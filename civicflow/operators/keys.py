@@ -20,23 +20,8 @@ from civicflow.session import ensure_checkpoint_dir
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
 
-def dense_index(df: DataFrame, order: list[Column], name: str, start: int | Column = 1) -> DataFrame:
-    """Add ``name`` = start, start + 1, ... in ``order``; rows equal in ``order`` get any order.
-
-    ``start`` may be an integer or a scalar column (for example the current
-    maximum key + 1). The result does not depend on how ``df`` is partitioned.
-    """
-    ensure_checkpoint_dir(df.sparkSession)
-    # A per-row tiebreak as the last sort key lets the range partitioner split
-    # runs of rows that are equal in ``order`` (their relative order is free).
-    tie = F.monotonically_increasing_id().alias("_cf_tie")
-    tagged = (
-        df.select("*", tie)
-        .orderBy(*order, "_cf_tie")
-        .drop("_cf_tie")
-        .select("*", F.monotonically_increasing_id().alias("_cf_mid"))
-        .checkpoint(eager=True)
-    )
+def _numbered(tagged: DataFrame, name: str, start: int | Column) -> DataFrame:
+    """``tagged`` with ``name`` = start, start + 1, ... in the order of its ``_cf_mid``, which goes."""
     part = F.shiftright(F.col("_cf_mid"), _ROW_BITS)
     sizes = tagged.groupBy(part.alias("_cf_part")).agg(F.count(F.lit(1)).alias("_cf_n"))
     # One row per partition; the running sum over them is tiny.
@@ -58,6 +43,26 @@ def dense_index(df: DataFrame, order: list[Column], name: str, start: int | Colu
     )
 
 
+def dense_index(df: DataFrame, order: list[Column], name: str, start: int | Column = 1) -> DataFrame:
+    """Add ``name`` = start, start + 1, ... in ``order``; rows equal in ``order`` get any order.
+
+    ``start`` may be an integer or a scalar column (for example the current
+    maximum key + 1). The result does not depend on how ``df`` is partitioned.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    # A per-row tiebreak as the last sort key lets the range partitioner split
+    # runs of rows that are equal in ``order`` (their relative order is free).
+    tie = F.monotonically_increasing_id().alias("_cf_tie")
+    tagged = (
+        df.select("*", tie)
+        .orderBy(*order, "_cf_tie")
+        .drop("_cf_tie")
+        .select("*", F.monotonically_increasing_id().alias("_cf_mid"))
+        .checkpoint(eager=True)
+    )
+    return _numbered(tagged, name, start)
+
+
 def next_key(existing: DataFrame, key: str) -> Column:
     """Scalar column: the largest ``key`` in ``existing`` plus one (1 when empty)."""
     return existing.groupBy().agg(
@@ -77,15 +82,12 @@ def assign_ids(new_rows: DataFrame, existing: DataFrame, id_col: str,
 
 
 def unique_ids(new_rows: DataFrame, existing: DataFrame, id_col: str) -> DataFrame:
-    """Give appended rows unused, unique ids above ``existing``'s maximum, without a sort.
+    """Give appended rows the ids max(existing) + 1 ..., in no particular order.
 
-    For tables whose new ids only need to be distinct and unused: the id is
-    max + 1 + ``monotonically_increasing_id`` (not dense). Written once, the
-    ids are fixed; a retried write task rebuilds the same id set for its
-    partition, so committed output stays unique.
+    Rows are numbered where they lie, without a sort. They are checkpointed
+    first, so a task that runs again gives the same ids.
     """
-    start = next_key(existing, id_col)
-    return new_rows.select(
-        (start + F.monotonically_increasing_id()).cast("long").alias(id_col),
-        *[c for c in new_rows.columns if c != id_col],
-    )
+    ensure_checkpoint_dir(new_rows.sparkSession)
+    tagged = new_rows.select("*", F.monotonically_increasing_id().alias("_cf_mid")).checkpoint(eager=True)
+    numbered = _numbered(tagged, "_cf_id", next_key(existing, id_col))
+    return numbered.select(F.col("_cf_id").alias(id_col), *[c for c in new_rows.columns if c != id_col])

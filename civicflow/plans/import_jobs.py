@@ -33,8 +33,7 @@ def append_with_ids(new_rows: DataFrame, existing: DataFrame, table: str,
                     order_by: list[str] | None = None) -> DataFrame:
     """New rows with unused identity keys above ``existing``'s maximum, in the table's column order.
 
-    With ``order_by`` the keys are dense and follow that order; without it
-    they are only unique and unused, which avoids a sort.
+    With ``order_by`` the keys follow that order; without it they need no sort.
     """
     id_col = ALL_SCHEMAS[table].fieldNames()[0]
     if order_by:

@@ -6,8 +6,8 @@
   all panels agree with the headline by construction.
 * Departments page: the scorecard is one aggregation (a handful of rows);
   ranking and totals are derived from its checkpoint.
-* Home page: the top-k panels need rows, not aggregates, so the narrow
-  summary projection is checkpointed once and all panels read it.
+* Home page: live status and area load come from one aggregation per area;
+  the two lists keep only their newest few rows while they read.
 """
 
 from __future__ import annotations
@@ -97,14 +97,17 @@ def analytics_dashboard_refresh(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def home_panels(s: DataFrame, as_of=DEFAULT_AS_OF) -> dict[str, DataFrame]:
-    """Live status, latest reports, activity feed and area load from one snapshot."""
+    """Live status, latest reports, activity feed and area load."""
     ensure_checkpoint_dir(s.sparkSession)
-    snap = s.checkpoint(eager=True)
+    live = db.live_counts(as_of)
+    areas = db.area_counts(s, **live).checkpoint(eager=True)
+    # Without reports there are no areas to add up.
+    totals = areas.groupBy().agg(*[F.coalesce(F.sum(n), F.lit(0)).cast("long").alias(n) for n in live])
     return {
-        "live_status": db.live_status(snap, as_of),
-        "latest_reports": db.latest_reports(snap, as_of, k=3),
-        "activity_feed": db.activity_feed(snap, as_of, k=9),
-        "area_load": db.area_load(snap, k=12),
+        "live_status": db.with_live_state(totals),
+        "latest_reports": db.latest_reports(s, as_of, k=3),
+        "activity_feed": db.activity_feed(s, as_of, k=9),
+        "area_load": db.busiest_areas(areas, k=12),
     }
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 from decimal import Decimal
 
 from civicflow.operators import duplicates
@@ -47,16 +48,17 @@ def test_matches_brute_force(spark, any_dir):
     assert got == _brute_groups(reports.collect())
 
 
-def test_chains_and_limits(spark):
-    base = dt.datetime(2025, 3, 1, 12, 0)
-    fields = REPORTS.fieldNames()
+def _report(i, lat, lon, hours, cat=1):
+    """A made-up report at a place and hour."""
+    values = dict.fromkeys(REPORTS.fieldNames())
+    values.update(report_id=i, title=f"t{i}", latitude=Decimal(lat), longitude=Decimal(lon),
+                  created_at=dt.datetime(2025, 3, 1, 12, 0) + dt.timedelta(hours=hours), category_id=cat, created_by=1,
+                  severity_id=1, area_id=1)
+    return tuple(values[f] for f in REPORTS.fieldNames())
+
 
-    def rep(i, lat, lon, hours, cat=1):
-        values = dict.fromkeys(fields)
-        values.update(report_id=i, title=f"t{i}", latitude=Decimal(lat), longitude=Decimal(lon),
-                      created_at=base + dt.timedelta(hours=hours), category_id=cat, created_by=1,
-                      severity_id=1, area_id=1)
-        return tuple(values[f] for f in fields)
+def test_chains_and_limits(spark):
+    fields, rep = REPORTS.fieldNames(), _report
 
     # Made-up reports: a chain 1-2-3 where 1 and 3 are not linked directly; exact limits;
     # a different category; a missing coordinate; one far away.
@@ -76,3 +78,27 @@ def test_chains_and_limits(spark):
     got = {tuple(r) for r in duplicates.suggest_duplicate_groups(df).collect()}
     assert got == {(1, 1, 3), (2, 1, 3), (3, 1, 3), (4, 4, 2), (5, 4, 2)}
     assert got == _brute_groups(df.collect())
+
+
+def test_neighbouring_cells_are_linked_as_their_points_are(spark):
+    # Made-up reports: many small clouds, each spread over a few cells, so that cells meet in every direction.
+    pick, rows = random.Random(5), []
+    for cloud in range(60):
+        for i in range(pick.choice((2, 3, 12))):
+            at = [pick.randrange(0, 1100) for _ in range(2)]
+            rows.append(_report(100 * cloud + i, f"{40 + cloud / 10 + at[0] / 1e6:.6f}", f"{-73 - at[1] / 1e6:.6f}", pick.randrange(0, 60)))
+    df = spark.createDataFrame(rows, REPORTS)
+    got = {tuple(r) for r in duplicates.suggest_duplicate_groups(df).collect()}
+    assert got == _brute_groups(df.collect())
+    assert 0 < len(got) < len(rows)
+
+
+def test_full_cells_are_compared_by_their_outermost_points(spark):
+    # Two made-up cells side by side, each with 40,000 reports, a little too far apart.
+    points = spark.range(80_000).selectExpr(
+        "id report_id", "1L cat", "id div 40000 * 502 + id % 200 x", "id div 200 % 200 y", "id % 977 t",
+        "id div 40000 cx", "0L cy", "0L ct")
+    spots = points.selectExpr("cx rep", "struct(1 x, 0 y, 0 t) way", "x", "y", "t first", "t last")
+    assert {(r["rep"], r["u"]) for r in duplicates.outermost(spots).collect()} == {(0, 199), (1, 701)}
+    assert duplicates.cell_edges(points, 302, 1000)[1].isEmpty()
+    assert [tuple(r) for r in duplicates.cell_edges(points, 303, 1000)[1].collect()] == [(0, 40_000)]
