@@ -295,10 +295,11 @@ def one_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
     Null and blank texts stay. Columns are unchanged.
     """
-    rows = written(_grouped(docs, id_col, text_col), "near_copy_rows")
+    rows = written(_grouped(docs, id_col, text_col).select(F.struct("id", "digest").alias("key"), "label"), "near_copy_rows")
     first = (rows.where("label is not null").groupBy("label")
-             .agg(F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "digest")).alias("first")).select("first.digest"))
-    kept = first.union(rows.where("label is null").select("digest")).distinct()
-    digest = F.xxhash64(docs[id_col], docs[text_col])
-    return (docs.select(F.struct("*").alias("row"), digest.alias("digest")).join(written(kept, "near_copy_kept"), "digest")
-            .dropDuplicates(["digest"]).select("row.*"))
+             .agg(F.min(F.struct(F.col("key.id").isNull().alias("unnamed"), "key")).alias("first")).select("first.key"))
+    kept = first.union(rows.where("label is null").select("key")).distinct()
+    # A digest may stand for two texts by chance, but not for two of one id.
+    key = F.struct(docs[id_col].alias("id"), F.xxhash64(docs[id_col], docs[text_col]).alias("digest"))
+    return (docs.select(F.struct("*").alias("row"), key.alias("key")).join(written(kept, "near_copy_kept"), "key")
+            .dropDuplicates(["key"]).select("row.*"))

@@ -36,11 +36,11 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    digest = F.xxhash64("doc_id", "text")
-    rows = docs.select(digest.alias("digest"), "text")
-    leaks = benchmark_leaks(rows, read_table(spark, sf_dir, "benchmark"), id_col="digest").select("digest").distinct()
-    packed = docs.select(F.struct("*").alias("row"), digest.alias("digest"))
-    return packed.join(written(leaks, "leaked_documents"), "digest", "left_anti").select("row.*")
+    key = F.struct("doc_id", F.xxhash64("text").alias("digest"))  # ids may repeat
+    rows = docs.select(key.alias("key"), "text")
+    leaks = benchmark_leaks(rows, read_table(spark, sf_dir, "benchmark"), id_col="key").select("key").distinct()
+    keyed = docs.select(F.struct("*").alias("row"), key.alias("key"))
+    return keyed.join(written(leaks, "leaked_documents"), "key", "left_anti").select("row.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

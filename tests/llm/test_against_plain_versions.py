@@ -106,3 +106,12 @@ def test_the_pipeline_ends_with_packed_documents(spark, folder):
     assert 0.3 * given.count() < len(left) < given.count()
     packed = corpus_pipeline.run(spark, tables)
     assert {r[0] for r in packed.select("doc_id").distinct().collect()} == left
+
+
+def test_leaks_go_by_row_where_ids_repeat_or_are_missing(spark):
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    item = read_table(spark, tables, "benchmark").first()["text"]
+    # Made-up documents: one of each pair holds the item.
+    rows = [(None, f"before it {item}"), (None, "plain words"), (1, item), (1, "other words"), (2, None), (2, "")]
+    left = corpus_pipeline.drop_leaks(spark, spark.createDataFrame(rows, "doc_id long, text string"), tables)
+    assert {tuple(r) for r in left.collect()} == {(None, "plain words"), (1, "other words"), (2, None), (2, "")}
