@@ -172,26 +172,18 @@ FOREIGN_KEYS = (
 def check_foreign_keys(t: Tables) -> DataFrame:
     """Every child row whose non-null reference matches no parent row.
 
-    Distinct referenced values are anti-joined with the parent keys first;
-    only the (rare) missing values are then matched back to child rows, so
-    heavily referenced parents cost one comparison each, and the final match
-    joins child rows against a small set that AQE can broadcast at run time.
+    Reports and users grow with their children, so no task holds all their ids, as a broadcast would:
+    child rows stream past the parent ids of one partition, and AQE splits those of a frequent value.
     """
     parts = []
     for child, col, parent, key in FOREIGN_KEYS:
-        rows = t.get(child).where(F.col(col).isNotNull())
-        missing = (
-            rows.select(F.col(col).alias("missing_value")).distinct()
-            .join(t.get(parent).select(F.col(key).alias("missing_value")), "missing_value",
-                  "left_anti")
-        )
-        parts.append(
-            rows.select(F.col(PRIMARY_KEYS[child]).alias("row_id"),
-                        F.col(col).alias("missing_value"))
-            .join(missing, "missing_value", "left_semi")
-            .select(F.lit(child).alias("table_name"), F.lit(col).alias("column_name"),
-                    "row_id", "missing_value")
-        )
+        rows = t.get(child).where(F.col(col).isNotNull()).select(
+            F.col(PRIMARY_KEYS[child]).alias("row_id"), F.col(col).alias("missing_value"))
+        known = t.get(parent).select(F.col(key).alias("missing_value"))
+        if parent in ("reports", "app_users"):
+            known = known.hint("shuffle_hash")
+        parts.append(rows.join(known, "missing_value", "left_anti").select(
+            F.lit(child).alias("table_name"), F.lit(col).alias("column_name"), "row_id", "missing_value"))
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 
 import pytest
 
@@ -64,3 +65,8 @@ def test_dimension_joins_broadcast_and_aggregate_partially(spark, small_dir):
     assert "partial_count" in plan
     summary_plan = _plan(jobs.report_kpis(spark, small_dir))
     assert "SortMergeJoin" not in summary_plan
+
+
+def test_ids_of_reports_and_users_are_never_broadcast(spark, small_dir):
+    plan = _plan(jobs.check_foreign_keys(spark, small_dir))
+    assert len(set(re.findall(r"\(\d+\) ShuffledHashJoin", plan))) == 10  # references to reports and app_users
