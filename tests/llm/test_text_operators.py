@@ -245,3 +245,25 @@ def test_token_files_give_their_documents_back(spark, tmp_path, width):
         assert (r["document"], r["start"]) == (len(place), sum(place))
         place.append(r["n_tokens"])
     assert found == {name: sizes for name, sizes in lengths.items() if sizes}
+
+
+@pytest.mark.parametrize("separator,width", [(50256, 2), (0, 2), (0, 4), (0xBBEF, 2)])
+def test_token_files_are_read_in_parts(spark, tmp_path, separator, width):
+    # Made-up ids whose bytes often look like a separator across two ids, or like a byte-order mark.
+    ids = np.random.default_rng(1).choice([separator, 0x5000, 0x00C4, 0x5001, 0x01C4, 0x0100, 1, 0xBBEF], 30_000).astype(f"<u{width}")
+    files = {"a": ids, "b": np.concatenate([np.array([0xBBEF, 0x11BF], ids.dtype), ids]), "c +%41": np.append(ids, separator).astype(ids.dtype)}
+    for name, values in files.items():
+        (tmp_path / name).write_bytes(values.tobytes())
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "5001")
+    try:
+        lengths = document_lengths(spark, str(tmp_path), separator, width)
+        assert "binaryFile" not in lengths._jdf.queryExecution().toString()  # which holds a whole file in one row
+        rows = lengths.collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    for name, values in files.items():
+        ends = np.flatnonzero(values == separator) + 1
+        starts = [0, *ends[:-1].tolist()]
+        found = sorted((r["document"], r["start"], r["n_tokens"]) for r in rows if r["file"].endswith("/" + name))
+        assert found == [(i, a, b - a) for i, (a, b) in enumerate(zip(starts, ends.tolist()))]
