@@ -20,7 +20,7 @@ from civicflow.functions import timefns as tf
 from civicflow.operators import ingest, keys
 from civicflow.operators.sequence import previous_in_sequence
 from civicflow.sources import schemas
-from civicflow.session import ensure_checkpoint_dir
+from civicflow.session import ensure_checkpoint_dir, written
 from civicflow.sources.tables import Tables
 
 AsOf = str | dt.datetime
@@ -64,12 +64,13 @@ def conform(df: DataFrame, table: str, as_of: AsOf = tf.DEFAULT_AS_OF) -> DataFr
 class _Screen:
     """Rows that passed every check so far, and the others with the first reason they failed.
 
-    Parent keys are looked up by a semi and an anti join: both read the same
-    shuffled rows, and Spark can split either where one key is very frequent.
+    Only the distinct keys that rows refer to are compared with the parent. The
+    unknown ones, normally few, are written, so that whole rows are shuffled only
+    where very many keys are unknown.
     """
 
     def __init__(self, rows: DataFrame):
-        self.accepted = rows
+        self.accepted = self._rows = rows
         self._failed: list[DataFrame] = []
 
     def _reject(self, rows: DataFrame, reason: str) -> None:
@@ -77,9 +78,12 @@ class _Screen:
 
     def refers(self, col: str, parent: DataFrame, key: str, reason: str) -> None:
         """Reject rows whose ``col`` is no ``key`` of ``parent``."""
-        known, rows = parent.select(F.col(key).alias(col)), self.accepted
-        self._reject(rows.join(known, col, "left_anti").select(*rows.columns), reason)
-        self.accepted = rows.join(known, col, "left_semi").select(*rows.columns)
+        rows, used = self.accepted, self._rows.select(F.col(col).alias("_unknown")).dropna().distinct()
+        missing = rows.sparkSession.range(1).select(F.lit(None).cast(rows.schema[col].dataType).alias("_unknown"))
+        unknown = used.join(parent.select(F.col(key).alias("_unknown")), "_unknown", "left_anti").union(missing)
+        unknown, hit = written(unknown, "unknown_keys"), F.col(col).eqNullSafe(F.col("_unknown"))
+        self._reject(rows.join(unknown, hit, "left_semi"), reason)
+        self.accepted = rows.join(unknown, hit, "left_anti")
 
     def holds(self, condition: Column, reason: str) -> None:
         """Reject rows for which ``condition`` is false or null."""
@@ -182,9 +186,8 @@ def apply_status_changes(t: Tables, changes: DataFrame) -> AppliedChanges:
     status of the next change. A null or empty note becomes
     'Status changed from {old} to {new}'. Any transition is allowed.
     """
-    accepted, rejected = validate_changes(t, changes)
-    ensure_checkpoint_dir(changes.sparkSession)
-    accepted = accepted.checkpoint(eager=True)  # read for the history and for the snapshot
+    # Read for each check, for the history and for the snapshot.
+    accepted, rejected = validate_changes(t, written(changes, "status_changes"))
     ordered = previous_in_sequence(accepted, "report_id", ["changed_at", "seq"], "new_status",
                                    "old_status")
     # Only the first change of each report needs the status from before the batch.

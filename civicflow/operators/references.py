@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from civicflow.session import written
 from civicflow.sources import schemas
 from civicflow.sources.tables import Tables
 
@@ -83,10 +84,13 @@ def orphan_summary(t: Tables, sound: Tables, aside: dict[str, DataFrame]) -> Dat
 
 
 def delete_with_dependents(t: Tables, table: str, ids: DataFrame, names: Iterable[str] = TABLE_ORDER) -> Tables:
-    """``t`` without the rows of ``table`` that ``ids`` (one column) holds, and without every row that leads to one of them."""
+    """``t`` without the rows of ``table`` that ``ids`` (one column) holds, and without every row that leads to one of them.
+
+    The ids that go are written first: while they are few, no table is shuffled to find their rows.
+    """
     key = ids.columns[0]
-    gone = {table: ids.select(F.col(key).alias("gone")).distinct()}
-    left = t.replace(**{table: t.get(table).join(ids.distinct(), key, "left_anti")})
+    gone = {table: written(ids.select(F.col(key).alias("gone")).distinct(), "deleted_ids")}
+    left = t.replace(**{table: t.get(table).join(gone[table], F.col(key) == F.col("gone"), "left_anti")})
     for name in (n for n in TABLE_ORDER if n in set(names)):
         rows, removed = t.get(name), []
         for column, parent in references_of(name).items():
@@ -98,5 +102,5 @@ def delete_with_dependents(t: Tables, table: str, ids: DataFrame, names: Iterabl
             left = left.replace(**{name: rows})
             if name in PARENTS.values():
                 own = schemas.ALL_SCHEMAS[name].fieldNames()[0]
-                gone[name] = reduce(DataFrame.unionByName, removed).select(F.col(own).alias("gone")).distinct()
+                gone[name] = written(reduce(DataFrame.unionByName, removed).select(F.col(own).alias("gone")).distinct(), "deleted_ids")
     return left

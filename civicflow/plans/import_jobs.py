@@ -165,16 +165,14 @@ def feed_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_import(t: Tables, feed: DataFrame, run_dir: str, as_of=DEFAULT_AS_OF) -> ingest.ImportResult:
     """Import one feed batch and write every table's added rows under ``run_dir``.
 
-    The new reports are written first and read back, so the history, clocks
-    and assignments all see the same report ids.
+    Added dimension members and the new reports are written first and read back,
+    so the history, clocks and assignments all see the same ids.
     """
     def materialize(name: str, df: DataFrame) -> DataFrame:
         return write_rows(df, run_dir, name)
 
     result = ingest.import_311(t, feed, as_of, materialize=materialize)
-    written = {}
-    for name in ("departments", "categories", "severities", "service_areas"):
-        written[name] = write_rows(getattr(result, name), run_dir, name)
+    written = {name: getattr(result, name) for name in ("departments", "categories", "severities", "service_areas")}
     written["status_updates"] = write_rows(
         append_with_ids(result.status_updates, t.status_updates, "status_updates"),
         run_dir, "status_updates")

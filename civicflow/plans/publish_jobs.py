@@ -32,7 +32,8 @@ def next_tables(t: Tables, requests: DataFrame, changes: DataFrame, run_dir: str
     ``changes_are_logged`` the history holds the changes already. Reports that
     then have ``drop_status`` go, with every row that leads to them.
     """
-    grown = with_import(t, run_import(t, t.feed_311, f"{run_dir}/imported"))
+    imported = run_import(t, t.feed_311, f"{run_dir}/imported")
+    grown = with_import(t, imported)
     created = mt.create_reports(t.replace(reports=grown.reports), requests)  # ids follow those of the import
     applied = mt.apply_status_changes(t, changes)
     write_rows(created.rejected, run_dir, "rejected_requests")
@@ -41,10 +42,14 @@ def next_tables(t: Tables, requests: DataFrame, changes: DataFrame, run_dir: str
     for name, rows in history.items():
         added = write_rows(append_with_ids(rows, grown.status_updates, "status_updates"), run_dir, f"history_{name}")
         grown = grown.replace(status_updates=grown.status_updates.unionByName(added))
-    now = applied.snapshot.select("report_id", F.col("current_status").alias("now"), F.lit(True).alias("older"))
-    reports = grown.reports.join(now, "report_id", "left").withColumn(
-        "current_status", F.when(F.col("older"), F.col("now")).otherwise(F.col("current_status"))).select(*t.reports.columns)
-    reports = write_rows(reports.unionByName(created.reports), run_dir, "reports")
+    # Most changes leave a report with the status it has; only the others are looked up for whole rows.
+    before = t.reports.select("report_id", F.col("current_status").alias("before"))
+    changed = write_rows(
+        applied.snapshot.join(before, "report_id").where(~F.col("current_status").eqNullSafe(F.col("before"))).select(
+            "report_id", F.col("current_status").alias("now"), F.lit(True).alias("changed")), run_dir, "changed_reports")
+    older = t.reports.join(changed, "report_id", "left").withColumn(
+        "current_status", F.when(F.col("changed"), F.col("now")).otherwise(F.col("current_status"))).select(*t.reports.columns)
+    reports = older.unionByName(imported.reports).unionByName(created.reports)
     ids = reports.where(F.col("current_status") == drop_status).select("report_id")
     return references.delete_with_dependents(grown.replace(reports=reports), "reports", ids)
 

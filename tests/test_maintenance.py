@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from civicflow.functions.timefns import DEFAULT_AS_OF, parse_instant
 from civicflow.operators import ingest
 from civicflow.operators import maintenance as mt
+from civicflow.operators.references import delete_with_dependents
 from civicflow.plans import jobs
 from civicflow.sources import schemas
 from civicflow.sources.tables import Tables
@@ -62,6 +63,26 @@ def test_frequent_keys_of_changes_are_split(spark):
             spark.conf.unset(k) if v is None else spark.conf.set(k, v)
 
 
+def test_rows_stay_where_they_are_while_few_keys_are_unknown(spark):
+    """Neither checks of references nor deletions shuffle whole rows, however large the parent table is."""
+    parent = spark.range(400_000).withColumnRenamed("id", "report_id")
+    changes = spark.range(400_000).selectExpr(
+        "if(id = 7, null, id + 5) report_id", "'CLOSED' new_status", "'made up' note", "1L changed_by",
+        "timestamp'2025-01-01' changed_at", "id seq")
+    t = Tables(reports=parent, app_users=spark.range(400_000).withColumnRenamed("id", "user_id"),
+               status_updates=changes.select("report_id", "changed_by", F.col("seq").alias("status_id")))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "100k")
+        accepted, rejected = mt.validate_changes(t, changes)
+        left = delete_with_dependents(t, "reports", parent.where("report_id < 10"), names=["status_updates"])
+        for rows, n in ((accepted, 399_994), (rejected, 6), (left.status_updates, 399_995), (left.reports, 399_990)):
+            assert "hashpartitioning" not in rows._jdf.queryExecution().executedPlan().toString()
+            assert rows.count() == n
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_form_rules_reject_blank_texts(spark, small_dir):
     t = jobs.tables(spark, small_dir, "reports", "categories", "severities", "service_areas", "app_users")
     ids = [t.get(n).agg(F.min(c)).first()[0] for n, c in (("categories", "category_id"), ("severities", "severity_id"),
