@@ -11,7 +11,7 @@ from civicflow.llm.common import word_hashes
 from civicflow.llm.leaks import MAX_EDIT_SHARE, Items, benchmark_leaks, edit_match
 from civicflow.llm.line_templates import drop_recurring_lines
 from civicflow.llm.near_copies import near_copy_groups, one_of_each_group
-from civicflow.llm.packing import pack
+from civicflow.llm.packing import Encoder, pack
 from civicflow.llm.page_text import extract_text, main_text, parse
 from civicflow.llm.quotes import reply_order
 from civicflow.llm.repeats import LENGTH, drop_repeats
@@ -170,6 +170,23 @@ def test_packed_pieces_give_all_tokens_back(spark):
     assert pack(docs.limit(0), path).isEmpty()
 
 
+def test_word_by_word_ids_equal_those_of_the_whole_text():
+    encode = Encoder(f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json")
+    parts = ["It", "é", "日本", "'s", "'", ".", ",", "!?", "$", "1", "²", "_", "<|endoftext|>", "\n", "\t", "\u00a0", *"   ab"]
+    texts = ["".join(RNG.choices(parts, k=RNG.randint(0, 12))) for _ in range(5000)]
+    for text in [*texts, "\n".join(WORDS)]:
+        assert np.frombuffer(encode(text), "<u4").tolist() == encode.tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def test_a_frequent_word_is_tokenised_once_among_very_many_others():
+    encode = Encoder(f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json")
+    letters = str.maketrans("0123456789", "abcdefghij")
+    ids = encode.later["often"]
+    for i in range(0, 500_000, 1000):
+        encode("x often " + " ".join(map(str, range(i, i + 1000))).translate(letters))
+    assert encode.later["often"] is ids
+
+
 def test_page_text_leaves_site_parts_out():
     html = ("<nav>Menu</nav><article class='post'><h1>A&amp;B</h1><p>One<p>two <b>bold</b></article>"
             "<div class='comments'><p>me too</p></div><footer>c</footer>")
